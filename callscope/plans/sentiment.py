@@ -166,3 +166,43 @@ def chunk_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("num_chunks")
         .agg(F.count(F.lit(1)).alias("calls"), F.sum("chars").cast("long").alias("chars"))
     )
+
+
+INCREMENTAL_COLUMNS = ["call_id", "loaded_at", "average_score", "first_chunk_score", "last_chunk_score",
+                       "num_chunks", "failed_chunks", "signed_average_score"]
+
+
+def rescore_changed(calls: DataFrame, scored_path: str, width: int = CHUNK_WIDTH, scorer=None) -> int:
+    """One incremental run: score only current calls that are new or have a
+    later ``loaded_at`` than their stored row, and upsert them by call_id.
+
+    Runs are idempotent, so a run repeated after a failure leaves the same
+    table.  Returns the number of calls scored.
+    """
+    from ..operators.current import current_calls, read_keyed, upsert_latest
+    from ..session import checkpoint_root
+    from ..sources.tables import table_exists
+
+    spark = calls.sparkSession
+    checkpoint_root(spark)
+    cur = current_calls(calls)
+    if table_exists(spark, scored_path):
+        stored = read_keyed(spark, scored_path).select("call_id", F.col("loaded_at").alias("_stored_at"))
+        todo = cur.join(stored, "call_id", "left").filter(
+            F.col("_stored_at").isNull() | (F.col("loaded_at") > F.col("_stored_at"))
+        ).drop("_stored_at")
+    else:
+        todo = cur
+    scored = inputs.score_calls(todo, width=width, scorer=scorer).checkpoint(eager=True)
+    n = scored.count()
+    if n:
+        upsert_latest(scored, scored_path)
+    return n
+
+
+def incremental_rescore(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    from ..operators.current import read_keyed
+
+    out = out or scratch_path(spark, "scored_incremental")
+    rescore_changed(inputs.calls(spark, folder), out)
+    return read_keyed(spark, out).select(*INCREMENTAL_COLUMNS)
