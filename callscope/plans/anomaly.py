@@ -19,6 +19,7 @@ from ..operators import iforest as IF
 from ..session import checkpoint_root, scratch_path
 from ..sources.tables import read_table, write_table
 from . import inputs
+from .reports import normalized_text
 
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,7 +175,7 @@ def planted_incident_recall(spark: SparkSession, folder: str) -> DataFrame:
     calls, flagged calls, flag rate and lift over the overall rate."""
     scored = _scored(spark, folder)
     flagged, _, _ = fit_detector(scored)
-    text = F.regexp_replace(F.lower(F.col("summary")), r"\s+", " ")
+    text = normalized_text("summary")
     mentions = F.lit(False)
     for p in INCIDENT_PHRASES:
         mentions = mentions | F.coalesce(text.contains(p), F.lit(False))

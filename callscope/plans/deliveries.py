@@ -84,3 +84,37 @@ def duplicates_of(calls: DataFrame) -> DataFrame:
 
 def duplicate_call_report(spark: SparkSession, folder: str) -> DataFrame:
     return duplicates_of(inputs.calls(spark, folder))
+
+
+# Reference SQL (DuckDB, over views named after the tables).
+_ALL = ", ".join(CALL_COLUMNS)
+
+LATE_ARRIVAL_SQL = """
+SELECT d.delivery_id, d.source_system, d.window_start,
+       count(m.delivery_id) AS row_count,
+       count(*) FILTER (WHERE m.call_ts < d.window_start) AS late_rows,
+       max(epoch_us(d.window_start) - epoch_us(m.call_ts)) FILTER (WHERE m.call_ts < d.window_start) / 3.6e9
+           AS max_late_hours
+FROM call_deliveries d LEFT JOIN member_calls m ON m.delivery_id = d.delivery_id
+GROUP BY d.delivery_id, d.source_system, d.window_start
+"""
+
+RECONCILIATION_SQL = f"""
+WITH v AS (SELECT delivery_id, call_id, count(*) AS copies FROM member_calls GROUP BY {_ALL}),
+per AS (
+    SELECT delivery_id, sum(copies) AS row_count, count(DISTINCT call_id) AS distinct_calls, count(*) AS distinct_rows
+    FROM v GROUP BY delivery_id
+)
+SELECT coalesce(d.delivery_id, p.delivery_id) AS delivery_id, d.file_name,
+       coalesce(p.row_count, 0)::BIGINT AS row_count,
+       coalesce(p.distinct_calls, 0)::BIGINT AS distinct_calls,
+       (coalesce(p.row_count, 0) - coalesce(p.distinct_rows, 0))::BIGINT AS duplicate_rows
+FROM call_deliveries d FULL OUTER JOIN per p ON d.delivery_id = p.delivery_id
+"""
+
+DUPLICATE_CALLS_SQL = f"""
+WITH v AS (SELECT call_id, delivery_id, nps, ncr, fcr, count(*) AS copies FROM member_calls GROUP BY {_ALL})
+SELECT call_id, sum(copies)::BIGINT AS copies, count(*) AS versions, count(DISTINCT delivery_id) AS deliveries,
+       count(DISTINCT (nps, ncr, fcr)) > 1 AS survey_changed
+FROM v GROUP BY call_id HAVING sum(copies) > 1
+"""

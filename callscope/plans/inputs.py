@@ -50,3 +50,16 @@ def stand_in_flag(nps: str = "nps", ncr: str = "ncr") -> F.Column:
     """Rule-based anomaly flag used by the reports when no forest output is
     given: 1 when both survey answers are at most 2, else 0 (nulls give 0)."""
     return F.when((F.col(nps) <= 2) & (F.col(ncr) <= 2), F.lit(1)).otherwise(F.lit(0))
+
+
+# SQL (DuckDB dialect) of the current calls, as a CTE named ``cur`` over a
+# ``member_calls`` view; the reference SQL of the jobs builds on it.
+CURRENT_CALLS_CTE = """cur AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY call_id ORDER BY loaded_at DESC, delivery_id DESC) AS rn
+        FROM member_calls
+    ) WHERE rn = 1
+)"""
+
+# The stand-in anomaly flag in SQL.
+STAND_IN_FLAG_SQL = "CASE WHEN nps <= 2 AND ncr <= 2 THEN 1 ELSE 0 END"

@@ -242,9 +242,13 @@ def hourly_call_volume(spark: SparkSession, folder: str) -> DataFrame:
 PHRASES = ["private hospital", "infusion therapy", "gap payment"]
 
 
+# White space: space, tab, newline, carriage return, vertical tab, form feed.
+WS = "[ \\t\\n\\r\\x0B\\f]"
+
+
 def normalized_text(col: str) -> F.Column:
     """Lower-cased, each run of white space made one space."""
-    return F.regexp_replace(F.lower(F.col(col)), r"\s+", " ")
+    return F.regexp_replace(F.lower(F.col(col)), WS + "+", " ")
 
 
 def phrase_hits_of(calls: DataFrame, phrases=PHRASES) -> DataFrame:
@@ -265,7 +269,7 @@ def phrase_hits_by_hour(spark: SparkSession, folder: str, phrases=PHRASES) -> Da
 def normal_tag(col: str = "app_tag") -> F.Column:
     """A tag's normal form: lower-cased, trimmed, inner white space runs made
     one space; null for null or blank tags."""
-    t = F.trim(F.regexp_replace(F.lower(F.col(col)), r"\s+", " "))
+    t = F.trim(F.regexp_replace(F.lower(F.col(col)), WS + "+", " "))
     return F.when(t != "", t)
 
 
@@ -281,7 +285,7 @@ def normalize_app_tags(spark: SparkSession, folder: str) -> DataFrame:
 def member_status(col: str = "member_number") -> tuple[F.Column, F.Column]:
     """(cleaned number, status) of a typed member number."""
     raw = F.col(col)
-    clean = F.regexp_replace(raw, r"\s", "")
+    clean = F.regexp_replace(raw, WS, "")
     valid = clean.rlike("^[0-9]{8}$")
     status = (
         F.when(raw.isNull(), F.lit("missing"))
@@ -347,3 +351,115 @@ def approx_duration_quartiles(spark: SparkSession, folder: str, accuracy: int =
         F.col("q")[2].cast("int").alias("q3"),
     )
 
+
+
+# Reference SQL (DuckDB, over views named after the tables) of the reports
+# that do not depend on chunk scores.
+_CUR = inputs.CURRENT_CALLS_CTE
+_FLAG = inputs.STAND_IN_FLAG_SQL
+_WS = "[ \\t\\n\\r\\x0B\\f]"
+
+HOURLY_ANOMALY_SHARE_SQL = f"""
+WITH {_CUR},
+h AS (
+    SELECT date_trunc('hour', call_ts) AS hour, count(*) AS total, sum({_FLAG}) AS flagged
+    FROM cur WHERE call_ts IS NOT NULL GROUP BY 1
+)
+SELECT hour, 0 AS flag, (total - flagged)::BIGINT AS calls, 100.0::DOUBLE * (total - flagged) / total AS pct FROM h
+UNION ALL
+SELECT hour, 1 AS flag, flagged::BIGINT AS calls, 100.0::DOUBLE * flagged / total AS pct FROM h
+"""
+
+ANOMALY_BREAKDOWN_SQL = f"""
+WITH {_CUR},
+b AS (
+    SELECT agent_id, strftime(date_trunc('hour', call_ts), '%Y-%m-%d %H:00') AS hour, app_tag, {_FLAG} AS flag
+    FROM cur
+)
+SELECT 'agent' AS dimension, agent_id AS dim_value, count(*) AS calls, sum(flag)::BIGINT AS anomalies,
+       sum(flag)::DOUBLE / count(*) AS rate FROM b GROUP BY agent_id
+UNION ALL
+SELECT 'hour', hour, count(*), sum(flag)::BIGINT, sum(flag)::DOUBLE / count(*) FROM b GROUP BY hour
+UNION ALL
+SELECT 'tag', app_tag, count(*), sum(flag)::BIGINT, sum(flag)::DOUBLE / count(*) FROM b GROUP BY app_tag
+UNION ALL
+SELECT 'total', NULL, count(*), sum(flag)::BIGINT, sum(flag)::DOUBLE / count(*) FROM b
+"""
+
+AFFECTED_IDS_SQL = f"""
+WITH {_CUR}
+SELECT member_number, count(*) AS flagged_calls, min(call_ts) AS first_ts, max(call_ts) AS last_ts
+FROM cur WHERE nps <= 2 AND ncr <= 2 AND member_number IS NOT NULL GROUP BY member_number
+"""
+
+SITE_TEAM_SQL = f"""
+WITH {_CUR},
+j AS (
+    SELECT a.site, a.team, c.nps, CASE WHEN c.nps <= 2 AND c.ncr <= 2 THEN 1 ELSE 0 END AS flag
+    FROM cur c JOIN agents a ON c.agent_id = a.agent_id
+)
+SELECT 'team' AS grouping_level, site, team, count(*) AS calls, avg(nps) AS mean_nps, sum(flag)::BIGINT AS flagged
+FROM j GROUP BY site, team
+UNION ALL
+SELECT 'site', site, NULL, count(*), avg(nps), sum(flag)::BIGINT FROM j GROUP BY site
+UNION ALL
+SELECT 'total', NULL, NULL, count(*), avg(nps), sum(flag)::BIGINT FROM j
+"""
+
+HOURLY_CALL_VOLUME_SQL = f"""
+WITH {_CUR},
+h AS (SELECT hour(call_ts)::INTEGER AS hour_of_day, count(*) AS calls FROM cur WHERE call_ts IS NOT NULL GROUP BY 1)
+SELECT hour_of_day, calls, 100.0::DOUBLE * calls / sum(calls) OVER () AS pct FROM h
+"""
+
+PHRASE_HITS_SQL = f"""
+WITH {_CUR},
+t AS (
+    SELECT date_trunc('hour', call_ts) AS hour, regexp_replace(lower(summary), '{_WS}+', ' ', 'g') AS s
+    FROM cur WHERE call_ts IS NOT NULL AND summary IS NOT NULL
+),
+p AS (SELECT unnest(['private hospital', 'infusion therapy', 'gap payment']) AS phrase)
+SELECT hour, phrase, count(*) AS calls FROM t JOIN p ON contains(t.s, p.phrase) GROUP BY hour, phrase
+"""
+
+NORMAL_TAGS_SQL = f"""
+WITH {_CUR},
+t AS (SELECT app_tag, nullif(trim(regexp_replace(lower(app_tag), '{_WS}+', ' ', 'g')), '') AS tag FROM cur)
+SELECT tag, count(DISTINCT app_tag) AS variants, count(*) AS calls FROM t WHERE tag IS NOT NULL GROUP BY tag
+"""
+
+MEMBER_STATUS_SQL = f"""
+WITH {_CUR},
+c AS (SELECT call_id, member_number AS raw, regexp_replace(member_number, '{_WS}', '', 'g') AS clean FROM cur)
+SELECT call_id,
+       CASE WHEN raw IS NOT NULL AND regexp_full_match(clean, '[0-9]{{8}}') THEN clean END AS member_clean,
+       CASE WHEN raw IS NULL THEN 'missing'
+            WHEN NOT regexp_full_match(clean, '[0-9]{{8}}') THEN 'invalid'
+            WHEN clean = '00000000' THEN 'unknown'
+            WHEN clean <> raw THEN 'fixed'
+            ELSE 'ok' END AS status
+FROM c
+"""
+
+DAILY_THEME_SQL = f"""
+WITH {_CUR}
+SELECT CAST(call_ts AS DATE) AS call_date, theme, count(*) AS calls, count(nps) AS surveyed,
+       avg(nps) FILTER (WHERE nps BETWEEN 1 AND 10) AS mean_nps,
+       avg(ncr) FILTER (WHERE ncr BETWEEN 1 AND 10) AS mean_ncr,
+       avg(fcr) FILTER (WHERE fcr IN (0, 1)) AS fcr_rate
+FROM cur WHERE call_ts IS NOT NULL GROUP BY 1, 2
+"""
+
+REPEAT_CALLERS_SQL = f"""
+WITH {_CUR},
+c AS (
+    SELECT member_number, call_ts,
+           lag(call_ts) OVER (PARTITION BY member_number ORDER BY call_ts, call_id) AS prev
+    FROM cur WHERE call_ts IS NOT NULL AND member_number IS NOT NULL AND member_number <> '00000000'
+)
+SELECT member_number, count(*) AS calls,
+       count(*) FILTER (WHERE prev IS NOT NULL AND epoch_us(call_ts) - epoch_us(prev) <= 168 * 3600000000::BIGINT)
+           AS repeats,
+       min(call_ts) AS first_ts, max(call_ts) AS last_ts
+FROM c GROUP BY member_number HAVING repeats > 0
+"""

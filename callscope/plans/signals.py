@@ -20,12 +20,11 @@ def failure_report_of(signals: DataFrame) -> DataFrame:
     per_call = signals.groupBy("model_version", "call_id").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("error").isNull()).alias("ok")
     )
-    never = (
-        per_call.filter(F.col("ok") == 0)
-        .groupBy("model_version")
-        .agg(F.sum("requests").cast("long").alias("requests"), F.count(F.lit(1)).alias("calls"))
-        .select("model_version", F.lit("never_ok").alias("outcome"), "requests", "calls")
-    )
+    never_ok = F.col("ok") == 0
+    never = per_call.groupBy("model_version").agg(
+        F.coalesce(F.sum(F.when(never_ok, F.col("requests"))), F.lit(0)).cast("long").alias("requests"),
+        F.count_if(never_ok).alias("calls"),
+    ).select("model_version", F.lit("never_ok").alias("outcome"), "requests", "calls")
     return by_outcome.unionByName(never)
 
 
@@ -66,3 +65,30 @@ def agreement_of(current: DataFrame, signals: DataFrame) -> DataFrame:
 
 def endpoint_vs_lexicon_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return agreement_of(inputs.current(spark, folder), inputs.signals(spark, folder))
+
+
+# Reference SQL (DuckDB, over views named after the tables).
+FAILURE_REPORT_SQL = """
+WITH o AS (
+    SELECT model_version, coalesce(error, 'ok') AS outcome, count(*) AS requests, count(DISTINCT call_id) AS calls
+    FROM sentiment_signals GROUP BY 1, 2
+),
+pc AS (
+    SELECT model_version, call_id, count(*) AS requests, count(*) FILTER (WHERE error IS NULL) AS ok
+    FROM sentiment_signals GROUP BY 1, 2
+),
+n AS (
+    SELECT model_version, 'never_ok' AS outcome,
+           coalesce(sum(requests) FILTER (WHERE ok = 0), 0)::BIGINT AS requests,
+           count(*) FILTER (WHERE ok = 0) AS calls
+    FROM pc GROUP BY 1
+)
+SELECT * FROM o UNION ALL SELECT * FROM n
+"""
+
+DRIFT_SQL = """
+SELECT (DATE '1970-01-01' + CAST(floor(epoch_us(scored_at) / 86400000000) AS INTEGER)) AS scored_date,
+       model_version, count(*) AS requests, avg(score) AS mean_score,
+       count(*) FILTER (WHERE label = 'NEGATIVE') / count(*) AS negative_share
+FROM sentiment_signals WHERE error IS NULL AND label IS NOT NULL GROUP BY 1, 2
+"""

@@ -120,3 +120,59 @@ def export_by_date(scored: DataFrame, out: str) -> None:
         .partitionBy("call_date")
         .parquet(out)
     )
+
+
+# Reference SQL (DuckDB, over views named after the tables) of what the jobs return.
+_CALL_COLUMN_LIST = ", ".join(CALL_COLUMNS)
+
+TABLE_SCAN_SQL = f"SELECT {_CALL_COLUMN_LIST} FROM member_calls"
+
+TABLE_APPEND_EVOLVE_SQL = TABLE_SCAN_SQL
+
+TABLE_CREATE_GUARDED_SQL = "SELECT * FROM call_deliveries"
+
+CURRENT_CALLS_SQL = f"WITH {inputs.CURRENT_CALLS_CTE} SELECT {_CALL_COLUMN_LIST} FROM cur"
+
+OVERWRITTEN_PROJECTION_SQL = f"WITH {inputs.CURRENT_CALLS_CTE} SELECT call_id, app_tag, summary FROM cur"
+
+COLUMN_PRESENCE_SQL = """
+WITH req AS (
+    SELECT * FROM (VALUES (1, 'call_id'), (2, 'summary'), (3, 'Summary'), (4, 'app_tag'), (5, 'AppTag'), (6, 'nps'))
+        AS t(req_position, column_name)
+)
+SELECT req_position::INTEGER AS req_position, column_name,
+       column_name IN (SELECT column_name FROM (DESCRIBE member_calls)) AS present
+FROM req
+"""
+
+NULL_TEXT_AUDIT_SQL = """
+SELECT count(*) AS total_rows,
+       count(*) FILTER (WHERE summary IS NULL) AS null_summary,
+       count(*) FILTER (WHERE summary IS NOT NULL AND regexp_full_match(summary, '[ \\t\\n\\r\\x0B\\f]*')) AS blank_summary,
+       count(*) FILTER (WHERE regexp_matches(summary, '[^ \\t\\n\\r\\x0B\\f]{501}')) AS long_token_summary
+FROM member_calls
+"""
+
+TABLE_SHAPE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS num_rows, "
+    f"(SELECT count(*) FROM (DESCRIBE {t}))::INTEGER AS num_columns"
+    for t in T.PROJECT_TABLES
+)
+
+TEXT_PREVIEW_SQL = f"""
+WITH {inputs.CURRENT_CALLS_CTE}
+SELECT call_id, substring(summary, 1, 200) || '...' AS preview FROM cur ORDER BY call_id LIMIT 5
+"""
+
+QUARANTINE_REASONS_SQL = f"""
+WITH {inputs.CURRENT_CALLS_CTE},
+r AS (
+    SELECT call_id, concat_ws(',',
+        CASE WHEN call_ts IS NULL THEN 'no_ts' END,
+        CASE WHEN nps IS NOT NULL AND (nps < 1 OR nps > 10) THEN 'bad_nps' END,
+        CASE WHEN ncr IS NOT NULL AND (ncr < 1 OR ncr > 10) THEN 'bad_ncr' END,
+        CASE WHEN fcr IS NOT NULL AND fcr NOT IN (0, 1) THEN 'bad_fcr' END) AS reasons
+    FROM cur
+)
+SELECT call_id, reasons FROM r WHERE reasons <> ''
+"""
