@@ -8,6 +8,7 @@ schema's table, and through ``spark.read`` when given a folder.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,9 +76,13 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).option("mergeSchema", "true").load(path)
 
 
+def _local(path: str) -> str:
+    return re.sub(r"^file:(//)?", "", path).rstrip("/")
+
+
 def _reads_path(df: DataFrame, path: str) -> bool:
-    target = path.rstrip("/").replace("file:", "")
-    return any(f.replace("file:", "").startswith(target + "/") for f in df.inputFiles())
+    target = _local(path)
+    return any(_local(f).startswith(target + "/") for f in df.inputFiles())
 
 
 def write_table(
