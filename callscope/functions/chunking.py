@@ -5,8 +5,14 @@ The rule is the standard greedy wrap of Python's ``textwrap``: tabs expand to
 spaces and after hyphens inside words, a word longer than the width is split,
 and white space at a break is dropped.  Blank and null texts have no chunks.
 
-The wrap runs in an Arrow-batched pandas UDF, one wrapper per batch; it is a
-narrow map, so chunking never shuffles.
+Most texts need none of the wrap's special rules: they hold no hyphen, no
+tab, no leading white space and no word longer than the width.  For those the
+greedy wrap is one native regular expression (longest run that starts and
+ends on a non-space, fits the width and is followed by spaces or the end), so
+they never leave the JVM.  The other texts go through ``textwrap`` in an
+Arrow-batched pandas UDF; simple rows reach the UDF as nulls, so their text is
+not shipped to Python.  Either way chunking is a narrow map and never
+shuffles.
 """
 
 from __future__ import annotations
@@ -40,10 +46,36 @@ def _make_udf(width: int):
 
 _UDFS: dict[int, object] = {}
 
+# The white space the wrap knows: tab, newline, vertical tab, form feed,
+# carriage return and space.
+_WS = "\\t\\n\\x0B\\f\\r "
 
-def chunk_column(text: Column | str, width: int = 500) -> Column:
+
+def needs_full_wrap(text: Column, width: int) -> Column:
+    """True where the native fast path may differ from the full wrap: a
+    hyphen, a tab, leading white space or a word longer than ``width``."""
+    return (
+        text.rlike("[-\\t]")
+        | text.rlike(f"^[{_WS}]")
+        | text.rlike(f"[^{_WS}]{{{width + 1}}}")
+    )
+
+
+def native_chunks(text: Column, width: int) -> Column:
+    """The greedy wrap as one regular expression; exact for texts where
+    :func:`needs_full_wrap` is false."""
+    spaced = F.regexp_replace(text, "[\\n\\x0B\\f\\r]", " ")
+    inner = "" if width == 1 else f"(?:.{{0,{width - 2}}}\\S)?"
+    return F.regexp_extract_all(spaced, F.lit(f"(?s)(\\S{inner})(?: +|\\z)"), 1)
+
+
+def chunk_column(text: Column | str, width: int = 500, native: bool = True) -> Column:
     """``array<string>`` of the chunks of ``text``, in text order."""
     if width not in _UDFS:
         _UDFS[width] = _make_udf(width)
     col = F.col(text) if isinstance(text, str) else text
-    return _UDFS[width](col)
+    if not native:
+        return _UDFS[width](col)
+    full = F.coalesce(needs_full_wrap(col, width), F.lit(True))
+    wrapped = _UDFS[width](F.when(full, col))
+    return F.when(col.isNull(), F.array().cast("array<string>")).when(full, wrapped).otherwise(native_chunks(col, width))

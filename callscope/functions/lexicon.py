@@ -33,16 +33,33 @@ TOKEN_PATTERN = "[a-z]+"
 FAILURE_PATTERN = "[a-zA-Z]{101}"
 
 
-def _weighted_count(tokens: Column, words: list[str], weight: int = 1) -> Column:
-    return F.aggregate(tokens, F.lit(0), lambda acc, t: acc + F.when(t.isin(words), weight).otherwise(0))
+def _weights(token: Column) -> Column:
+    """(positive, negative) weight of one token."""
+    pos = F.when(token.isin(POSITIVE_WORDS), 1).otherwise(0)
+    neg = (
+        F.when(token.isin(NEGATIVE_WORDS), 1)
+        .when(token.isin(STRONG_NEGATIVE_WORDS), STRONG_WEIGHT)
+        .otherwise(0)
+    )
+    return F.struct(pos.alias("p"), neg.alias("n"))
 
 
-def lexicon_prediction(chunk: Column, inject_failures: bool = True) -> Column:
-    """``struct<label string, score double, failed boolean>`` for one chunk."""
+def lexicon_totals(chunk: Column) -> Column:
+    """``struct<p int, n int>``: weighted positive and negative totals of a
+    chunk, from one tokenisation and one pass over its tokens."""
     tokens = F.regexp_extract_all(F.lower(chunk), F.lit(TOKEN_PATTERN), 0)
-    pos = _weighted_count(tokens, POSITIVE_WORDS)
-    neg = _weighted_count(tokens, NEGATIVE_WORDS) + _weighted_count(tokens, STRONG_NEGATIVE_WORDS, STRONG_WEIGHT)
-    p = (pos + 1).cast("double") / (pos + neg + 2).cast("double")
+    return F.aggregate(
+        tokens,
+        F.struct(F.lit(0).alias("p"), F.lit(0).alias("n")),
+        lambda acc, t: F.struct(
+            (acc["p"] + _weights(t)["p"]).alias("p"), (acc["n"] + _weights(t)["n"]).alias("n")
+        ),
+    )
+
+
+def prediction_from_totals(chunk: Column, totals: Column, inject_failures: bool = True) -> Column:
+    """``struct<label string, score double, failed boolean>`` for one chunk."""
+    p = (totals["p"] + 1).cast("double") / (totals["p"] + totals["n"] + 2).cast("double")
     ok = F.struct(
         F.when(p >= 0.5, F.lit(POSITIVE)).otherwise(F.lit(NEGATIVE)).alias("label"),
         F.greatest(p, 1 - p).alias("score"),
@@ -54,11 +71,19 @@ def lexicon_prediction(chunk: Column, inject_failures: bool = True) -> Column:
     return F.when(chunk.rlike(FAILURE_PATTERN), failed).otherwise(ok)
 
 
+def lexicon_prediction(chunk: Column, inject_failures: bool = True) -> Column:
+    """Prediction of one chunk column."""
+    return prediction_from_totals(chunk, lexicon_totals(chunk), inject_failures)
+
+
 def lexicon_scorer(inject_failures: bool = True):
-    """A scorer: maps an ``array<string>`` chunk column to an array of predictions."""
+    """A scorer: maps an ``array<string>`` chunk column to an array of
+    predictions.  Each chunk is tokenised once; the totals are then turned
+    into a label and a confidence."""
 
     def score(chunks: Column) -> Column:
-        return F.transform(chunks, lambda c: lexicon_prediction(c, inject_failures))
+        totals = F.transform(chunks, lambda c: F.struct(c.alias("c"), lexicon_totals(c).alias("t")))
+        return F.transform(totals, lambda x: prediction_from_totals(x["c"], x["t"], inject_failures))
 
     return score
 

@@ -2,8 +2,7 @@
 
 Deliveries repeat rows and re-deliver calls with revised survey answers.  The
 current row of a call is the one with the latest ``loaded_at``; ties go to the
-highest ``delivery_id`` and then to a hash of the whole row, so reruns pick the
-same row whatever the partitioning.
+highest ``delivery_id``; rows still tied are exact copies.
 """
 
 from __future__ import annotations
@@ -19,18 +18,20 @@ from ..sources.tables import read_table, table_exists
 ORDER = ("loaded_at", "delivery_id")
 
 
-def latest_per_key(df: DataFrame, key: str = "call_id", order: Sequence[str] = ORDER,
+def latest_per_key(df: DataFrame, key: str | Sequence[str] = "call_id", order: Sequence[str] = ORDER,
                    earliest: bool = False) -> DataFrame:
     """One row per ``key``: the greatest by ``order`` (or the least, with
-    ``earliest``), ties broken by a hash of the row.
+    ``earliest``).  Rows tied on ``order`` are copies, and either is kept.
 
     Planned as a ``row_number() = 1`` filter, which Spark runs as a partial
     top-1 per key before the shuffle and a final one after it, so a key with
-    many copies is reduced on the map side.
+    many copies is reduced on the map side.  Only the key and ``order``
+    columns take part, so columns a caller does not select (the long
+    transcripts) are pruned from the scan.
     """
-    tie = F.xxhash64(*[F.col(c) for c in df.columns])
     direction = (lambda c: F.col(c).asc()) if earliest else (lambda c: F.col(c).desc())
-    w = Window.partitionBy(key).orderBy(*[direction(c) for c in order], tie.asc())
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(*[direction(c) for c in order])
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
@@ -50,17 +51,30 @@ def upsert_latest(updates: DataFrame, path: str, key: str = "call_id", order: Se
     buckets the updates touch are read, merged with the updates (latest row per
     key wins) and rewritten with dynamic partition overwrite; other buckets are
     not touched.  Merging the same rows again, or deliveries out of order,
-    leaves the same table.
+    leaves the same table.  The bucket count is fixed when the table is
+    created and stored with it; size it to the table (a bucket per few hundred
+    megabytes).
     """
     spark = updates.sparkSession
     keyed = updates.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+
+    def merged_by_bucket(rows: DataFrame) -> DataFrame:
+        # One shuffle by bucket; the window reuses that partitioning (a key
+        # lies in one bucket), so each task writes whole buckets, one file each.
+        return latest_per_key(rows.repartition(buckets, BUCKET), [BUCKET, key], order)
+
     if not table_exists(spark, path):
-        merged = latest_per_key(keyed, key, order)
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        merged_by_bucket(keyed).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        # The bucket count is part of the table's layout; keep it with the table
+        # (folders starting with '_' are not part of the table's data).
+        spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{path}/_layout")
         return
+    stored = spark.read.parquet(f"{path}/_layout").first()["buckets"]
+    if stored != buckets:
+        return upsert_latest(updates, path, key, order, stored)
     touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
     existing = read_table(spark, path).filter(F.col(BUCKET).isin(touched))
-    merged = latest_per_key(existing.unionByName(keyed, allowMissingColumns=True), key, order)
+    merged = merged_by_bucket(existing.unionByName(keyed, allowMissingColumns=True))
     # The merge reads the buckets it rewrites, so stage it first.
     staged = scratch_path(spark, "upsert")
     merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staged)

@@ -209,11 +209,12 @@ def collect_forest(nodes: DataFrame, sample_size: int) -> Forest:
 
 def with_raw_scores(df: DataFrame, forest: Forest, vector: str = "features", out: str = "raw_score") -> DataFrame:
     """Adds the forest's raw score per row (vectorised, broadcast forest)."""
-    bc = df.sparkSession.sparkContext.broadcast(forest)
+    # Plain arrays, so workers need nothing installed to read the broadcast.
+    bc = df.sparkSession.sparkContext.broadcast(dict(vars(forest)))
 
     @F.pandas_udf(DoubleType())
     def score(vectors: pd.Series) -> pd.Series:
-        f = bc.value
+        f = Forest(**bc.value)
         if len(vectors) == 0:
             return pd.Series([], dtype=float)
         x = np.stack([np.asarray(v, dtype=float) for v in vectors])

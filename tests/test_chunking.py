@@ -55,3 +55,18 @@ def test_matches_textwrap_and_keeps_all_text(spark, texts, width):
         assert chunks == textwrap.wrap(text, width)
         assert all(len(c) <= width for c in chunks)
         assert "".join(chunks).replace(" ", "") == "".join(text.split())
+
+
+# Made-up text for the test without hyphens or tabs, with long words and
+# runs of spaces and newlines.
+simple_alphabet = st.sampled_from(list("ab cd\n\r éü😀xyz  ") + ["the", " of ", "wordy" * 3, "\x0b", "\x0c"])
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(st.lists(simple_alphabet, max_size=60).map("".join), min_size=1, max_size=20),
+       width=st.integers(min_value=1, max_value=25))
+def test_native_path_agrees_with_full_wrap(spark, texts, width):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    rows = df.select("i", chunk_column("t", width).alias("fast"), chunk_column("t", width, native=False).alias("full")).collect()
+    for r in rows:
+        assert list(r["fast"]) == list(r["full"]) == textwrap.wrap(texts[r["i"]], width)
