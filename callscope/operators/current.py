@@ -7,6 +7,7 @@ highest ``delivery_id``; rows still tied are exact copies.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -43,8 +44,26 @@ def current_calls(calls: DataFrame) -> DataFrame:
 BUCKET = "_key_bucket"
 
 
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files ``df`` reads (0 when it reads none)."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
+def suggest_buckets(df: DataFrame, target_bytes: int = 256 << 20) -> int:
+    """A power-of-two bucket count giving about ``target_bytes`` of input per bucket."""
+    need = max(1, math.ceil(input_bytes(df) / target_bytes))
+    return 1 << (need - 1).bit_length()
+
+
 def upsert_latest(updates: DataFrame, path: str, key: str = "call_id", order: Sequence[str] = ORDER,
-                  buckets: int = 64) -> None:
+                  buckets: int | None = None) -> None:
     """Merge ``updates`` into the keyed table at ``path``.
 
     The table is stored partitioned by a hash bucket of the key.  Only the
@@ -52,10 +71,14 @@ def upsert_latest(updates: DataFrame, path: str, key: str = "call_id", order: Se
     key wins) and rewritten with dynamic partition overwrite; other buckets are
     not touched.  Merging the same rows again, or deliveries out of order,
     leaves the same table.  The bucket count is fixed when the table is
-    created and stored with it; size it to the table (a bucket per few hundred
-    megabytes).
+    created (by default from the size of the first input, about 256 MB per
+    bucket) and stored with it.
     """
     spark = updates.sparkSession
+    if table_exists(spark, path):
+        buckets = spark.read.parquet(f"{path}/_layout").first()["buckets"]
+    elif buckets is None:
+        buckets = suggest_buckets(updates)
     keyed = updates.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
     def merged_by_bucket(rows: DataFrame) -> DataFrame:
@@ -69,9 +92,6 @@ def upsert_latest(updates: DataFrame, path: str, key: str = "call_id", order: Se
         # (folders starting with '_' are not part of the table's data).
         spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{path}/_layout")
         return
-    stored = spark.read.parquet(f"{path}/_layout").first()["buckets"]
-    if stored != buckets:
-        return upsert_latest(updates, path, key, order, stored)
     touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
     existing = read_table(spark, path).filter(F.col(BUCKET).isin(touched))
     merged = merged_by_bucket(existing.unionByName(keyed, allowMissingColumns=True))

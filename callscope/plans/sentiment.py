@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import CHUNK_WIDTH, NEGATIVE, SLICE_ROWS
 from ..functions.lexicon import lexicon_predict_one, lexicon_scorer
 from ..operators import sentiment as S
-from ..operators.quality import null_text_audit, require_columns
+from ..operators.quality import require_columns
 from ..session import scratch_path
 from ..sources.tables import read_table, write_table
 from . import inputs
@@ -138,15 +138,23 @@ SCORED_TABLE_COLUMNS = [
 def score_to_table(source: DataFrame, out: str, text: str = "summary", key: str = "call_id",
                    width: int = CHUNK_WIDTH, scorer=None) -> DataFrame:
     """The whole scoring job on a frame of current calls: check the input
-    columns, report null texts, score, check the score columns, overwrite the
-    target (schema included).  Returns the written table."""
+    columns, score, check the score columns, overwrite the target (schema
+    included) and report null texts counted during the write.  Returns the
+    written table."""
     spark = source.sparkSession
     require_columns(source, [key, text])
-    audit = null_text_audit(source, text=text, warn=True)
-    log.info("null text audit: %s", audit.first().asDict())
-    scored = inputs.score_calls(source, width=width, scorer=scorer, text=text)
+    # Null texts are counted while the rows are written, not in a pass of their own.
+    audit = Observation("null_text_audit")
+    observed = source.observe(
+        audit, F.count(F.lit(1)).alias("rows"), F.count_if(F.col(text).isNull()).alias("null_texts")
+    )
+    scored = inputs.score_calls(observed, width=width, scorer=scorer, text=text)
     require_columns(scored, inputs.SCORED_EXTRA)
     write_table(scored, out, mode="overwrite")
+    counts = audit.get
+    if counts.get("null_texts"):
+        log.warning("%d of %d rows have a null %s; they were scored as blank", counts["null_texts"],
+                    counts["rows"], text)
     return read_table(spark, out)
 
 
