@@ -35,11 +35,31 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     return late_arrival_of(inputs.calls(spark, folder), inputs.deliveries(spark, folder))
 
 
+def row_fingerprint(columns) -> F.Column:
+    """128-bit fingerprint of a whole row, nulls equal to nulls.
+
+    Two seeded 64-bit hashes of the values plus a mask of which values are
+    null (Spark's hashes skip nulls, so without the mask (NULL, 'x') and
+    ('x', NULL) would collide).  Grouping on it instead of on the row moves
+    two longs through the shuffle instead of the transcripts; two different
+    versions of one call collide with odds of about 2**-128.
+    """
+    mask = F.concat_ws("", *[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
+    values = [F.col(c) for c in columns]
+    return F.struct(
+        F.xxhash64(F.lit(1), mask, *values).alias("h1"),
+        F.xxhash64(F.lit(2), mask, *values).alias("h2"),
+    )
+
+
 def whole_row_versions(calls: DataFrame, columns=None) -> DataFrame:
-    """Distinct whole rows (nulls equal) with how often each occurs.  Copies
-    are combined map-side before the shuffle."""
+    """Distinct whole rows (nulls equal) with how often each occurs, keyed by
+    call_id, delivery_id and the survey answers.  Rows are compared by
+    fingerprint, and copies are combined map-side before the shuffle."""
     columns = columns or CALL_COLUMNS
-    return calls.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    return calls.groupBy("call_id", "delivery_id", "nps", "ncr", "fcr", row_fingerprint(columns).alias("fp")).agg(
+        F.count(F.lit(1)).alias("copies")
+    )
 
 
 def reconciliation_of(calls: DataFrame, manifest: DataFrame) -> DataFrame:

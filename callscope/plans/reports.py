@@ -317,15 +317,26 @@ def daily_theme_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def repeat_callers(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
-    """Members whose previous call started at most ``days`` days earlier."""
-    cur = inputs.current(spark, folder).filter(
+def repeat_callers_of(calls: DataFrame, days: int = 7) -> DataFrame:
+    """Members whose previous call started at most ``days`` days earlier.
+
+    The previous call is found in two levels so that a member with very many
+    calls is not one task: a lag within (member, hour), and for the first
+    call of each hour, the last call of the member's previous hour with calls
+    (a window over that member's hourly summaries only).
+    """
+    cur = calls.filter(
         F.col("call_ts").isNotNull() & F.col("member_number").isNotNull() & (F.col("member_number") != "00000000")
-    )
-    w = Window.partitionBy("member_number").orderBy("call_ts", "call_id")
-    prev = F.lag("call_ts").over(w)
+    ).select("member_number", "call_id", "call_ts", F.date_trunc("hour", "call_ts").alias("slot"))
+    in_slot = Window.partitionBy("member_number", "slot").orderBy("call_ts", "call_id")
+    rows = cur.withColumn("prev", F.lag("call_ts").over(in_slot))
+    slots = rows.groupBy("member_number", "slot").agg(F.max("call_ts").alias("last_ts"))
+    by_slot = Window.partitionBy("member_number").orderBy("slot")
+    prev_slot = slots.select("member_number", "slot", F.lag("last_ts").over(by_slot).alias("prev_slot_last"))
+    joined = rows.join(prev_slot, ["member_number", "slot"])
+    prev = F.coalesce(F.col("prev"), F.col("prev_slot_last"))
     gap = F.timestamp_diff("MICROSECOND", prev, F.col("call_ts"))
-    marked = cur.select("member_number", "call_ts", F.when(gap <= days * 86_400_000_000, 1).otherwise(0).alias("rep"))
+    marked = joined.select("member_number", "call_ts", F.when(gap <= days * 86_400_000_000, 1).otherwise(0).alias("rep"))
     return (
         marked.groupBy("member_number")
         .agg(F.count(F.lit(1)).alias("calls"), F.sum("rep").cast("long").alias("repeats"),
@@ -334,6 +345,10 @@ def repeat_callers(spark: SparkSession, folder: str, days: int = 7) -> DataFrame
     )
 
 
+def repeat_callers(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    return repeat_callers_of(inputs.current(spark, folder), days)
+
+
 def approx_distinct_members_by_day(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct members per call date (all rows)."""
     rows = inputs.calls(spark, folder).filter(F.col("call_ts").isNotNull() & F.col("member_number").isNotNull())

@@ -129,3 +129,22 @@ def test_lists_and_scorecards(spark, scale):
                           mean([r["signed_average_score"] for r in rs if r["num_chunks"] > 0]),
                           sum(r["flag"] for r in rs)))
     assert_same_rows([tuple(x) for x in R.agent_scorecard(spark, folder).collect()], exp_cards)
+
+
+def test_repeat_callers_across_hours_and_days(spark):
+    import datetime as dt
+
+    base = dt.datetime(2025, 5, 5, 8, 0)
+    offsets_h = [0, 0, 0.5, 3, 30, 30 + 168, 30 + 168 + 168.01, 600, 600]
+    # Made-up calls for the test: one busy member, one occasional, the placeholder and a null member.
+    rows = [(i, "11111111", base + dt.timedelta(hours=h)) for i, h in enumerate(offsets_h)]
+    rows += [(100, "22222222", base), (101, "22222222", base + dt.timedelta(days=9))]
+    rows += [(200, "00000000", base), (201, "00000000", base), (300, None, base)]
+    df = spark.createDataFrame(rows, "call_id long, member_number string, call_ts timestamp_ntz")
+    got = {r.member_number: r for r in R.repeat_callers_of(df).collect()}
+    assert set(got) == {"11111111"}
+    r = got["11111111"]
+    # Repeats: the second call at 0h, 0.5h, 3h, 30h, the gap of exactly 168h, and the second call at 600h;
+    # not the first call, the gap of 168.01h, nor the first call at 600h.
+    assert (r.calls, r.repeats) == (9, 6)
+    assert r.first_ts == base and r.last_ts == base + dt.timedelta(hours=600)

@@ -126,3 +126,31 @@ def test_score_calls_to_table_empty_input_keeps_schema(spark):
     out = P.score_to_table(empty, _target(spark))
     assert out.count() == 0
     assert set(inputs.SCORED_EXTRA) <= set(out.columns)
+
+
+def test_partitioned_export_replaces_only_written_dates(spark):
+    import datetime as dt
+
+    from callscope.plans.tables import export_by_date
+
+    out = _target(spark)
+    d1, d2 = dt.datetime(2025, 5, 5, 9), dt.datetime(2025, 5, 6, 9)
+    first = spark.createDataFrame([(1, d1, "a"), (2, d2, "b"), (3, None, "c")], "call_id long, call_ts timestamp_ntz, app_tag string")
+    export_by_date(first, out)
+    export_by_date(spark.createDataFrame([(4, d2, "d")], "call_id long, call_ts timestamp_ntz, app_tag string"), out)
+    back = sorted((r.call_id, str(r.call_date)) for r in spark.read.parquet(out).collect())
+    assert back == [(1, "2025-05-05"), (3, "None"), (4, "2025-05-06")]
+
+
+def test_chunk_score_table_rows(spark):
+    import brute
+
+    folder = table_folder("odd")
+    expected = []
+    for c in brute.current_calls(folder):
+        chunks = brute.chunks(c["summary"])
+        for i, ch in enumerate(chunks):
+            p = brute.predict(ch)
+            expected.append((c["call_id"], i, ch, *p, brute.signed(p), len(chunks)))
+    got = P.chunk_score_table(spark, folder, out=_target(spark))
+    assert_same_rows([tuple(r) for r in got.collect()], expected)
