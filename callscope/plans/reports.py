@@ -21,8 +21,21 @@ BOX = ["n", "mean", "sd", "q1", "median", "q3", "whisker_low", "whisker_high", "
 
 
 def hour_of(ts: str = "call_ts") -> F.Column:
-    """Local wall-clock hour of a ``timestamp_ntz``, kept as ``timestamp_ntz``."""
-    return F.date_trunc("hour", F.col(ts)).cast("timestamp_ntz")
+    """Local wall-clock hour of a ``timestamp_ntz``, kept as ``timestamp_ntz``.
+
+    Built from the wall-clock fields, so no session time zone (and no
+    daylight-saving gap) can shift it, as a round trip through ``timestamp``
+    would.
+    """
+    t = F.col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def hour_label(ts: str = "call_ts") -> F.Column:
+    """'yyyy-MM-dd HH:00' of the wall-clock hour, independent of the session time zone."""
+    t = F.col(ts)
+    label = F.format_string("%04d-%02d-%02d %02d:00", F.year(t), F.month(t), F.dayofmonth(t), F.hour(t))
+    return F.when(t.isNotNull(), label)
 
 
 def flagged_scored(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +146,7 @@ def breakdown_of(df: DataFrame, flag: str = "flag") -> DataFrame:
     one grouping-sets aggregation."""
     base = df.select(
         "agent_id",
-        F.date_format(hour_of(), "yyyy-MM-dd HH:00").alias("hour"),
+        hour_label().alias("hour"),
         "app_tag",
         F.col(flag).cast("long").alias("flag"),
     )
@@ -327,7 +340,7 @@ def repeat_callers_of(calls: DataFrame, days: int = 7) -> DataFrame:
     """
     cur = calls.filter(
         F.col("call_ts").isNotNull() & F.col("member_number").isNotNull() & (F.col("member_number") != "00000000")
-    ).select("member_number", "call_id", "call_ts", F.date_trunc("hour", "call_ts").alias("slot"))
+    ).select("member_number", "call_id", "call_ts", hour_of().alias("slot"))
     in_slot = Window.partitionBy("member_number", "slot").orderBy("call_ts", "call_id")
     rows = cur.withColumn("prev", F.lag("call_ts").over(in_slot))
     slots = rows.groupBy("member_number", "slot").agg(F.max("call_ts").alias("last_ts"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 import brute
@@ -148,3 +149,26 @@ def test_repeat_callers_across_hours_and_days(spark):
     # not the first call, the gap of 168.01h, nor the first call at 600h.
     assert (r.calls, r.repeats) == (9, 6)
     assert r.first_ts == base and r.last_ts == base + dt.timedelta(hours=600)
+
+
+def test_hours_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    # Made-up calls for the test; 02:30 on 2025-03-09 does not exist in New York local time.
+    rows = [(1, dt.datetime(2025, 3, 9, 2, 30), 1, 1, "a1"), (2, dt.datetime(2025, 5, 19, 9, 59, 59), 5, 5, "a1"),
+            (3, dt.datetime(2025, 5, 19, 10, 0), 1, 2, "a2"), (4, None, 1, 1, "a2")]
+    df = spark.createDataFrame(rows, "call_id long, call_ts timestamp_ntz, nps int, ncr int, agent_id string")
+    df = df.withColumn("app_tag", F.lit("t")).withColumn("flag", F.when((F.col("nps") <= 2) & (F.col("ncr") <= 2), 1).otherwise(0))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            share = sorted(tuple(r) for r in R.hourly_share_of(df).collect())
+            labels = sorted(r.dim_value for r in R.breakdown_of(df).filter("dimension = 'hour'").collect()
+                            if r.dim_value is not None)
+            results.append((share, labels))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
+    assert results[0][1] == ["2025-03-09 02:00", "2025-05-19 09:00", "2025-05-19 10:00"]
