@@ -13,8 +13,8 @@ Here each quantile is found in three distributed steps:
 
 A group of at most ``accuracy`` values uses its whole range as the bracket;
 a larger group's bracket spans about 8 * n / accuracy ranks around the
-target, several ranks wider than the sketch's error, so no step holds more
-than a bounded number of values per group.
+target, several ranks wider than the sketch's error (n / accuracy), so no
+step holds more than a bounded share of a group's values.
 
 Quantile positions follow the usual linear rule: position (n - 1) * p between
 the sorted values, as NumPy's default and DuckDB's ``quantile_cont`` do.
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from .joins import join_keys
 
-ACCURACY = 100_000
+ACCURACY = 10_000
 
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
@@ -38,19 +38,28 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
 
     Null values are skipped; groups with no values are absent.
     """
+    quantiles, _ = _quantiles_and_stats(df, groups, value, probs, accuracy, [])
+    return quantiles
+
+
+def _quantiles_and_stats(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
+                         accuracy: int, extra: list[Column]) -> tuple[DataFrame, DataFrame]:
+    """Quantiles per group, plus a per-group frame of ``n`` and the ``extra``
+    aggregates computed in the same pass as the sketch."""
     groups = list(groups)
     probs = [float(p) for p in probs]
     delta = 4.0 / accuracy
     cuts = []
     for p in probs:
         cuts += [max(0.0, p - delta), min(1.0, p + delta)]
-    vals = df.select(*groups, F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    vals = df.withColumn("v", F.col(value).cast("double")).filter(F.col("v").isNotNull())
 
     sketch = vals.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("v", F.array(*[F.lit(c) for c in cuts]), accuracy).alias("cuts"),
         F.min("v").alias("vmin"),
         F.max("v").alias("vmax"),
+        *extra,
     )
     bounds = sketch.select(
         *groups,
@@ -80,39 +89,47 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
     packed = bounds.groupBy(*groups).agg(
         F.sort_array(F.collect_list(F.struct("pi", "lo", "hi"))).alias("br")
     )
+    vals = vals.select(*groups, "v")
     if groups:
         joined = join_keys(vals, packed, groups)
     else:
         # One bracket set for the whole table: a handful of numbers, inlined.
         row = packed.first()
         if row is None:
-            return df.sparkSession.createDataFrame([], "prob double, quantile double")
+            empty = df.sparkSession.createDataFrame([], "prob double, quantile double")
+            return empty, sketch.drop("cuts", "vmin", "vmax")
         lit = F.array(*[F.struct(F.lit(b["pi"]).alias("pi"), F.lit(b["lo"]).cast("double").alias("lo"),
                                  F.lit(b["hi"]).cast("double").alias("hi")) for b in row["br"]])
         joined = vals.withColumn("br", lit)
-    tagged = joined.select(
+    # One aggregation counts, per bracket, the values below it (under a null
+    # value) and each distinct value inside it; values above are dropped
+    # before the shuffle, and the many values below collapse map-side.
+    hits = joined.select(
         *groups,
-        "v",
-        F.transform("br", lambda b: F.struct(b["pi"].alias("pi"), (F.col("v") < b["lo"]).alias("below"),
-                                             ((F.col("v") >= b["lo"]) & (F.col("v") <= b["hi"])).alias("inside"))).alias("t"),
-    )
-    below = (
-        tagged.select(*groups, F.explode("t").alias("t"))
-        .groupBy(*groups, F.col("t.pi").alias("pi"))
-        .agg(F.count_if(F.col("t.below")).alias("below"))
+        F.explode(
+            F.filter(
+                F.transform("br", lambda b: F.struct(
+                    b["pi"].alias("pi"),
+                    F.when(F.col("v") >= b["lo"], F.col("v")).alias("v"),
+                    (F.col("v") <= b["hi"]).alias("keep"),
+                )),
+                lambda t: t["keep"],
+            )
+        ).alias("t"),
     )
-    inside = (
-        tagged.select(*groups, "v", F.explode(F.filter("t", lambda t: t["inside"])).alias("t"))
-        .groupBy(*groups, F.col("t.pi").alias("pi"), "v")
-        .agg(F.count(F.lit(1)).alias("c"))
+    counted = hits.groupBy(*groups, F.col("t.pi").alias("pi"), F.col("t.v").alias("v")).agg(
+        F.count(F.lit(1)).alias("c")
     )
+    below = counted.filter(F.col("v").isNull()).select(*groups, "pi", F.col("c").alias("below"))
+    inside = counted.filter(F.col("v").isNotNull())
     w = Window.partitionBy(*groups, "pi").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
         join_keys(
-            join_keys(inside.withColumn("cum", F.sum("c").over(w)), below, [*groups, "pi"]),
+            join_keys(inside.withColumn("cum", F.sum("c").over(w)), below, [*groups, "pi"], how="left"),
             bounds.select(*groups, "pi", "prob", "r_lo", "r_hi", "frac"),
             [*groups, "pi"],
         )
+        .withColumn("below", F.coalesce(F.col("below"), F.lit(0)))
         .withColumn("first_rank", F.col("below") + F.col("cum") - F.col("c"))
         .withColumn("last_rank", F.col("below") + F.col("cum") - 1)
     )
@@ -122,11 +139,12 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
         return F.max(F.when(hit, F.col("v")))
 
     picked = ranked.groupBy(*groups, "pi", "prob", "frac").agg(at("r_lo").alias("v_lo"), at("r_hi").alias("v_hi"))
-    return picked.select(
+    quantiles = picked.select(
         *groups,
         "prob",
         (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")).alias("quantile"),
     )
+    return quantiles, sketch.drop("cuts", "vmin", "vmax")
 
 
 def box_statistics(long: DataFrame, groups: Sequence[str], value: str = "value",
@@ -135,38 +153,31 @@ def box_statistics(long: DataFrame, groups: Sequence[str], value: str = "value",
 
     Whiskers are the most extreme values within 1.5 IQR beyond the quartiles;
     outliers count the values outside the whiskers.  With ``flag``, also the
-    count and mean of the values whose row has flag 1.
+    count and mean of the values whose row has flag 1.  Three passes over
+    the values: sketch and moments, bracket counts, whiskers.
     """
     groups = list(groups)
     vals = long.filter(F.col(value).isNotNull())
-    aggs = [
-        F.count(F.lit(1)).alias("n"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("sd"),
-    ]
+    v = F.col(value)
+    aggs = [F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd")]
     if flag:
         aggs += [
             F.count_if(F.col(flag) == 1).alias("flagged_n"),
-            F.avg(F.when(F.col(flag) == 1, F.col(value))).alias("flagged_mean"),
+            F.avg(F.when(F.col(flag) == 1, v)).alias("flagged_mean"),
         ]
-    moments = vals.groupBy(*groups).agg(*aggs)
-    q = (
-        exact_quantiles(vals, groups, value, [0.25, 0.5, 0.75], accuracy)
-        .groupBy(*groups)
-        .agg(
-            F.max(F.when(F.col("prob") == 0.25, F.col("quantile"))).alias("q1"),
-            F.max(F.when(F.col("prob") == 0.5, F.col("quantile"))).alias("median"),
-            F.max(F.when(F.col("prob") == 0.75, F.col("quantile"))).alias("q3"),
-        )
+    quantiles, moments = _quantiles_and_stats(vals, groups, value, [0.25, 0.5, 0.75], accuracy, aggs)
+    q = quantiles.groupBy(*groups).agg(
+        F.max(F.when(F.col("prob") == 0.25, F.col("quantile"))).alias("q1"),
+        F.max(F.when(F.col("prob") == 0.5, F.col("quantile"))).alias("median"),
+        F.max(F.when(F.col("prob") == 0.75, F.col("quantile"))).alias("q3"),
     )
     fences = q.select(
         *groups,
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lf"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("uf"),
     )
-    v = F.col(value)
     whiskers = (
-        join_keys(vals, fences, groups)
+        join_keys(vals.select(*groups, value), fences, groups)
         .groupBy(*groups)
         .agg(
             F.min(F.when(v >= F.col("lf"), v)).alias("whisker_low"),
