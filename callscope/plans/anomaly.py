@@ -22,9 +22,19 @@ from . import inputs
 from .reports import normalized_text
 
 
-def _scored(spark: SparkSession, folder: str) -> DataFrame:
+# Columns the detector and its reports read; checkpoints keep only these, so
+# the long texts are not copied.
+DETECTOR_COLUMNS = ["call_id", "call_ts", "app_tag", "nps", "ncr", "average_score", "first_chunk_score",
+                    "last_chunk_score", "num_chunks", "signed_average_score"]
+
+
+def _scored(spark: SparkSession, folder: str, extra: list[str] | None = None, full: bool = False) -> DataFrame:
+    """Scored current calls, materialised once in the checkpoint folder."""
     checkpoint_root(spark)
-    return inputs.scored_current(spark, folder).checkpoint(eager=True)
+    scored = inputs.scored_current(spark, folder)
+    if not full:
+        scored = scored.select(*DETECTOR_COLUMNS, *(extra or []))
+    return scored.checkpoint(eager=True)
 
 
 # ------------------------------------------------------------------ features
@@ -173,7 +183,7 @@ def planted_incident_recall(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly forest flags concentrate in the incident: per segment
     (incident calls, other calls in the incident window, calls outside it),
     calls, flagged calls, flag rate and lift over the overall rate."""
-    scored = _scored(spark, folder)
+    scored = _scored(spark, folder, extra=["summary"])
     flagged, _, _ = fit_detector(scored)
     text = normalized_text("summary")
     mentions = F.lit(False)
@@ -205,7 +215,7 @@ def planted_incident_recall(spark: SparkSession, folder: str) -> DataFrame:
 def flag_anomalous_calls(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Whole anomaly job: score current calls, fit at 1% contamination, flag
     and score every call, write the flagged table and return it."""
-    scored = _scored(spark, folder)
+    scored = _scored(spark, folder, full=True)
     flagged, _, _ = fit_detector(scored)
     table = scored.join(flagged.select("call_id", "anomaly_score", "AnomalyFlag"), "call_id")
     out = out or scratch_path(spark, "flagged_calls")

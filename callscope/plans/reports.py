@@ -42,7 +42,9 @@ def flagged_scored(spark: SparkSession, folder: str) -> DataFrame:
     """Scored current calls with the stand-in ``flag``, materialised once
     because every report reads them several times."""
     checkpoint_root(spark)
-    return inputs.scored_current(spark, folder).withColumn("flag", inputs.stand_in_flag()).checkpoint(eager=True)
+    cols = ["call_id", "call_ts", "app_tag", *METRICS, "flag"]
+    scored = inputs.scored_current(spark, folder).withColumn("flag", inputs.stand_in_flag())
+    return scored.select(*cols).checkpoint(eager=True)
 
 
 # ------------------------------------------------------------------ chart tables
