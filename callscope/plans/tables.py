@@ -45,7 +45,8 @@ def table_append_evolve(spark: SparkSession, folder: str, out: str | None = None
     out = out or scratch_path(spark, "evolving_calls")
     calls = inputs.calls(spark, folder)
     versions = inputs.deliveries(spark, folder).select("delivery_id", "schema_version")
-    tagged = calls.join(F.broadcast(versions), "delivery_id", "left")
+    # The manifest grows with deliveries; AQE broadcasts it at run time when it is small.
+    tagged = calls.join(versions, "delivery_id", "left")
     old = tagged.filter(F.col("schema_version") == 1).select(*[c for c in CALL_COLUMNS if c != "duration_sec"])
     new = tagged.filter(~(F.col("schema_version") == 1) | F.col("schema_version").isNull()).select(*CALL_COLUMNS)
     T.write_table(old, out, mode="append")

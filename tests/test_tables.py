@@ -154,3 +154,14 @@ def test_chunk_score_table_rows(spark):
             expected.append((c["call_id"], i, ch, *p, brute.signed(p), len(chunks)))
     got = P.chunk_score_table(spark, folder, out=_target(spark))
     assert_same_rows([tuple(r) for r in got.collect()], expected)
+
+
+def test_scoring_job_may_overwrite_its_own_source(spark):
+    path = _target(spark)
+    T.write_table(inputs.current(spark, table_folder("odd")), path)
+    source = T.read_table(spark, path)
+    expected = sorted(tuple(r) for r in inputs.score_calls(source).select("call_id", "average_score").collect())
+    out = P.score_to_table(T.read_table(spark, path), path)
+    assert sorted(tuple(r) for r in out.select("call_id", "average_score").collect()) == expected
+    again = P.score_to_table(T.read_table(spark, path), path)
+    assert sorted(tuple(r) for r in again.select("call_id", "average_score").collect()) == expected
