@@ -11,11 +11,11 @@ import logging
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..operators.quality import require_columns
+from ..operators.quality import missing_columns, require_columns
 from ..session import scratch_path
 
 log = logging.getLogger(__name__)
@@ -94,26 +94,52 @@ def write_table(
     overwrite_schema: bool = True,
     fmt: str = "parquet",
     partition_by: Sequence[str] | None = None,
+    null_text_column: str | None = None,
+    spark: SparkSession | None = None,
 ) -> None:
-    """Write ``df`` as the table at ``path``.
+    """Write ``df`` (a Spark or pandas frame) as the table at ``path``.
 
     Modes: ``overwrite`` replaces rows and, unless ``overwrite_schema`` is off,
     the schema; ``append`` adds rows, widening the table with new columns when
     ``merge_schema`` is on (matched by name, missing ones read null);
     ``ignore`` leaves an existing table alone; ``error`` fails on one.  A
     missing required column raises ``ValueError`` before anything is written.
+    With ``null_text_column``, null values of that column are counted while
+    the rows are written, and a warning is logged when there are any.
     """
+    if not isinstance(df, DataFrame):
+        spark = spark or SparkSession.getActiveSession()
+        if spark is None:
+            raise ValueError("a SparkSession is needed to write a pandas frame")
+        if required_columns:
+            require_columns_of(list(df.columns), required_columns)
+        df = spark.createDataFrame(df)
     spark = df.sparkSession
     if required_columns:
         require_columns(df, required_columns)
+    audit = None
+    if null_text_column:
+        audit = Observation(f"null {null_text_column}")
+        df = df.observe(audit, F.count_if(F.col(null_text_column).isNull()).alias("nulls"))
+    written = _write(df, spark, path, mode, merge_schema, overwrite_schema, fmt, partition_by)
+    # Metrics exist only once a write has run (ignore mode may skip it).
+    if audit is not None and written:
+        nulls = audit.get.get("nulls", 0)
+        if nulls:
+            log.warning("%d rows written to %s have a null %s", nulls, path, null_text_column)
+
+
+def _write(df: DataFrame, spark: SparkSession, path: str, mode: str, merge_schema: bool, overwrite_schema: bool,
+           fmt: str, partition_by) -> bool:
+    """Performs the write; returns whether any rows were written."""
     exists = table_exists(spark, path)
     if mode in ("ignore", "error", "errorifexists"):
         if exists:
             if mode == "ignore":
-                return
+                return False
             raise ValueError(f"table already exists: {path}")
         _save(df, path, "errorifexists", fmt, partition_by)
-        return
+        return True
     if mode == "overwrite":
         if exists and not overwrite_schema:
             current = read_table(spark, path, fmt)
@@ -125,11 +151,11 @@ def write_table(
             _save(df, staged, "overwrite", fmt, partition_by)
             df = spark.read.format(fmt).load(staged)
         _save(df, path, "overwrite", fmt, partition_by)
-        return
+        return True
     if mode == "append":
         if not exists:
             _save(df, path, "overwrite", fmt, partition_by)
-            return
+            return True
         current = read_table(spark, path, fmt).schema
         have = {f.name: f.dataType for f in df.schema}
         for f in current:
@@ -143,10 +169,16 @@ def write_table(
             *[F.col(c) for c in extra],
         )
         _save(aligned, path, "append", fmt, partition_by)
-        return
+        return True
     raise ValueError(f"unknown mode {mode}")
 
 
+def require_columns_of(columns: list[str], required: Sequence[str]) -> None:
+    missing = missing_columns(columns, required)
+    if missing:
+        raise ValueError(f"missing required columns: {', '.join(missing)}")
+
+
 def _save(df: DataFrame, path: str, mode: str, fmt: str, partition_by) -> None:
     writer = df.write.format(fmt).mode(mode)
     if partition_by:

@@ -165,3 +165,20 @@ def test_scoring_job_may_overwrite_its_own_source(spark):
     assert sorted(tuple(r) for r in out.select("call_id", "average_score").collect()) == expected
     again = P.score_to_table(T.read_table(spark, path), path)
     assert sorted(tuple(r) for r in again.select("call_id", "average_score").collect()) == expected
+
+
+def test_pandas_frames_are_written_and_null_texts_counted(spark, caplog):
+    import logging
+
+    import pandas as pd
+
+    path = _target(spark)
+    # Made-up rows for the test.
+    frame = pd.DataFrame({"call_id": [1, 2, 3], "summary": ["fine", None, " "]})
+    with caplog.at_level(logging.WARNING, logger="callscope.sources.tables"):
+        T.write_table(frame, path, spark=spark, required_columns=["call_id", "summary"], null_text_column="summary")
+    assert sorted(r.call_id for r in T.read_table(spark, path).collect()) == [1, 2, 3]
+    assert any("1 rows written" in m for m in caplog.messages)
+    with pytest.raises(ValueError, match="Summary"):
+        T.write_table(frame, path, spark=spark, required_columns=["Summary"])
+    T.write_table(frame, path, mode="ignore", spark=spark, null_text_column="summary")
