@@ -221,3 +221,26 @@ def flag_anomalous_calls(spark: SparkSession, folder: str, out: str | None = Non
     out = out or scratch_path(spark, "flagged_calls")
     write_table(table, out, mode="overwrite")
     return read_table(spark, out)
+
+
+def _forest_flagged(spark: SparkSession, folder: str) -> DataFrame:
+    scored = _scored(spark, folder)
+    flagged, _, _ = fit_detector(scored)
+    return scored.join(flagged.select("call_id", "anomaly_score", "AnomalyFlag"), "call_id")
+
+
+def forest_anomaly_vs_rest(spark: SparkSession, folder: str) -> DataFrame:
+    """The anomaly-versus-rest box statistics with the forest's own flag
+    (``AnomalyFlag``) instead of the rule-based stand-in."""
+    from .reports import anomaly_vs_rest_of
+
+    return anomaly_vs_rest_of(_forest_flagged(spark, folder), flag="AnomalyFlag")
+
+
+def forest_vs_rule_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-tab of the forest's flag against the rule flag (both survey
+    answers at most 2) per call topic: what the forest adds to the rule."""
+    j = _forest_flagged(spark, folder).withColumn("rule_flag", inputs.stand_in_flag())
+    return j.groupBy("app_tag", F.col("AnomalyFlag").alias("forest_flag"), "rule_flag").agg(
+        F.count(F.lit(1)).alias("calls"), F.avg("anomaly_score").alias("mean_anomaly_score")
+    )

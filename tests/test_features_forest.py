@@ -114,3 +114,14 @@ def test_one_percent_of_distinct_scores(spark, n, expected):
     df = spark.createDataFrame([(i, float(i) / n) for i in range(n)], "call_id long, raw_score double")
     off = IF.score_offset(df, 0.01)
     assert IF.with_decision(df, off).filter("AnomalyFlag = 1").count() == expected
+
+
+def test_forest_reports_cover_every_call(spark):
+    folder = table_folder("sf0.01")
+    agree = A.forest_vs_rule_agreement(spark, folder).collect()
+    n = len(brute.current_calls(folder))
+    assert sum(r.calls for r in agree) == n
+    flagged = sum(r.calls for r in agree if r.forest_flag == 1)
+    assert 0 < flagged <= max(2, round(0.01 * n) + 1)
+    vs = {(r.flag, r.metric): r.n for r in A.forest_anomaly_vs_rest(spark, folder).collect()}
+    assert vs[(1, "nps")] + vs[(0, "nps")] <= n
