@@ -213,14 +213,23 @@ def trajectory_calls(df: DataFrame, key: str = "call_id", text: str = "summary",
 _MODELS: dict[str, object] = {}
 
 
-def _model(factory):
-    # One model per Python worker process, built on first use.
-    key = f"{getattr(factory, '__module__', '')}.{getattr(factory, '__qualname__', type(factory).__qualname__)}"
+def _model(key: str, factory):
+    # One model per Python worker process and factory, built on first use.
     if key not in _MODELS:
         _MODELS[key] = factory()
     return _MODELS[key]
 
 
+def _factory_key(factory) -> str:
+    """Identity of a factory by its pickled code and captured values, so two
+    factories with the same name but different settings get their own models."""
+    import hashlib
+
+    from pyspark import cloudpickle
+
+    return hashlib.sha1(cloudpickle.dumps(factory)).hexdigest()
+
+
 def _neutral():
     return NEUTRAL, 0.5, True
 
@@ -265,9 +274,11 @@ def model_scorer(factory: Callable[[], Callable[[list[str]], list[tuple[str, flo
         ]
     )
 
+    key = _factory_key(factory)
+
     @F.pandas_udf(out_type)
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = _model(factory)
+        model = _model(key, factory)
         for series in batches:
             labels, scores, failed = [], [], []
             for start in range(0, len(series), slice_rows):

@@ -164,3 +164,19 @@ def test_classify_whole_text(spark, scale):
             agreement[(b[4], b[2], "POSITIVE" if s["signed_average_score"] >= 0 else "NEGATIVE")] += 1
     assert_same_rows([tuple(r) for r in SG.endpoint_vs_lexicon_agreement(spark, folder).collect()],
                      [(*k, v) for k, v in agreement.items()])
+
+
+def test_model_cache_tells_factories_apart(spark):
+    def make_factory(score):
+        def factory():
+            def predict(chunks):
+                return [("POSITIVE", score) for _ in chunks]
+
+            return predict
+
+        return factory
+
+    df = spark.createDataFrame([(1, "aa bb")], "k int, t string")
+    a = S.score_texts(df, text="t", scorer=S.model_scorer(make_factory(0.6))).first().average_score
+    b = S.score_texts(df, text="t", scorer=S.model_scorer(make_factory(0.9))).first().average_score
+    assert (a, b) == (0.6, 0.9)
