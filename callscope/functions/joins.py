@@ -15,7 +15,7 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     """
     keys = list(keys)
     if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+        raise ValueError("join_keys needs at least one key")
     renamed = right.select(
         *[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys]
     )
