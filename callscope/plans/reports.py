@@ -143,30 +143,31 @@ def affected_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ dashboards
-def breakdown_of(df: DataFrame, flag: str = "flag") -> DataFrame:
-    """Calls, anomalies and rate by agent, by hour, by tag and in total, in
-    one grouping-sets aggregation."""
-    base = df.select(
-        "agent_id",
-        hour_label().alias("hour"),
-        "app_tag",
-        F.col(flag).cast("long").alias("flag"),
-    )
-    g = base.groupingSets(
-        [[F.col("agent_id")], [F.col("hour")], [F.col("app_tag")], []], "agent_id", "hour", "app_tag"
-    ).agg(F.count(F.lit(1)).alias("calls"), F.sum("flag").alias("anomalies"), F.grouping_id().alias("gid"))
-    # grouping_id bits: agent_id (4), hour (2), app_tag (1); a set bit is rolled up.
-    dimension = (
-        F.when(F.col("gid") == 3, F.lit("agent"))
-        .when(F.col("gid") == 5, F.lit("hour"))
-        .when(F.col("gid") == 6, F.lit("tag"))
-        .otherwise(F.lit("total"))
-    )
-    value = (
-        F.when(F.col("gid") == 3, F.col("agent_id"))
-        .when(F.col("gid") == 5, F.col("hour"))
-        .when(F.col("gid") == 6, F.col("app_tag"))
+def default_dimensions() -> dict[str, F.Column]:
+    """Dashboard dimensions: agent, wall-clock hour ('yyyy-MM-dd HH:00') and tag."""
+    return {"agent": F.col("agent_id"), "hour": hour_label(), "tag": F.col("app_tag")}
+
+
+def breakdown_of(df: DataFrame, dims: dict[str, F.Column] | None = None, flag: str = "flag") -> DataFrame:
+    """Calls, anomalies and anomaly rate per value of each dimension and in
+    total, in one grouping-sets aggregation (map-side partial aggregation;
+    a null value is a group of its own, told apart from the roll-up by
+    ``grouping_id``)."""
+    dims = dims or default_dimensions()
+    names = list(dims)
+    cols = [f"_d{i}" for i in range(len(names))]
+    base = df.select(*[c.cast("string").alias(a) for c, a in zip(dims.values(), cols)],
+                     F.col(flag).cast("long").alias("flag"))
+    g = base.groupingSets([[F.col(c)] for c in cols] + [[]], *cols).agg(
+        F.count(F.lit(1)).alias("calls"), F.sum("flag").alias("anomalies"), F.grouping_id().alias("gid")
     )
+    full = (1 << len(cols)) - 1
+    # grouping_id has a set bit for each rolled-up column, the first column highest.
+    dimension, value = F.lit("total"), F.lit(None).cast("string")
+    for i, (name, c) in enumerate(zip(names, cols)):
+        only = full ^ (1 << (len(cols) - 1 - i))
+        dimension = F.when(F.col("gid") == only, F.lit(name)).otherwise(dimension)
+        value = F.when(F.col("gid") == only, F.col(c)).otherwise(value)
     return g.select(
         dimension.alias("dimension"),
         value.alias("dim_value"),

@@ -158,6 +158,21 @@ def score_to_table(source: DataFrame, out: str, text: str = "summary", key: str
     return read_table(spark, out)
 
 
+def score_table(spark: SparkSession, source: str, target: str, text: str = "summary", key: str = "call_id",
+                width: int = CHUNK_WIDTH, scorer=None) -> DataFrame:
+    """The scoring job between two tables: ``source`` is a catalog name
+    (optionally schema-qualified) or a folder, ``target`` the folder to
+    overwrite.  The source may be the target itself."""
+    from ..sources.tables import table_scan
+
+    if "/" in source or ":" in source:
+        frame = read_table(spark, source)
+    else:
+        schema, _, name = source.rpartition(".")
+        frame = table_scan(spark, name, schema or None)
+    return score_to_table(frame, target, text=text, key=key, width=width, scorer=scorer)
+
+
 def score_calls_to_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or scratch_path(spark, "scored_calls")
     return score_to_table(inputs.current(spark, folder), out).select(*SCORED_TABLE_COLUMNS)

@@ -172,3 +172,12 @@ def test_hours_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1] == results[2]
     assert results[0][1] == ["2025-03-09 02:00", "2025-05-19 09:00", "2025-05-19 10:00"]
+
+
+def test_breakdown_with_custom_dimensions(spark):
+    rows = [(1, "a", "x", 1), (2, "a", None, 0), (3, None, "x", 1)]
+    df = spark.createDataFrame(rows, "call_id long, site string, team string, flag int")
+    got = {(r.dimension, r.dim_value): (r.calls, r.anomalies)
+           for r in R.breakdown_of(df, {"site": F.col("site"), "team": F.col("team")}).collect()}
+    assert got == {("site", "a"): (2, 1), ("site", None): (1, 1), ("team", "x"): (2, 2), ("team", None): (1, 0),
+                   ("total", None): (3, 2)}

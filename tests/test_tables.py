@@ -182,3 +182,12 @@ def test_pandas_frames_are_written_and_null_texts_counted(spark, caplog):
     with pytest.raises(ValueError, match="Summary"):
         T.write_table(frame, path, spark=spark, required_columns=["Summary"])
     T.write_table(frame, path, mode="ignore", spark=spark, null_text_column="summary")
+
+
+def test_score_table_by_catalog_name(spark):
+    T.register_folder(spark, table_folder("sf0.001"), ["member_calls"])
+    current = current_calls(T.table_scan(spark, "member_calls"))
+    current.createOrReplaceTempView("current_calls_view")
+    out = P.score_table(spark, "current_calls_view", _target(spark))
+    assert out.count() == current.count()
+    assert set(inputs.SCORED_EXTRA) <= set(out.columns)
