@@ -7,13 +7,12 @@ highest ``delivery_id``; rows still tied are exact copies.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
+from ..session import checkpoint_root, scratch_path
 from ..sources.tables import read_table, table_exists
 
 ORDER = ("loaded_at", "delivery_id")
@@ -41,72 +40,76 @@ def current_calls(calls: DataFrame) -> DataFrame:
     return latest_per_key(calls, "call_id", ORDER)
 
 
-BUCKET = "_key_bucket"
-
-
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files ``df`` reads (0 when it reads none)."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total
-
-
-def suggest_buckets(df: DataFrame, target_bytes: int = 256 << 20) -> int:
-    """A power-of-two bucket count giving about ``target_bytes`` of input per bucket."""
-    need = max(1, math.ceil(input_bytes(df) / target_bytes))
-    return 1 << (need - 1).bit_length()
+HOME = "_home_date"
 
 
 def upsert_latest(updates: DataFrame, path: str, key: str = "call_id", order: Sequence[str] = ORDER,
-                  buckets: int | None = None) -> None:
-    """Merge ``updates`` into the keyed table at ``path``.
-
-    The table is stored partitioned by a hash bucket of the key.  Only the
-    buckets the updates touch are read, merged with the updates (latest row per
-    key wins) and rewritten with dynamic partition overwrite; other buckets are
-    not touched.  Merging the same rows again, or deliveries out of order,
-    leaves the same table.  The bucket count is fixed when the table is
-    created (by default from the size of the first input, about 256 MB per
-    bucket) and stored with it.
+                  home: Column | None = None) -> None:
+    """Merge ``updates`` into the keyed table at ``path`` (latest row per key wins).
+
+    The table is partitioned by each key's *home* date: the call date of the
+    row that first brought the key in (``home``, default the date of
+    ``call_ts``).  Later versions stay in their key's home partition even if
+    their own date differs, so rows never move between partitions.  A merge
+    finds the homes of the incoming keys with a narrow two-column scan, reads
+    only those partitions, merges, and rewrites just them with dynamic
+    partition overwrite; a delivery of recent calls rewrites a few recent
+    dates, not the table.  Merging the same rows again, or deliveries out of
+    order, leaves the same rows.
     """
     spark = updates.sparkSession
-    if table_exists(spark, path):
-        buckets = spark.read.parquet(f"{path}/_layout").first()["buckets"]
-    elif buckets is None:
-        buckets = suggest_buckets(updates)
-    keyed = updates.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-
-    def merged_by_bucket(rows: DataFrame) -> DataFrame:
-        # One shuffle by bucket; the window reuses that partitioning (a key
-        # lies in one bucket), so each task writes whole buckets, one file each.
-        return latest_per_key(rows.repartition(buckets, BUCKET), [BUCKET, key], order)
-
-    if not table_exists(spark, path):
-        merged_by_bucket(keyed).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-        # The bucket count is part of the table's layout; keep it with the table
-        # (folders starting with '_' are not part of the table's data).
-        spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{path}/_layout")
+    home_col = home if home is not None else F.to_date(F.col("call_ts"))
+    winners = latest_per_key(updates, key, order)
+    if not _has_data(spark, path):
+        (
+            winners.withColumn(HOME, home_col)
+            .hint("rebalance", HOME)
+            .write.mode("overwrite")
+            .partitionBy(HOME)
+            .parquet(path)
+        )
         return
-    touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
-    existing = read_table(spark, path).filter(F.col(BUCKET).isin(touched))
-    merged = merged_by_bucket(existing.unionByName(keyed, allowMissingColumns=True))
-    # The merge reads the buckets it rewrites, so stage it first.
+    checkpoint_root(spark)
+    table = read_table(spark, path)
+    homes = table.select(key, F.col(HOME).alias("_old_home"), F.lit(True).alias("_found"))
+    placed = (
+        winners.join(homes, key, "left")
+        .withColumn(HOME, F.when(F.col("_found"), F.col("_old_home")).otherwise(home_col))
+        .drop("_old_home", "_found")
+        .checkpoint(eager=True)
+    )
+    touched = [r[0] for r in placed.select(HOME).distinct().collect()]
+    in_touched = F.col(HOME).isin([d for d in touched if d is not None])
+    if None in touched:
+        in_touched = in_touched | F.col(HOME).isNull()
+    existing = table.filter(in_touched)
+    merged = latest_per_key(existing.unionByName(placed, allowMissingColumns=True), key, order)
+    # The merge reads the partitions it rewrites, so stage it first.
     staged = scratch_path(spark, "upsert")
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
+    merged.hint("rebalance", HOME).write.mode("overwrite").partitionBy(HOME).parquet(staged)
     (
         spark.read.parquet(staged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(HOME)
         .parquet(path)
     )
 
 
+def _has_data(spark, path: str) -> bool:
+    """Whether the table at ``path`` exists and holds at least one partition
+    or data file (a first merge of no rows leaves none)."""
+    if not table_exists(spark, path):
+        return False
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # Spark's rule for hidden names: a leading '.', or a leading '_' outside
+    # a partition folder name (which holds '=').
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    return any(not (n.startswith(".") or (n.startswith("_") and "=" not in n)) for n in names)
+
+
 def read_keyed(spark, path: str) -> DataFrame:
-    """A table written by :func:`upsert_latest`, without its bucket column."""
-    return read_table(spark, path).drop(BUCKET)
+    """A table written by :func:`upsert_latest`, without its partition column."""
+    return read_table(spark, path).drop(HOME)

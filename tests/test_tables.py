@@ -100,8 +100,8 @@ def test_upsert_is_idempotent_and_order_free(spark):
     expected = [tuple(r) for r in current_calls(calls).collect()]
     path = _target(spark)
     for d in reversed(sorted(deliveries)):
-        upsert_latest(calls.filter(F.col("delivery_id") == d), path, buckets=4)
-    upsert_latest(calls.filter(F.col("delivery_id") == deliveries[0]), path, buckets=4)
+        upsert_latest(calls.filter(F.col("delivery_id") == d), path)
+    upsert_latest(calls.filter(F.col("delivery_id") == deliveries[0]), path)
     got = read_keyed(spark, path).select(*calls.columns)
     assert got.count() == calls.select("call_id").distinct().count()
     assert_same_rows([tuple(r) for r in got.collect()], expected)
@@ -191,3 +191,22 @@ def test_score_table_by_catalog_name(spark):
     out = P.score_table(spark, "current_calls_view", _target(spark))
     assert out.count() == current.count()
     assert set(inputs.SCORED_EXTRA) <= set(out.columns)
+
+
+def test_upsert_keeps_a_call_once_when_its_date_changes(spark):
+    import datetime as dt
+
+    schema = "call_id long, delivery_id long, loaded_at timestamp, call_ts timestamp_ntz, nps int"
+    t = dt.datetime(2025, 5, 5, 9, tzinfo=dt.timezone.utc)
+    path = _target(spark)
+    upsert_latest(spark.createDataFrame([], schema), path)
+    upsert_latest(spark.createDataFrame([(1, 10, t, None, None), (2, 10, t, dt.datetime(2025, 5, 5, 9), 3)], schema), path)
+    later = t + dt.timedelta(days=2)
+    # Re-deliveries: call 1 gains a time, call 2 moves to another day; call 3 is new.
+    upsert_latest(spark.createDataFrame([(1, 11, later, dt.datetime(2025, 5, 6, 9), 8),
+                                         (2, 11, later, dt.datetime(2025, 5, 7, 9), 4),
+                                         (3, 11, later, dt.datetime(2025, 5, 7, 10), 5)], schema), path)
+    # An older copy arriving late changes nothing.
+    upsert_latest(spark.createDataFrame([(2, 10, t, dt.datetime(2025, 5, 5, 9), 3)], schema), path)
+    got = sorted((r.call_id, r.delivery_id, r.nps) for r in read_keyed(spark, path).collect())
+    assert got == [(1, 11, 8), (2, 11, 4), (3, 11, 5)]
