@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType, StructField, StructType
 
-from ..config import CHUNK_WIDTH, NEGATIVE, NEUTRAL, POSITIVE, SCORE_COLUMNS, SLICE_ROWS
+from ..config import CHUNK_WIDTH, NEGATIVE, NEUTRAL, POSITIVE, SLICE_ROWS
 from ..functions.chunking import chunk_column
 from ..functions.lexicon import lexicon_scorer
 
@@ -334,7 +334,6 @@ def classify_whole_text(calls_scored: DataFrame, signals: DataFrame) -> DataFram
 
 
 __all__ = [
-    "SCORE_COLUMNS",
     "attach_scores",
     "chunk_predictions",
     "chunk_rows",
