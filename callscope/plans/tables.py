@@ -14,7 +14,7 @@ from ..session import scratch_path
 from ..sources import tables as T
 from ..sources.schemas import CALL_COLUMNS
 from . import inputs
-from .sentiment import SCORED_TABLE_COLUMNS, score_to_table
+from .sentiment import SCORED_TABLE_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -105,7 +105,7 @@ def partitioned_scored_export(spark: SparkSession, folder: str, out: str | None
     """Writes scored calls partitioned by local call date (dynamic partition
     overwrite: only the dates being written are replaced)."""
     out = out or scratch_path(spark, "scored_by_date")
-    scored = score_to_table(inputs.current(spark, folder), scratch_path(spark, "scored_calls"))
+    scored = inputs.score_calls(inputs.current(spark, folder))
     export_by_date(scored.select(*SCORED_TABLE_COLUMNS), out)
     back = spark.read.parquet(out)
     return back.select("call_id", "call_date", "app_tag", "nps", "ncr", "average_score", "num_chunks")

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..operators.sentiment import score_texts
 from ..plans.inputs import stand_in_flag
 from ..plans.reports import hour_of, normal_tag
-from ..operators.sentiment import score_texts
+from ..sources.schemas import CALL_COLUMNS
 from ..sources.tables import read_table
 from .sources import delivered_calls, run_available
 
@@ -34,17 +35,11 @@ def ingest_deliveries(spark: SparkSession, landing: str, manifest: DataFrame, ra
     in it).  Nothing is deduplicated or cleaned.  Returns the raw table."""
     files = manifest.select("delivery_id", F.col("file_name").alias("ingest_file"))
     stream = delivered_calls(spark, landing, files_per_trigger).join(files, "delivery_id", "left")
-    ordered = stream.select(*[c for c in _call_columns()], "ingest_file")
+    ordered = stream.select(*CALL_COLUMNS, "ingest_file")
     run_available(ordered.writeStream.format("parquet").option("path", raw).outputMode("append"), checkpoint)
     return spark.read.parquet(raw)
 
 
-def _call_columns():
-    from ..sources.schemas import CALL_COLUMNS
-
-    return CALL_COLUMNS
-
-
 # ------------------------------------------------------------------ row scoring
 def score_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                  files_per_trigger: int | None = None, scorer=None) -> DataFrame:
