@@ -33,28 +33,23 @@ TOKEN_PATTERN = "[a-z]+"
 FAILURE_PATTERN = "[a-zA-Z]{101}"
 
 
-def _weights(token: Column) -> Column:
-    """(positive, negative) weight of one token."""
-    pos = F.when(token.isin(POSITIVE_WORDS), 1).otherwise(0)
-    neg = (
-        F.when(token.isin(NEGATIVE_WORDS), 1)
-        .when(token.isin(STRONG_NEGATIVE_WORDS), STRONG_WEIGHT)
-        .otherwise(0)
-    )
-    return F.struct(pos.alias("p"), neg.alias("n"))
+def _occurrences(lowered: Column, words: list[str]) -> Column:
+    """How many tokens of ``lowered`` are one of ``words``.
+
+    A token is a maximal run of a-z, so a word counts where it is neither
+    preceded nor followed by a letter a-z.  One native regular-expression
+    count per word list, with no per-token lambda.
+    """
+    pattern = "(?<![a-z])(?:" + "|".join(words) + ")(?![a-z])"
+    return F.regexp_count(lowered, F.lit(pattern))
 
 
 def lexicon_totals(chunk: Column) -> Column:
-    """``struct<p int, n int>``: weighted positive and negative totals of a
-    chunk, from one tokenisation and one pass over its tokens."""
-    tokens = F.regexp_extract_all(F.lower(chunk), F.lit(TOKEN_PATTERN), 0)
-    return F.aggregate(
-        tokens,
-        F.struct(F.lit(0).alias("p"), F.lit(0).alias("n")),
-        lambda acc, t: F.struct(
-            (acc["p"] + _weights(t)["p"]).alias("p"), (acc["n"] + _weights(t)["n"]).alias("n")
-        ),
-    )
+    """``struct<p int, n int>``: weighted positive and negative totals of a chunk."""
+    lowered = F.lower(chunk)
+    pos = _occurrences(lowered, POSITIVE_WORDS)
+    neg = _occurrences(lowered, NEGATIVE_WORDS) + STRONG_WEIGHT * _occurrences(lowered, STRONG_NEGATIVE_WORDS)
+    return F.struct(pos.cast("int").alias("p"), neg.cast("int").alias("n"))
 
 
 def prediction_from_totals(chunk: Column, totals: Column, inject_failures: bool = True) -> Column:
@@ -78,8 +73,8 @@ def lexicon_prediction(chunk: Column, inject_failures: bool = True) -> Column:
 
 def lexicon_scorer(inject_failures: bool = True):
     """A scorer: maps an ``array<string>`` chunk column to an array of
-    predictions.  Each chunk is tokenised once; the totals are then turned
-    into a label and a confidence."""
+    predictions.  Each chunk's totals are counted once, then turned into a
+    label and a confidence."""
 
     def score(chunks: Column) -> Column:
         totals = F.transform(chunks, lambda c: F.struct(c.alias("c"), lexicon_totals(c).alias("t")))

@@ -180,3 +180,18 @@ def test_model_cache_tells_factories_apart(spark):
     a = S.score_texts(df, text="t", scorer=S.model_scorer(make_factory(0.6))).first().average_score
     b = S.score_texts(df, text="t", scorer=S.model_scorer(make_factory(0.9))).first().average_score
     assert (a, b) == (0.6, 0.9)
+
+
+def test_lexicon_counts_whole_tokens_only(spark):
+    from callscope.functions.lexicon import lexicon_predict_one, lexicon_prediction
+
+    # Made-up chunks for the test: lexicon words inside longer words, split by
+    # digits, accents and hyphens, in mixed case, and strong words repeated.
+    chunks = ["The other THE thE", "the1the théthe", "fund und ünd", "de-de deder", "moron moronic idiot idiots",
+              "STUPID", "", "le der el of", "x" * 101 + " the"]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(chunks)], "i int, c string")
+    got = {r.i: r.p for r in df.select("i", lexicon_prediction(F.col("c")).alias("p")).collect()}
+    for i, c in enumerate(chunks):
+        label, score, failed = lexicon_predict_one(c)
+        assert (got[i].label, got[i].failed) == (label, failed), c
+        assert got[i].score == pytest.approx(score), c
