@@ -54,11 +54,7 @@ _WS = "\\t\\n\\x0B\\f\\r "
 def needs_full_wrap(text: Column, width: int) -> Column:
     """True where the native fast path may differ from the full wrap: a
     hyphen, a tab, leading white space or a word longer than ``width``."""
-    return (
-        text.rlike("[-\\t]")
-        | text.rlike(f"^[{_WS}]")
-        | text.rlike(f"[^{_WS}]{{{width + 1}}}")
-    )
+    return text.rlike(f"[-\\t]|^[{_WS}]|[^{_WS}]{{{width + 1}}}")
 
 
 def native_chunks(text: Column, width: int) -> Column:

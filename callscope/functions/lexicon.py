@@ -33,23 +33,27 @@ TOKEN_PATTERN = "[a-z]+"
 FAILURE_PATTERN = "[a-zA-Z]{101}"
 
 
-def _occurrences(lowered: Column, words: list[str]) -> Column:
-    """How many tokens of ``lowered`` are one of ``words``.
-
-    A token is a maximal run of a-z, so a word counts where it is neither
-    preceded nor followed by a letter a-z.  One native regular-expression
-    count per word list, with no per-token lambda.
-    """
-    pattern = "(?<![a-z])(?:" + "|".join(words) + ")(?![a-z])"
-    return F.regexp_count(lowered, F.lit(pattern))
+# One pattern for every lexicon word, matched only as a whole token (a token
+# is a maximal run of a-z, so no letter a-z may touch the match).
+_HITS = "(?<![a-z])(" + "|".join(POSITIVE_WORDS + NEGATIVE_WORDS + STRONG_NEGATIVE_WORDS) + ")(?![a-z])"
 
 
 def lexicon_totals(chunk: Column) -> Column:
-    """``struct<p int, n int>``: weighted positive and negative totals of a chunk."""
-    lowered = F.lower(chunk)
-    pos = _occurrences(lowered, POSITIVE_WORDS)
-    neg = _occurrences(lowered, NEGATIVE_WORDS) + STRONG_WEIGHT * _occurrences(lowered, STRONG_NEGATIVE_WORDS)
-    return F.struct(pos.cast("int").alias("p"), neg.cast("int").alias("n"))
+    """``struct<p int, n int>``: weighted positive and negative totals of a chunk.
+
+    One native regular-expression scan extracts the lexicon words the chunk
+    holds; only those few hits are weighed, not every token.
+    """
+    hits = F.regexp_extract_all(F.lower(chunk), F.lit(_HITS), 1)
+    return F.aggregate(
+        hits,
+        F.struct(F.lit(0).alias("p"), F.lit(0).alias("n")),
+        lambda acc, w: F.struct(
+            (acc["p"] + F.when(w.isin(POSITIVE_WORDS), 1).otherwise(0)).alias("p"),
+            (acc["n"] + F.when(w.isin(NEGATIVE_WORDS), 1).when(w.isin(STRONG_NEGATIVE_WORDS), STRONG_WEIGHT)
+             .otherwise(0)).alias("n"),
+        ),
+    )
 
 
 def prediction_from_totals(chunk: Column, totals: Column, inject_failures: bool = True) -> Column:
