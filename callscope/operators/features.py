@@ -91,6 +91,26 @@ class Preprocessor:
         """Scaled numeric values in order, then the tag encoding."""
         return F.concat(F.array(*[self.scaled(n) for n in self.numeric]), self.encoded())
 
+    # ------------------------------------------------------------ compact form
+    def indicator_values(self) -> list[str]:
+        """The tag values that have an indicator column: all of the vocabulary,
+        or only the second value when there are exactly two."""
+        return [self.vocabulary[1]] if len(self.vocabulary) == 2 else list(self.vocabulary)
+
+    def numeric_vector(self) -> Column:
+        """Scaled numeric values in order."""
+        return F.array(*[self.scaled(n) for n in self.numeric])
+
+    def tag_index(self) -> Column:
+        """Index of the row's indicator column (the one set to 1.0), or -1 when
+        none is set.  With :meth:`numeric_vector` it is the feature vector in
+        compact form: its size does not grow with the vocabulary."""
+        values = self.indicator_values()
+        if not values:
+            return F.lit(-1)
+        pos = F.array_position(F.array(*[F.lit(v) for v in values]), self.imputed_tag())
+        return (F.coalesce(pos, F.lit(0)) - 1).cast("int")
+
     # ------------------------------------------------------------ frames
     def impute(self, df: DataFrame, key: str = "call_id") -> DataFrame:
         return df.select(key, self.imputed_tag().alias(self.tag), *[self.imputed(n).alias(n) for n in self.numeric])

@@ -122,16 +122,36 @@ def _grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[
     return [tuple(n) for n in nodes]
 
 
+def dense_matrix(vectors, cats=None, n_cat: int = 0) -> np.ndarray:
+    """Rows of numeric vectors, followed by ``n_cat`` indicator columns set
+    from ``cats`` (the index of the column that is 1.0, or -1 for none)."""
+    x = np.stack([np.asarray(v, dtype=float) for v in vectors]) if len(vectors) else np.zeros((0, 0))
+    if cats is None or not n_cat:
+        return x
+    idx = np.asarray(cats, dtype=np.int64)
+    onehot = np.zeros((len(idx), n_cat))
+    hit = idx >= 0
+    onehot[np.flatnonzero(hit), idx[hit]] = 1.0
+    return np.hstack([x, onehot]) if x.size else onehot
+
+
 def grow_forest(features: DataFrame, sample: DataFrame, key: str = "call_id", vector: str = "features",
-                seed: int = FOREST_SEED, sample_size: int = FOREST_SAMPLE) -> DataFrame:
-    """Grow one tree per ``tree_id`` of ``sample``; returns the node table."""
+                seed: int = FOREST_SEED, sample_size: int = FOREST_SAMPLE, cat: str | None = None,
+                n_cat: int = 0) -> DataFrame:
+    """Grow one tree per ``tree_id`` of ``sample``; returns the node table.
+
+    Features are ``vector`` (numbers), plus, in compact form, ``n_cat``
+    indicator columns given by the index in ``cat``; they are expanded only
+    for the at most ``sample_size`` rows of one tree.
+    """
+    cols = [key, vector] + ([cat] if cat else [])
     # The sample has at most trees * sample_size rows, a fixed bound.
-    rows = features.select(key, vector).join(F.broadcast(sample), on=key)
+    rows = features.select(*cols).join(F.broadcast(sample), on=key)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(key, kind="stable")
         tree = int(pdf["tree_id"].iloc[0])
-        x = np.stack([np.asarray(v, dtype=float) for v in pdf[vector]]) if len(pdf) else np.zeros((0, 0))
+        x = dense_matrix(list(pdf[vector]), pdf[cat].to_numpy() if cat else None, n_cat)
         psi = len(pdf)
         max_depth = int(math.ceil(math.log2(max(psi, 2))))
         rng = np.random.default_rng([seed, tree])
@@ -179,11 +199,16 @@ class Forest:
             max_depth=int(nodes["depth"].max()) if len(nodes) else 0,
         )
 
-    def raw_scores(self, x: np.ndarray) -> np.ndarray:
-        """-(2 ** (-mean path length / c(psi))): lower is more anomalous."""
+    def raw_scores(self, x: np.ndarray, cats: np.ndarray | None = None) -> np.ndarray:
+        """-(2 ** (-mean path length / c(psi))): lower is more anomalous.
+
+        ``x`` holds the numeric features; with ``cats``, feature ``d + j``
+        (d numeric features) is 1.0 exactly where ``cats == j``.
+        """
         m = x.shape[0]
         if m == 0 or self.roots.size == 0:
             return np.zeros(m)
+        d = x.shape[1]
         node = np.tile(self.roots, (m, 1))
         rows = np.arange(m)[:, None]
         for _ in range(self.max_depth + 1):
@@ -191,7 +216,10 @@ class Forest:
             inner = f >= 0
             if not inner.any():
                 break
-            val = x[rows, np.where(inner, f, 0)]
+            numeric = inner & (f < d)
+            val = x[rows, np.where(numeric, f, 0)] if d else np.zeros(f.shape)
+            if cats is not None:
+                val = np.where(numeric, val, (cats[:, None] == (f - d)).astype(float))
             nxt = np.where(val <= self.threshold[node], self.left[node], self.right[node])
             node = np.where(inner, nxt, node)
         mean_path = self.leaf_path[node].mean(axis=1)
@@ -207,20 +235,32 @@ def collect_forest(nodes: DataFrame, sample_size: int) -> Forest:
     return Forest.from_nodes(nodes.toPandas(), sample_size)
 
 
-def with_raw_scores(df: DataFrame, forest: Forest, vector: str = "features", out: str = "raw_score") -> DataFrame:
-    """Adds the forest's raw score per row (vectorised, broadcast forest)."""
+def with_raw_scores(df: DataFrame, forest: Forest, vector: str = "features", out: str = "raw_score",
+                    cat: str | None = None) -> DataFrame:
+    """Adds the forest's raw score per row (vectorised, broadcast forest).
+    With ``cat``, features are in compact form (numbers plus indicator index)."""
     # Plain arrays, so workers need nothing installed to read the broadcast.
     bc = df.sparkSession.sparkContext.broadcast(dict(vars(forest)))
 
-    @F.pandas_udf(DoubleType())
-    def score(vectors: pd.Series) -> pd.Series:
+    def scores(vectors: pd.Series, cats: pd.Series | None) -> pd.Series:
         f = Forest(**bc.value)
         if len(vectors) == 0:
             return pd.Series([], dtype=float)
         x = np.stack([np.asarray(v, dtype=float) for v in vectors])
-        return pd.Series(f.raw_scores(x))
+        return pd.Series(f.raw_scores(x, None if cats is None else cats.to_numpy(np.int64)))
+
+    if cat is None:
+        @F.pandas_udf(DoubleType())
+        def dense(vectors: pd.Series) -> pd.Series:
+            return scores(vectors, None)
+
+        return df.withColumn(out, dense(F.col(vector)))
+
+    @F.pandas_udf(DoubleType())
+    def compact(vectors: pd.Series, cats: pd.Series) -> pd.Series:
+        return scores(vectors, cats)
 
-    return df.withColumn(out, score(F.col(vector)))
+    return df.withColumn(out, compact(F.col(vector), F.col(cat)))
 
 
 def score_offset(scored: DataFrame, contamination: float = CONTAMINATION, raw: str = "raw_score") -> float:
@@ -237,11 +277,12 @@ def with_decision(df: DataFrame, offset: float, raw: str = "raw_score") -> DataF
 
 
 def fit_forest(features: DataFrame, key: str = "call_id", vector: str = "features", trees: int = FOREST_TREES,
-               sample_size: int = FOREST_SAMPLE, seed: int = FOREST_SEED) -> tuple[DataFrame, Forest, int]:
+               sample_size: int = FOREST_SAMPLE, seed: int = FOREST_SEED, cat: str | None = None,
+               n_cat: int = 0) -> tuple[DataFrame, Forest, int]:
     """Sample and grow; returns (node table, driver-side forest, n)."""
     n = features.count()
     sample = training_sample(features, key, trees, sample_size, seed, n=n)
-    nodes = grow_forest(features, sample, key, vector, seed, sample_size)
+    nodes = grow_forest(features, sample, key, vector, seed, sample_size, cat, n_cat)
     psi = min(sample_size, n)
     pdf = nodes.toPandas()
     forest = Forest.from_nodes(pdf, psi)

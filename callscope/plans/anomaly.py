@@ -107,9 +107,14 @@ def fit_detector(scored: DataFrame, contamination: float = CONTAMINATION, trees:
     """
     feats = FE.select_features(scored)
     pre = FE.fit_preprocessor(feats)
-    vectors = pre.transform(feats).select("call_id", "features").checkpoint(eager=True)
-    nodes, forest, _ = IF.fit_forest(vectors, "call_id", "features", trees, sample_size, seed)
-    raw = IF.with_raw_scores(vectors, forest).select("call_id", "raw_score").checkpoint(eager=True)
+    # Compact features: scaled numbers plus the tag's indicator index, so rows
+    # do not grow with the tag vocabulary.
+    vectors = feats.select("call_id", pre.numeric_vector().alias("num"), pre.tag_index().alias("cat")).checkpoint(
+        eager=True
+    )
+    n_cat = len(pre.indicator_values())
+    nodes, forest, _ = IF.fit_forest(vectors, "call_id", "num", trees, sample_size, seed, cat="cat", n_cat=n_cat)
+    raw = IF.with_raw_scores(vectors, forest, "num", cat="cat").select("call_id", "raw_score").checkpoint(eager=True)
     offset = IF.score_offset(raw, contamination)
     forest.offset = offset
     model = AnomalyModel(pre, forest, offset, contamination)
@@ -119,25 +124,30 @@ def fit_detector(scored: DataFrame, contamination: float = CONTAMINATION, trees:
 def score_with_model(df: DataFrame, model: AnomalyModel) -> DataFrame:
     """Apply a frozen model to new scored rows (batch or stream): adds
     features, raw_score, anomaly_score and AnomalyFlag."""
-    with_vec = df.withColumn("features", model.preprocessor.features())
-    scored = IF.with_raw_scores(with_vec, model.forest)
+    pre = model.preprocessor
+    with_vec = df.withColumn("_num", pre.numeric_vector()).withColumn("_cat", pre.tag_index())
+    scored = IF.with_raw_scores(with_vec, model.forest, "_num", cat="_cat").drop("_num", "_cat")
     return IF.with_decision(scored, model.offset)
 
 
 def _features(spark, folder):
+    """Compact feature rows (call_id, num, cat) and the number of indicators."""
     scored = _scored(spark, folder)
     feats = FE.select_features(scored)
     pre = FE.fit_preprocessor(feats)
-    return pre.transform(feats).select("call_id", "features").checkpoint(eager=True)
+    rows = feats.select("call_id", pre.numeric_vector().alias("num"), pre.tag_index().alias("cat"))
+    return rows.checkpoint(eager=True), len(pre.indicator_values())
 
 
 def iforest_training_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return IF.training_sample(_features(spark, folder), "call_id")
+    rows, _ = _features(spark, folder)
+    return IF.training_sample(rows, "call_id")
 
 
 def iforest_fit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Fits the forest and stores its nodes as a table; returns the table."""
-    nodes, _, _ = IF.fit_forest(_features(spark, folder))
+    rows, n_cat = _features(spark, folder)
+    nodes, _, _ = IF.fit_forest(rows, "call_id", "num", cat="cat", n_cat=n_cat)
     out = out or scratch_path(spark, "forest")
     write_table(nodes, out, mode="overwrite")
     return read_table(spark, out)

@@ -125,3 +125,21 @@ def test_forest_reports_cover_every_call(spark):
     assert 0 < flagged <= max(2, round(0.01 * n) + 1)
     vs = {(r.flag, r.metric): r.n for r in A.forest_anomaly_vs_rest(spark, folder).collect()}
     assert vs[(1, "nps")] + vs[(0, "nps")] <= n
+
+
+def test_compact_features_score_like_dense_ones(spark):
+    rng = np.random.default_rng(5)
+    tags = ["a", "b", "c", "d"]
+    # Made-up feature rows for the test: three numbers and a tag, some tags unseen.
+    rows = [(i, [float(v) for v in rng.normal(size=3)], str(rng.choice(tags + ["zz"]))) for i in range(400)]
+    df = spark.createDataFrame(rows, "call_id long, num array<double>, tag string")
+    idx = F.coalesce(F.array_position(F.array(*[F.lit(t) for t in tags]), F.col("tag")), F.lit(0)) - 1
+    compact = df.select("call_id", "num", idx.cast("int").alias("cat"))
+    onehot = F.transform(F.sequence(F.lit(0), F.lit(len(tags) - 1)), lambda j: F.when(F.col("cat") == j, 1.0).otherwise(0.0))
+    dense = compact.select("call_id", F.concat("num", onehot).alias("features"))
+    _, f_compact, _ = IF.fit_forest(compact, "call_id", "num", trees=20, cat="cat", n_cat=len(tags))
+    _, f_dense, _ = IF.fit_forest(dense, "call_id", "features", trees=20)
+    a = {r.call_id: r.raw_score for r in IF.with_raw_scores(compact, f_compact, "num", cat="cat").collect()}
+    b = {r.call_id: r.raw_score for r in IF.with_raw_scores(dense, f_dense).collect()}
+    assert a.keys() == b.keys()
+    assert all(a[k] == pytest.approx(b[k]) for k in a)
