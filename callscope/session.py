@@ -31,12 +31,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be set to shared storage.  Only when it is unset (a
     local session, as in tests) a private folder is created and registered.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        # A core setting cannot change at run time; register the folder with
+        # the context instead, which is what checkpoint() uses.
         root = tempfile.mkdtemp(prefix="callscope-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
