@@ -143,3 +143,14 @@ def test_compact_features_score_like_dense_ones(spark):
     b = {r.call_id: r.raw_score for r in IF.with_raw_scores(dense, f_dense).collect()}
     assert a.keys() == b.keys()
     assert all(a[k] == pytest.approx(b[k]) for k in a)
+
+
+@pytest.mark.parametrize("n", [0, 1])
+def test_detector_on_tiny_inputs(spark, n):
+    from callscope.plans import inputs
+
+    scored = inputs.score_calls(inputs.current(spark, table_folder("sf0.001")).orderBy("call_id").limit(n))
+    flagged, model, _ = A.fit_detector(scored)
+    rows = flagged.collect()
+    assert len(rows) == n
+    assert all(r.AnomalyFlag == 0 for r in rows)
