@@ -56,7 +56,7 @@ class Preprocessor:
     # ------------------------------------------------------------ columns
     def imputed(self, name: str) -> Column:
         med = self.medians.get(name)
-        c = F.col(name).cast("double")
+        c = _nan_to_null(F.col(name))
         return c if med is None else F.coalesce(c, F.lit(float(med)))
 
     def scaled(self, name: str) -> Column:
@@ -147,6 +147,13 @@ class Preprocessor:
         )
 
 
+def _nan_to_null(col: Column) -> Column:
+    """A double column with NaN read as missing: one NaN would make every
+    mean and scaled value NaN."""
+    c = col.cast("double")
+    return F.when(~F.isnan(c), c)
+
+
 def most_frequent(df: DataFrame, col: str) -> str | None:
     """The most frequent non-null value, ties to the smallest in code-point
     order.  Counts are partially aggregated; only the top row reaches the driver."""
@@ -166,7 +173,7 @@ def fit_preprocessor(features: DataFrame, numeric: list[str] | None = None, tag:
     """Fit medians, mode, post-imputation means and population sds, and the
     sorted tag vocabulary."""
     numeric = numeric or [n for n in NUMERIC_FEATURES if n in features.columns]
-    long = features.select(*[F.col(n).cast("double").alias(n) for n in numeric]).unpivot(
+    long = features.select(*[_nan_to_null(F.col(n)).alias(n) for n in numeric]).unpivot(
         [], numeric, "feature", "value"
     )
     med_rows = exact_quantiles(long, ["feature"], "value", [0.5]).collect()

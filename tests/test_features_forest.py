@@ -154,3 +154,14 @@ def test_detector_on_tiny_inputs(spark, n):
     rows = flagged.collect()
     assert len(rows) == n
     assert all(r.AnomalyFlag == 0 for r in rows)
+
+
+def test_nan_scores_are_imputed_like_nulls(spark):
+    df = _feats(spark, [(1, "a", 1, 5, float("nan"), 0.5, 0.5), (2, "a", 2, 5, 0.6, 0.5, 0.5),
+                        (3, "b", 3, 5, 0.8, 0.5, 0.5)])
+    pre = FE.fit_preprocessor(df)
+    assert pre.medians["average_score"] == pytest.approx(0.7)
+    imp = {r.call_id: r.average_score for r in pre.impute(df).collect()}
+    assert imp[1] == pytest.approx(0.7)
+    scaled = [r.average_score for r in pre.scale(pre.impute(df)).collect()]
+    assert not any(np.isnan(v) for v in scaled)
