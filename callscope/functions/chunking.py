@@ -62,7 +62,14 @@ def native_chunks(text: Column, width: int) -> Column:
     :func:`needs_full_wrap` is false."""
     spaced = F.regexp_replace(text, "[\\n\\x0B\\f\\r]", " ")
     inner = "" if width == 1 else f"(?:.{{0,{width - 2}}}\\S)?"
-    return F.regexp_extract_all(spaced, F.lit(f"(?s)(\\S{inner})(?: +|\\z)"), 1)
+    wrapped = F.regexp_extract_all(spaced, F.lit(f"(?s)(\\S{inner})(?: +|\\z)"), 1)
+    # A text that fits is one chunk without its trailing spaces; no regex needed.
+    n = F.length(text)
+    return (
+        F.when(n == 0, F.array().cast("array<string>"))
+        .when(n <= width, F.array(F.rtrim(spaced)))
+        .otherwise(wrapped)
+    )
 
 
 def chunk_column(text: Column | str, width: int = 500, native: bool = True) -> Column:
