@@ -23,7 +23,6 @@ from ..operators.sentiment import score_texts
 from ..plans.inputs import stand_in_flag
 from ..plans.reports import hour_of, normal_tag
 from ..sources.schemas import CALL_COLUMNS
-from ..sources.tables import read_table
 from .sources import delivered_calls, run_available
 
 
@@ -132,23 +131,88 @@ def current_version_deltas(rows: DataFrame, group: F.Column, flag: F.Column, sig
 
 def _write_deltas(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        agg = batch.groupBy("hour", "grp", "flag").agg(
-            F.sum("calls").alias("calls"), F.sum("scored").alias("scored"), F.sum("signed").alias("signed")
-        )
         # Rewriting the same batch id on replay keeps the sink exactly-once.
-        agg.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        _sum(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     return write
 
 
-def run_deltas(deltas: DataFrame, out: str, checkpoint: str) -> None:
+def run_deltas(deltas: DataFrame, out: str, checkpoint: str, compact: bool = True) -> None:
     run_available(deltas.writeStream.foreachBatch(_write_deltas(out)), checkpoint)
+    if compact:
+        compact_deltas(deltas.sparkSession, out)
+
+
+DELTA_COLUMNS = ["hour", "grp", "flag", "calls", "scored", "signed"]
+SUMMED_SCHEMA = "hour timestamp_ntz, grp string, flag int, calls long, scored long, signed double"
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def _sum(d: DataFrame) -> DataFrame:
+    return d.groupBy("hour", "grp", "flag").agg(
+        F.sum("calls").alias("calls"), F.sum("scored").alias("scored"), F.sum("signed").alias("signed")
+    )
+
+
+def _numbered(names: list[str], prefix: str) -> dict[int, str]:
+    """Folders named ``prefix`` followed by an integer, by that integer."""
+    return {int(n[len(prefix):]): n for n in names if n.startswith(prefix) and n[len(prefix):].isdigit()}
+
+
+def _latest_snapshot(spark: SparkSession, out: str) -> int | None:
+    snaps = _numbered(_children(spark, f"{out}/_compacted"), "upto=")
+    done = [k for k, n in snaps.items() if "_SUCCESS" in _children(spark, f"{out}/_compacted/{n}")]
+    return max(done) if done else None
+
+
+def accumulated_deltas(spark: SparkSession, out: str) -> DataFrame:
+    """All deltas written under ``out`` so far, summed by (hour, group, flag):
+    the latest compacted snapshot plus the batches written after it."""
+    upto = _latest_snapshot(spark, out)
+    has_batches = bool(_numbered(_children(spark, out), "batch_id="))
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.parquet(f"{out}/_compacted/upto={upto}").select(*DELTA_COLUMNS))
+    if has_batches:
+        d = spark.read.parquet(out)
+        if upto is not None:
+            d = d.filter(F.col("batch_id") > upto)
+        parts.append(d.select(*DELTA_COLUMNS))
+    if not parts:
+        return spark.createDataFrame([], SUMMED_SCHEMA)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _sum(rows)
+
+
+def compact_deltas(spark: SparkSession, out: str) -> None:
+    """Fold the written delta batches into one snapshot, so views read one
+    small table and only the batches after it, however long the stream runs.
+
+    The snapshot for batches up to N is the previous snapshot plus batches
+    after it; it is written under ``_compacted/upto=N`` (which readers of the
+    batches skip).  A batch replayed after a restart rewrites the same
+    content, so snapshots stay exact.  No files are removed.
+    """
+    ids = _numbered(_children(spark, out), "batch_id=")
+    if not ids:
+        return
+    top = max(ids)
+    if _latest_snapshot(spark, out) == top:
+        return
+    summed = accumulated_deltas(spark, out)
+    summed.write.mode("overwrite").parquet(f"{out}/_compacted/upto={top}")
 
 
 def hourly_share_view(spark: SparkSession, deltas_path: str) -> DataFrame:
     """Hourly anomaly share from the accumulated deltas: per hour with calls,
     flag 0 and flag 1 rows with calls and percentage."""
-    d = read_table(spark, deltas_path)
+    d = accumulated_deltas(spark, deltas_path)
     per = d.filter(F.col("hour").isNotNull()).groupBy("hour").agg(
         F.sum("calls").alias("total"), F.sum(F.when(F.col("flag") == 1, F.col("calls")).otherwise(0)).alias("f")
     ).filter(F.col("total") > 0)
@@ -172,7 +236,8 @@ def hourly_share_stream(spark: SparkSession, landing: str, out: str, checkpoint:
 
 
 def topic_sentiment_view(spark: SparkSession, deltas_path: str) -> DataFrame:
-    d = read_table(spark, deltas_path)
+    """Hourly sentiment by tag from the accumulated deltas."""
+    d = accumulated_deltas(spark, deltas_path)
     g = d.filter(F.col("hour").isNotNull()).groupBy("hour", F.col("grp").alias("tag")).agg(
         F.sum("calls").alias("calls"), F.sum("scored").alias("scored_calls"), F.sum("signed").alias("s")
     )

@@ -106,3 +106,19 @@ def test_real_tables_replay_once(spark, paths):
     first = jobs.ingest_deliveries(spark, paths["landing"], manifest, paths["out"], paths["ckpt"]).count()
     again = jobs.ingest_deliveries(spark, paths["landing"], manifest, paths["out"], paths["ckpt"]).count()
     assert first == again == calls.count()
+
+
+def test_compacted_deltas_equal_the_batches(spark, paths):
+    out, batch = _run_twice(spark, paths, lambda: jobs.hourly_share_stream(spark, paths["landing"], paths["out"], paths["ckpt"]))
+    snapshots = jobs._children(spark, paths["out"] + "/_compacted")
+    assert len(snapshots) == 2
+    # A batch id written again (a replay after a restart) is already in the
+    # latest snapshot and must not be counted twice.
+    last = max(jobs._numbered(jobs._children(spark, paths["out"]), "batch_id="))
+    copy = paths["ckpt"] + "-replayed-batch"
+    spark.read.parquet(f"{paths['out']}/batch_id={last}").write.parquet(copy)
+    spark.read.parquet(copy).write.mode("overwrite").parquet(f"{paths['out']}/batch_id={last}")
+    jobs.compact_deltas(spark, paths["out"])
+    exp = reports.hourly_share_of(current_calls(batch).withColumn("flag", inputs.stand_in_flag()))
+    assert_same_rows([tuple(r) for r in jobs.hourly_share_view(spark, paths["out"]).collect()],
+                     [tuple(r) for r in exp.collect()])
