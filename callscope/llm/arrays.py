@@ -17,6 +17,9 @@ import pyarrow.compute as pc
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 
+LETTERS = np.zeros(256, bool)
+LETTERS[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
+
 SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -66,6 +69,14 @@ def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return starts, ends, np.searchsorted(starts, bounds)
 
 
+def letter_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The lower-case texts as bytes with their bounds, the starts and ends of all runs of
+    letters (every character beyond ASCII counts as one), and the bounds of each text in runs."""
+    data, bounds = utf8(pc.utf8_lower(column))
+    starts, ends = runs(LETTERS[data], bounds)
+    return data, bounds, starts, ends, np.searchsorted(starts, bounds)
+
+
 @lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     made = []

@@ -22,3 +22,16 @@ def stored(frame: DataFrame) -> DataFrame:
 def held_out(doc_id: str, folds: int, fold: int) -> Column:
     """True for the documents that no model may learn from: one fold by the checksum of the id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, text: str, doc_id: str, label: str, rows: int, free: Column, seed: int = 42) -> DataFrame:
+    """At most ``rows`` labelled texts to learn from: columns ``_text`` and ``_label``.
+
+    ``free`` says which ids may be learned from.  Ids are drawn in the order of
+    a seeded hash, so the sample is the same each time and small enough to be
+    sent to every task that reads the texts.
+    """
+    ids = labels.select(F.col(doc_id).alias("_id"), F.col(label).alias("_label")).where("_id is not null and _label is not null")
+    drawn = ids.where(free).orderBy(F.xxhash64(F.lit(seed), "_id"), "_id", "_label").limit(rows)
+    texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
+    return texts.join(F.broadcast(drawn), "_id").select("_id", "_text", "_label")
