@@ -35,3 +35,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, text: str, doc_id: str,
     drawn = ids.where(free).orderBy(F.xxhash64(F.lit(seed), "_id"), "_id", "_label").limit(rows)
     texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
     return texts.join(F.broadcast(drawn), "_id").select("_id", "_text", "_label")
+
+
+#: Tables of at most so many short rows are sent to every task instead of being joined by a shuffle.
+SMALL_ROWS = 100_000
+
+
+def small_if_counted(frame: DataFrame) -> DataFrame:
+    """Mark a stored frame for broadcast if a count shows that it is small; else leave the join to Spark."""
+    return F.broadcast(frame) if frame.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS else frame
