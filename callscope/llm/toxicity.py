@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm import arrays
@@ -184,39 +184,41 @@ def fit_toxicity(
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Score each text and show its toxic passages.
+def toxicity(text: Column, model: ToxicityModel) -> Column:
+    """A text's ``score`` (probability that it is toxic) and ``passages``.
 
-    Returns one row per input row: the id column, ``score`` (probability that
-    the text is toxic) and ``passages`` (``start`` and ``end`` in code points,
-    ``score``): the segments that a clean text of that length would have less
-    than once in twenty times.
+    Passages (``start`` and ``end`` in code points, ``score``) are the segments
+    that a clean text of that length would have less than once in twenty times.
 
     Null and empty texts, and texts without letters, have no passage and the
-    lowest score for their length.  Rows are scored one by one, so repeated
-    rows agree.  Ids may be null; other columns are ignored.
+    lowest score for their length.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = SparkSession.active().sparkContext.broadcast(model)
+    kind = pa.struct([("score", pa.float64()), ("passages", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])))])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for part in arrays.text_slices(batches, "_text"):
-            t = tokens(part["_text"])
+    def score(texts: pa.Array) -> pa.Array:
+        model, out = shared.value, []
+        for part in arrays.text_slices([pa.RecordBatch.from_arrays([texts], names=["text"])], "text"):
+            t = tokens(part["text"])
             length = np.diff(t.texts)
             best, found = _best(model, t)
+            chances = logistic(model.slope * model.surprise(best, length) + model.shift).tolist()
             least = model.center + (np.log(20) + np.log(np.maximum(length, 1))) / model.spread
-            passages = [
-                [{"start": int(t.first[low + a]), "end": int(t.last[low + b - 1]), "score": score} for a, b, score in x if score >= limit]
-                for low, limit, x in zip(t.texts[:-1], least, found, strict=True)
-            ]
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
-            scores = logistic(model.slope * model.surprise(best, length) + model.shift)
-            yield pa.RecordBatch.from_arrays([part["_id"], pa.array(scores), pa.array(passages, kind)], names=["_id", "score", "passages"])
-
-    id_type = docs.schema[doc_id].dataType.simpleString()
-    rows = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
-    schema = f"_id {id_type}, score double, passages array<struct<start:long,end:long,score:double>>"
-    return rows.mapInArrow(run, schema).withColumnRenamed("_id", doc_id)
+            for low, limit, segments_, chance in zip(t.texts[:-1], least, found, chances, strict=True):
+                passages = [{"start": int(t.first[low + a]), "end": int(t.last[low + b - 1]), "score": s} for a, b, s in segments_ if s >= limit]
+                out.append({"score": chance, "passages": passages})
+        return pa.array(out, kind)
+
+    return F.arrow_udf(score, "struct<score:double,passages:array<struct<start:long,end:long,score:double>>>")(text)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """One row per input row: the id column, ``score`` and ``passages``, see :func:`toxicity`.
+
+    Rows are scored one by one, so repeated rows agree.  Ids may be null; other
+    columns are ignored.
+    """
+    return docs.select(F.col(doc_id), toxicity(F.col(text), model).alias("_found")).select(doc_id, "_found.score", "_found.passages")
 
 
 def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
