@@ -8,7 +8,6 @@ of bytes other than space and the controls 0x09 to 0x0D.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -77,14 +76,21 @@ def letter_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return data, bounds, starts, ends, np.searchsorted(starts, bounds)
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    made = []
-    for base in (_BASE, pow(_BASE, -1, 2**64)):
-        steps = np.full(size, base, np.uint64)
-        steps[0] = 1
-        made.append(np.cumprod(steps, dtype=np.uint64))
-    return made[0], made[1]
+class _Powers(dict):
+    """Powers of the hash base and of its inverse, by how many; each process makes its own."""
+
+    def __missing__(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        self.clear()
+        steps = np.full((2, size), [[_BASE], [pow(_BASE, -1, 2**64)]], np.uint64)
+        steps[:, 0] = 1
+        self[size] = tuple(np.cumprod(steps, axis=1, dtype=np.uint64))
+        return self[size]
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+
+_POWERS = _Powers()
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -100,8 +106,10 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     A polynomial hash by prefix sums, so the cost does not depend on how many
     ranges there are or how they overlap.
     """
-    size = 1 << max(16, int(len(values)).bit_length())
-    up, down = _powers(size)
+    size = max(_POWERS, default=1 << 16)
+    while size <= len(values):
+        size *= 2
+    up, down = _POWERS[size]
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts])
@@ -112,6 +120,18 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return range_hashes(_BYTE_CODES[data], starts, ends)
 
 
+def seen(hashes: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes equal an earlier one of their text, and which equal any other one."""
+    keys = mixed(hashes + texts.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    order = np.argsort(keys, kind="stable")
+    same = keys[order[1:]] == keys[order[:-1]]
+    earlier, other = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+    earlier[order[1:]] = same
+    other[order[1:]] = same
+    other[order[:-1]] |= same
+    return earlier, other
+
+
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``size`` places lie in at least one of the ranges."""
     depth = np.zeros(size + 1, np.int64)

@@ -3,9 +3,10 @@
 Seed and extend.  Every window of ``window`` words has an anchor: the word
 n-gram with the smallest hash inside it (winnowing), so equal windows agree on
 their anchor wherever they stand.  Texts meet on the anchors that occur more
-than once.  Around such an anchor the match is extended to both sides: first
-over the whole stretch of windows that share the anchor, and where that stretch
-has no equal, window by window.  What is found is exact: a window counts as
+than once.  Around such an anchor the match is extended to both sides: over the
+whole stretch of windows that share the anchor, and between stretches that agree
+on one side only, window by window.  Windows that a text itself repeats are found
+inside the text, and only the first of them meets those of other texts.  What is found is exact: a window counts as
 repeated if and only if its word sequence also starts somewhere else.
 
 No pair of occurrences is ever formed.  Occurrences are counted by hash, so a
@@ -43,6 +44,13 @@ def _anchors(hashes: np.ndarray, span: int) -> np.ndarray:
     return at
 
 
+def _window_repeats(values: np.ndarray, texts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows, and which of them equal an earlier one or any other one of their text."""
+    text = np.repeat(np.arange(len(texts) - 1), np.diff(texts))
+    at = np.flatnonzero(np.arange(len(values)) + window <= texts[text + 1])
+    return at, *arrays.seen(arrays.range_hashes(values, at, at + window), text[at])
+
+
 def _seeds(window: int, gram: int):
     """Per text, the stretches of consecutive windows that share an anchor."""
 
@@ -57,14 +65,23 @@ def _seeds(window: int, gram: int):
             grams = arrays.range_hashes(values, first, first + gram)
             at = _anchors(grams, window - gram + 1)
             text = np.repeat(np.arange(len(texts) - 1), np.diff(texts))[: len(at)]
-            whole = np.arange(len(at)) + window <= texts[text + 1]
+            used = np.zeros(len(at), bool)
+            whole, earlier, _ = _window_repeats(values, texts, window)
+            used[whole[~earlier]] = True
             new = np.ones(len(at), bool)
-            new[1:] = (at[1:] != at[:-1]) | (text[1:] != text[:-1])
-            heads = np.flatnonzero(new & whole)
+            new[1:] = (at[1:] != at[:-1]) | (text[1:] != text[:-1]) | (used[1:] != used[:-1])
+            heads = np.flatnonzero(new)
+            counts = np.diff(np.append(heads, len(new)))[used[heads]]
+            heads = heads[used[heads]]
             if not len(heads):
                 continue
-            counts = np.add.reduceat(whole.astype(np.int64), heads)
-            stretch = arrays.range_hashes(values, heads, heads + counts + window - 1)
+            tails = heads + counts + window - 1
+            stretch = arrays.range_hashes(values, heads, tails)
+            # Of a window's words beside its anchor, at least half stand on one side.
+            side = (window - gram + 1) // 2
+            before, after = at[heads] - side, at[heads] + gram + side
+            left = arrays.range_hashes(values, np.maximum(before, 0), at[heads] + gram)
+            right = arrays.range_hashes(values, at[heads], np.minimum(after, len(values)))
             row = pa.array(text[heads])
             yield pa.RecordBatch.from_arrays(
                 [
@@ -74,8 +91,10 @@ def _seeds(window: int, gram: int):
                     pa.array(counts.astype(np.int32)),
                     arrays.signed(grams[at[heads]]),
                     arrays.signed(stretch),
+                    pa.array(left.view(np.int64).astype(np.int32), mask=before < heads),
+                    pa.array(right.view(np.int64).astype(np.int32), mask=after > tails),
                 ],
-                names=[*_ROW, "first", "windows", "anchor", "stretch"],
+                names=[*_ROW, "first", "windows", "anchor", "stretch", "left", "right"],
             )
 
     return run
@@ -121,7 +140,9 @@ def _without(window: int):
             row = np.repeat(np.arange(part.num_rows), np.diff(found.offsets.to_numpy()))
             found = found.flatten()
             head = texts[row] + found.field("first").to_numpy()
+            at, _, other = _window_repeats(arrays.word_hashes(data, starts, ends), texts, window)
             gone = arrays.covered(len(starts), head, head + found.field("windows").to_numpy() + window - 1)
+            gone |= arrays.covered(len(starts), at[other], at[other] + window)
             raw = data.tobytes()
             kept, removed, spans = [], [], []
             for low, high in zip(texts[:-1], texts[1:], strict=True):
@@ -132,13 +153,13 @@ def _without(window: int):
                 spans.append([{"first_word": a, "n_words": b - a} for a, b in zip(heads.tolist(), tails.tolist(), strict=True)])
             yield pa.RecordBatch.from_arrays(
                 [
-                    *(part[name] for name in part.schema.names if name not in ("_text", "found")),
+                    part["_id"],
                     pa.array(kept, pa.binary()).cast(pa.string()),
                     pa.array(np.diff(texts)),
                     pa.array(removed, pa.int64()),
                     pa.array(spans, pa.list_(pa.struct([("first_word", pa.int64()), ("n_words", pa.int64())]))),
                 ],
-                names=[*(name for name in part.schema.names if name not in ("_text", "found")), "kept_text", "n_words", "n_removed", "removed_spans"],
+                names=["_id", "kept_text", "n_words", "n_removed", "removed_spans"],
             )
 
     return run
@@ -164,28 +185,32 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     rows = docs.select(F.col(doc_id).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     rows = rows.select("_id", "_text", F.xxhash64("_id", "_text").alias("_row_a"), F.hash("_text", "_id").alias("_row_b"))
 
-    texts = rows.select(*_ROW, "_text")
-    seeds = texts.mapInArrow(_seeds(window, gram), f"{_ROW_SCHEMA}, first int, windows int, anchor long, stretch long")
+    seeds = rows.select(*_ROW, "_text").mapInArrow(_seeds(window, gram), f"{_ROW_SCHEMA}, first int, windows int, anchor long, stretch long, left int, right int")
     shared = seeds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     met = stored(seeds.join(shared, "anchor"))
 
-    stretches = met.groupBy("anchor", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct(*_ROW, "first")).alias("speaker"))
-    varied = stretches.groupBy("anchor").agg((F.count("*") > 1).alias("varied"))
-    judged = met.join(stretches, ["anchor", "stretch"]).join(varied, "anchor")
-    whole = judged.where("copies > 1").select(*_ROW, "first", "windows")
     # One speaker stands for all equal stretches, so hot passages add one row.
-    open_ends = judged.where(F.col("varied") & (F.struct(*_ROW, "first") == F.col("speaker")))
-    asked = open_ends.groupBy(*_ROW).agg(F.collect_set(F.struct("first", "windows", "anchor")).alias("asked"))
-
-    singles = stored(
-        texts.join(asked, _ROW).mapInArrow(_windows(window), f"{_ROW_SCHEMA}, first int, anchor long, hash long")
+    stretches = stored(
+        met.groupBy("anchor", "stretch").agg(
+            F.count("*").alias("copies"), F.min(F.struct(*_ROW, "first", "windows")).alias("speaker"), F.min("left").alias("left"), F.min("right").alias("right")
+        )
     )
+    whole = met.join(stretches.where("copies > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select(*_ROW, "first", "windows")
+
+    def alike(side: str) -> DataFrame:
+        shared = stretches.where(F.col(side).isNotNull()).groupBy("anchor", side).agg(F.count("*").alias("n")).where("n > 1")
+        return stretches.join(shared, ["anchor", side], "left_semi").select("speaker.*", "anchor")
+
+    asked = alike("left").unionByName(alike("right")).groupBy(*_ROW).agg(F.collect_set(F.struct("first", "windows", "anchor")).alias("asked"))
+
+    # The texts are dealt out once, by the same plan, for this join and the last one.
+    singles = rows.join(asked, _ROW).mapInArrow(_windows(window), f"{_ROW_SCHEMA}, first int, anchor long, hash long")
     equal = singles.groupBy("anchor", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     extended = singles.join(equal, ["anchor", "hash"]).select(*_ROW, "first", F.lit(1).alias("windows"))
     found = whole.unionByName(extended).groupBy(*_ROW).agg(F.collect_set(F.struct("first", "windows")).alias("found"))
 
     none = F.array().cast("array<struct<first:int,windows:int>>")
-    cut = rows.join(found, _ROW, "left").select("_id", "_text", F.coalesce("found", none).alias("found"))
+    cut = rows.join(found, _ROW, "left").withColumn("found", F.coalesce("found", none))
     id_type = docs.schema[doc_id].dataType.simpleString()
     return cut.mapInArrow(
         _without(window),

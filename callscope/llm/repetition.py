@@ -38,18 +38,6 @@ class RepetitionRules:
     max_seen_lines: float = 0.30
 
 
-def _seen(hashes: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which hashes equal an earlier one of their text, and which equal any other one."""
-    keys = arrays.mixed(hashes + texts.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    order = np.argsort(keys, kind="stable")
-    same = keys[order[1:]] == keys[order[:-1]]
-    earlier, other = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
-    earlier[order[1:]] = same
-    other[order[1:]] = same
-    other[order[:-1]] |= same
-    return earlier, other
-
-
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[bounds])
 
@@ -65,7 +53,7 @@ def measure(column: pa.Array, lengths: tuple[int, ...]) -> dict[str, np.ndarray]
 
     def grams(n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         at = np.flatnonzero(np.arange(len(owner)) + n <= texts[owner + 1]) if len(owner) else np.zeros(0, np.int64)
-        return at, *_seen(arrays.range_hashes(values, at, at + n), owner[at])
+        return at, *arrays.seen(arrays.range_hashes(values, at, at + n), owner[at])
 
     out = {"n_words": np.diff(texts), "word_chars": _sums(size, texts), "n_symbols": _sums(_SYMBOL[data], bounds)}
     at, _, other = grams(3)
@@ -79,7 +67,7 @@ def measure(column: pa.Array, lengths: tuple[int, ...]) -> dict[str, np.ndarray]
     first, last = np.searchsorted(starts, heads), np.searchsorted(starts, tails)
     full = first < last
     heads, tails, first, last = heads[full], tails[full], first[full], last[full]
-    earlier, _ = _seen(arrays.word_hashes(data, heads, tails), owner[first])
+    earlier, _ = arrays.seen(arrays.word_hashes(data, heads, tails), owner[first])
     out["n_dup_lines"] = np.bincount(owner[first[earlier]], minlength=len(column))
     out["seen_lines"] = _sums(size * arrays.covered(len(size), first[earlier], last[earlier]), texts)
     return out
