@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from callscope.llm import arrays
 from callscope.llm.tables import documents
@@ -28,6 +30,7 @@ END_ID = 1
 
 _ENDING = "</w>"
 _MARKS = b".,;:!?)*#$%&|-"
+_SIGMA = "\u03a3".encode()
 _CACHED_WORDS = 500_000
 
 
@@ -41,6 +44,10 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        # Words of lower-case letters in normal form need neither normalizing nor splitting.
+        self.plain = Tokenizer.from_file(path)
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(_ENDING)]] = True
@@ -57,7 +64,7 @@ class WordEncoder:
     def _learn_stems(self, new: list[str]) -> None:
         for at in range(0, len(new), 1000):
             part = new[at : at + 1000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ids = np.array(self.plain.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
             ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
             raw = ids.tobytes()
             if len(ends) == len(part):
@@ -69,10 +76,11 @@ class WordEncoder:
         plain, stems, tails = [], [], []
         for word in new:
             raw = word.rstrip(_MARKS)
-            stem = raw.decode()
-            if (lower := stem.lower()).isalpha():
+            stem = raw.decode().lower()
+            # A capital sigma has two lower cases, which tokenizers and Python choose differently.
+            if stem.isalpha() and is_normalized("NFC", stem) and _SIGMA not in raw:
                 plain.append(word)
-                stems.append(stem if "\u03a3" in stem else lower)  # a final sigma has a lower case of its own
+                stems.append(stem)
                 tails.append(word[len(raw) :])
             else:
                 self.known[word] = self._encode(word.decode())
@@ -81,9 +89,9 @@ class WordEncoder:
         for word, stem, tail in zip(plain, stems, tails, strict=True):
             self.known[word] = self.stems[stem] + self.marks[tail]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [text.encode().split() for text in texts]
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text as little-endian unsigned 32-bit numbers."""
+        split = [text.split() for text in texts]
         words = set().union(*split)
         new = [word for word in words if word not in self.known]
         if len(self.known) + len(new) > _CACHED_WORDS:
@@ -100,7 +108,7 @@ def _pieces(path: str, length: int, end_id: int):
         end = np.array([end_id], "<u4").tobytes()
         for part in arrays.text_slices(batches, "_text"):
             rows, starts, totals, pieces = [], [], [], []
-            for row, ids in enumerate(encoder.encode([text or "" for text in part["_text"].to_pylist()])):
+            for row, ids in enumerate(encoder.encode(pc.fill_null(part["_text"], "").cast(pa.binary()).to_pylist())):
                 ids += end
                 cuts = range(0, len(ids), 4 * length)
                 rows += [row] * len(cuts)
