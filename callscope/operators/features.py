@@ -1,9 +1,10 @@
 """Detector features: impute, scale and one-hot encode.
 
-The fitted statistics are a handful of numbers and one vocabulary, so they are
-computed with a few aggregations, kept on the driver as a small
-:class:`Preprocessor`, stored as a table, and applied to any later batch or
-stream as plain column expressions (no join, no UDF).
+The fitted statistics are a handful of numbers, so they are computed with a few
+aggregations, kept on the driver as a small :class:`Preprocessor`, stored as a
+table, and applied to any later batch or stream as plain column expressions (no
+join, no UDF).  The tag vocabulary can be long, so it stays a table: only the
+dense encoding reads it, as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -19,9 +20,6 @@ from ..functions.quantiles import exact_quantiles
 
 FEATURE_COLUMNS = ["call_id", "app_tag", *NUMERIC_FEATURES]
 
-# The free-text tag could grow without bound; the one-hot vector must not.
-MAX_VOCABULARY = 10_000
-
 STATS_SCHEMA = StructType(
     [
         StructField("feature", StringType(), False),
@@ -51,7 +49,13 @@ class Preprocessor:
     sds: dict[str, float | None]
     tag: str = "app_tag"
     fill: str | None = None
-    vocabulary: list[str] = field(default_factory=list)
+    pair: list[str] | None = None  # the sorted tags, if there are exactly two
+    tags: DataFrame | None = field(default=None, compare=False, repr=False)  # one row: the sorted ``vocabulary``
+
+    @property
+    def vocabulary(self) -> list[str]:
+        """All tags in order, brought to the driver for inspection."""
+        return list(self.tags.first()["vocabulary"]) if self.tags is not None else []
 
     # ------------------------------------------------------------ columns
     def imputed(self, name: str) -> Column:
@@ -76,40 +80,31 @@ class Preprocessor:
         """One-hot in vocabulary order; with exactly two values one indicator
         (1.0 for the second); unseen values give all zeros."""
         tag = self.imputed_tag() if tag is None else tag
-        vocab = self.vocabulary
-        if len(vocab) == 2:
-            return F.array(F.when(tag == F.lit(vocab[1]), 1.0).otherwise(0.0))
-        if not vocab:
+        if self.pair:
+            return F.array(F.when(tag == F.lit(self.pair[1]), 1.0).otherwise(0.0))
+        if self.tags is None:
             return F.array().cast("array<double>")
-        pos = F.array_position(F.array(*[F.lit(v) for v in vocab]), tag)
-        return F.transform(
-            F.sequence(F.lit(1), F.lit(len(vocab))),
-            lambda i: F.when(i == F.coalesce(pos, F.lit(0)), 1.0).otherwise(0.0),
-        )
+        vocabulary = self.tags.select("vocabulary").scalar()
+        size, place = F.size(vocabulary), F.array_position(vocabulary, tag).cast("int")
+        zero = F.lit(0.0)
+        seen = F.concat(F.array_repeat(zero, place - 1), F.array(F.lit(1.0)), F.array_repeat(zero, size - place))
+        return F.when(place > 0, seen).otherwise(F.array_repeat(zero, size))
 
     def features(self) -> Column:
         """Scaled numeric values in order, then the tag encoding."""
         return F.concat(F.array(*[self.scaled(n) for n in self.numeric]), self.encoded())
 
     # ------------------------------------------------------------ compact form
-    def indicator_values(self) -> list[str]:
-        """The tag values that have an indicator column: all of the vocabulary,
-        or only the second value when there are exactly two."""
-        return [self.vocabulary[1]] if len(self.vocabulary) == 2 else list(self.vocabulary)
-
     def numeric_vector(self) -> Column:
         """Scaled numeric values in order."""
         return F.array(*[self.scaled(n) for n in self.numeric])
 
-    def tag_index(self) -> Column:
-        """Index of the row's indicator column (the one set to 1.0), or -1 when
-        none is set.  With :meth:`numeric_vector` it is the feature vector in
-        compact form: its size does not grow with the vocabulary."""
-        values = self.indicator_values()
-        if not values:
-            return F.lit(-1)
-        pos = F.array_position(F.array(*[F.lit(v) for v in values]), self.imputed_tag())
-        return (F.coalesce(pos, F.lit(0)) - 1).cast("int")
+    def indicator_tag(self) -> Column:
+        """The tag whose indicator column is 1.0 in this row, or null.  With
+        :meth:`numeric_vector` it is the feature vector in compact form: its
+        size does not grow with the vocabulary."""
+        tag = self.imputed_tag()
+        return F.when(tag == F.lit(self.pair[1]), tag) if self.pair else tag
 
     # ------------------------------------------------------------ frames
     def impute(self, df: DataFrame, key: str = "call_id") -> DataFrame:
@@ -127,12 +122,21 @@ class Preprocessor:
     # ------------------------------------------------------------ storage
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(n, self.medians.get(n), self.means.get(n), self.sds.get(n), None, None) for n in self.numeric]
-        rows.append((self.tag, None, None, None, self.fill, list(self.vocabulary)))
-        return spark.createDataFrame(rows, STATS_SCHEMA)
+        numbers = spark.createDataFrame(rows, STATS_SCHEMA)
+        none = F.lit(None).cast("double")
+        tags = self.tags if self.tags is not None else spark.range(1).select(F.array().cast("array<string>").alias("vocabulary"))
+        return numbers.unionByName(
+            tags.select(
+                F.lit(self.tag).alias("feature"), none.alias("median"), none.alias("mean"), none.alias("sd"),
+                F.lit(self.fill).cast("string").alias("fill"), "vocabulary",
+            )
+        )
 
     @classmethod
     def from_frame(cls, stats: DataFrame, tag: str = "app_tag") -> Preprocessor:
-        rows = {r["feature"]: r for r in stats.collect()}
+        tags = stats.filter(F.col("feature") == tag).select("vocabulary")
+        pair = F.when(F.size("vocabulary") == 2, F.col("vocabulary")).alias("pair")
+        rows = {r["feature"]: r for r in stats.select("feature", "median", "mean", "sd", "fill", pair).collect()}
         numeric = [n for n in rows if n != tag]
         order = [n for n in NUMERIC_FEATURES if n in numeric] + [n for n in numeric if n not in NUMERIC_FEATURES]
         t = rows.get(tag)
@@ -143,7 +147,8 @@ class Preprocessor:
             sds={n: rows[n]["sd"] for n in order},
             tag=tag,
             fill=t["fill"] if t else None,
-            vocabulary=list(t["vocabulary"] or []) if t else [],
+            pair=t["pair"] if t else None,
+            tags=tags if t else None,
         )
 
 
@@ -168,10 +173,9 @@ def most_frequent(df: DataFrame, col: str) -> str | None:
     return top[0][col] if top else None
 
 
-def fit_preprocessor(features: DataFrame, numeric: list[str] | None = None, tag: str = "app_tag",
-                     max_vocabulary: int = MAX_VOCABULARY) -> Preprocessor:
+def fit_preprocessor(features: DataFrame, numeric: list[str] | None = None, tag: str = "app_tag") -> Preprocessor:
     """Fit medians, mode, post-imputation means and population sds, and the
-    sorted tag vocabulary."""
+    sorted tag vocabulary, however many tags there are."""
     numeric = numeric or [n for n in NUMERIC_FEATURES if n in features.columns]
     long = features.select(*[_nan_to_null(F.col(n)).alias(n) for n in numeric]).unpivot(
         [], numeric, "feature", "value"
@@ -185,12 +189,11 @@ def fit_preprocessor(features: DataFrame, numeric: list[str] | None = None, tag:
     stats = imputed.agg(
         *[F.avg(n).alias(f"mean_{n}") for n in numeric],
         *[F.stddev_pop(n).alias(f"sd_{n}") for n in numeric],
-        F.count_distinct(F.col(tag)).alias("k"),
     ).first()
-    if stats["k"] > max_vocabulary:
-        raise ValueError(f"{tag} has {stats['k']} distinct values, above the limit of {max_vocabulary}")
-    vocab = [r[0] for r in imputed.select(tag).filter(F.col(tag).isNotNull()).distinct().collect()]
-    pre.vocabulary = sorted(vocab)
+    values = imputed.select(tag).filter(F.col(tag).isNotNull()).distinct()
+    few = sorted(r[0] for r in values.limit(3).collect())
+    pre.pair = few if len(few) == 2 else None
+    pre.tags = values.agg(F.array_sort(F.collect_list(tag)).alias("vocabulary"))
     pre.means = {n: stats[f"mean_{n}"] for n in numeric}
     pre.sds = {n: stats[f"sd_{n}"] for n in numeric}
     return pre

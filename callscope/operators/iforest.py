@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from ..config import CONTAMINATION, FOREST_SAMPLE, FOREST_SEED, FOREST_TREES
 from ..functions.quantiles import exact_quantiles
@@ -42,6 +42,7 @@ NODE_SCHEMA = StructType(
         StructField("left", IntegerType(), False),
         StructField("right", IntegerType(), False),
         StructField("size", LongType(), False),
+        StructField("tag", StringType()),
     ]
 )
 
@@ -122,27 +123,29 @@ def _grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[
     return [tuple(n) for n in nodes]
 
 
-def dense_matrix(vectors, cats=None, n_cat: int = 0) -> np.ndarray:
-    """Rows of numeric vectors, followed by ``n_cat`` indicator columns set
-    from ``cats`` (the index of the column that is 1.0, or -1 for none)."""
+def dense_matrix(vectors, tags=None) -> tuple[np.ndarray, list[str]]:
+    """Rows of numeric vectors, followed by an indicator column for each of the
+    rows' own tags in order, and those tags.  A tag that none of the rows has
+    would be a constant column, which no tree can split on."""
     x = np.stack([np.asarray(v, dtype=float) for v in vectors]) if len(vectors) else np.zeros((0, 0))
-    if cats is None or not n_cat:
-        return x
-    idx = np.asarray(cats, dtype=np.int64)
-    onehot = np.zeros((len(idx), n_cat))
-    hit = idx >= 0
-    onehot[np.flatnonzero(hit), idx[hit]] = 1.0
-    return np.hstack([x, onehot]) if x.size else onehot
+    if tags is None:
+        return x, []
+    own = sorted({t for t in tags if t is not None})
+    place = {t: i for i, t in enumerate(own)}
+    onehot = np.zeros((len(x), len(own)))
+    for row, t in enumerate(tags):
+        if t is not None:
+            onehot[row, place[t]] = 1.0
+    return np.hstack([x, onehot]), own
 
 
 def grow_forest(features: DataFrame, sample: DataFrame, key: str = "call_id", vector: str = "features",
-                seed: int = FOREST_SEED, sample_size: int = FOREST_SAMPLE, cat: str | None = None,
-                n_cat: int = 0) -> DataFrame:
+                seed: int = FOREST_SEED, sample_size: int = FOREST_SAMPLE, cat: str | None = None) -> DataFrame:
     """Grow one tree per ``tree_id`` of ``sample``; returns the node table.
 
-    Features are ``vector`` (numbers), plus, in compact form, ``n_cat``
-    indicator columns given by the index in ``cat``; they are expanded only
-    for the at most ``sample_size`` rows of one tree.
+    Features are ``vector`` (numbers), plus, in compact form, one indicator
+    per tag in ``cat``; they are expanded only for the at most ``sample_size``
+    rows of one tree.  A node that splits on a tag names it in ``tag``.
     """
     cols = [key, vector] + ([cat] if cat else [])
     # The sample has at most trees * sample_size rows, a fixed bound.
@@ -151,13 +154,16 @@ def grow_forest(features: DataFrame, sample: DataFrame, key: str = "call_id", ve
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(key, kind="stable")
         tree = int(pdf["tree_id"].iloc[0])
-        x = dense_matrix(list(pdf[vector]), pdf[cat].to_numpy() if cat else None, n_cat)
+        x, tags = dense_matrix(list(pdf[vector]), pdf[cat].tolist() if cat else None)
+        numbers = x.shape[1] - len(tags)
         psi = len(pdf)
         max_depth = int(math.ceil(math.log2(max(psi, 2))))
         rng = np.random.default_rng([seed, tree])
         nodes = _grow_tree(x, rng, max_depth)
         out = pd.DataFrame(nodes, columns=["node_id", "depth", "feature", "threshold", "left", "right", "size"])
         out.insert(0, "tree_id", tree)
+        out["tag"] = [tags[f - numbers] if f >= numbers and tags else None for f in out["feature"]]
+        out["feature"] = out["feature"].clip(upper=numbers) if tags else out["feature"]
         return out.astype({"tree_id": "int32", "node_id": "int32", "depth": "int32", "feature": "int32",
                            "left": "int32", "right": "int32", "size": "int64"})
 
@@ -177,6 +183,7 @@ class Forest:
     roots: np.ndarray
     sample_size: int
     max_depth: int
+    tags: list[str]  # those that nodes split on; feature d + j is the j-th of them
     offset: float | None = None
 
     @classmethod
@@ -188,8 +195,9 @@ class Forest:
         right = np.where(nodes["right"] >= 0, nodes["right"] + start, -1)
         leaf_path = nodes["depth"].to_numpy(float) + average_path_length(nodes["size"].to_numpy())
         roots = np.flatnonzero(nodes["node_id"].to_numpy() == 0)
+        tags = sorted(nodes["tag"].dropna().unique())
         return cls(
-            feature=nodes["feature"].to_numpy(np.int64),
+            feature=nodes["feature"].to_numpy(np.int64) + nodes["tag"].map({t: j for j, t in enumerate(tags)}).fillna(0).to_numpy(np.int64),
             threshold=nodes["threshold"].to_numpy(float),
             left=left.astype(np.int64),
             right=right.astype(np.int64),
@@ -197,6 +205,7 @@ class Forest:
             roots=roots.astype(np.int64),
             sample_size=sample_size,
             max_depth=int(nodes["depth"].max()) if len(nodes) else 0,
+            tags=tags,
         )
 
     def raw_scores(self, x: np.ndarray, cats: np.ndarray | None = None) -> np.ndarray:
@@ -238,7 +247,7 @@ def collect_forest(nodes: DataFrame, sample_size: int) -> Forest:
 def with_raw_scores(df: DataFrame, forest: Forest, vector: str = "features", out: str = "raw_score",
                     cat: str | None = None) -> DataFrame:
     """Adds the forest's raw score per row (vectorised, broadcast forest).
-    With ``cat``, features are in compact form (numbers plus indicator index)."""
+    With ``cat``, features are in compact form (numbers plus the row's tag)."""
     # Plain arrays, so workers need nothing installed to read the broadcast.
     bc = df.sparkSession.sparkContext.broadcast(dict(vars(forest)))
 
@@ -247,7 +256,8 @@ def with_raw_scores(df: DataFrame, forest: Forest, vector: str = "features", out
         if len(vectors) == 0:
             return pd.Series([], dtype=float)
         x = np.stack([np.asarray(v, dtype=float) for v in vectors])
-        return pd.Series(f.raw_scores(x, None if cats is None else cats.to_numpy(np.int64)))
+        codes = None if cats is None else cats.map({t: j for j, t in enumerate(f.tags)}).fillna(-1).to_numpy(np.int64)
+        return pd.Series(f.raw_scores(x, codes))
 
     if cat is None:
         @F.pandas_udf(DoubleType())
@@ -277,12 +287,11 @@ def with_decision(df: DataFrame, offset: float, raw: str = "raw_score") -> DataF
 
 
 def fit_forest(features: DataFrame, key: str = "call_id", vector: str = "features", trees: int = FOREST_TREES,
-               sample_size: int = FOREST_SAMPLE, seed: int = FOREST_SEED, cat: str | None = None,
-               n_cat: int = 0) -> tuple[DataFrame, Forest, int]:
+               sample_size: int = FOREST_SAMPLE, seed: int = FOREST_SEED, cat: str | None = None) -> tuple[DataFrame, Forest, int]:
     """Sample and grow; returns (node table, driver-side forest, n)."""
     n = features.count()
     sample = training_sample(features, key, trees, sample_size, seed, n=n)
-    nodes = grow_forest(features, sample, key, vector, seed, sample_size, cat, n_cat)
+    nodes = grow_forest(features, sample, key, vector, seed, sample_size, cat)
     psi = min(sample_size, n)
     pdf = nodes.toPandas()
     forest = Forest.from_nodes(pdf, psi)

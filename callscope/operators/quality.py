@@ -58,8 +58,9 @@ def null_text_audit(df: DataFrame, text: str = "summary", width: int = 500, warn
         F.count_if(t.rlike(f"[^ \\t\\n\\r\\x0B\\f]{{{width + 1}}}")).alias("long_token_summary"),
     )
     if warn:
-        out = out.cache()
-        nulls = out.first()["null_summary"]
+        row = out.first()
+        out = df.sparkSession.createDataFrame([row], out.schema)
+        nulls = row["null_summary"]
         if nulls:
             log.warning("%d rows have a null %s; they are scored as blank", nulls, text)
     return out

@@ -28,12 +28,10 @@ DETECTOR_COLUMNS = ["call_id", "call_ts", "app_tag", "nps", "ncr", "average_scor
                     "last_chunk_score", "num_chunks", "signed_average_score"]
 
 
-def _scored(spark: SparkSession, folder: str, extra: list[str] | None = None, full: bool = False) -> DataFrame:
+def _scored(spark: SparkSession, folder: str, extra: list[str] | None = None) -> DataFrame:
     """Scored current calls, materialised once in the checkpoint folder."""
     checkpoint_root(spark)
-    scored = inputs.scored_current(spark, folder)
-    if not full:
-        scored = scored.select(*DETECTOR_COLUMNS, *(extra or []))
+    scored = inputs.scored_current(spark, folder).select(*DETECTOR_COLUMNS, *(extra or []))
     return scored.checkpoint(eager=True)
 
 
@@ -107,13 +105,12 @@ def fit_detector(scored: DataFrame, contamination: float = CONTAMINATION, trees:
     """
     feats = FE.select_features(scored)
     pre = FE.fit_preprocessor(feats)
-    # Compact features: scaled numbers plus the tag's indicator index, so rows
+    # Compact features: scaled numbers plus the tag, so rows
     # do not grow with the tag vocabulary.
-    vectors = feats.select("call_id", pre.numeric_vector().alias("num"), pre.tag_index().alias("cat")).checkpoint(
+    vectors = feats.select("call_id", pre.numeric_vector().alias("num"), pre.indicator_tag().alias("cat")).checkpoint(
         eager=True
     )
-    n_cat = len(pre.indicator_values())
-    nodes, forest, _ = IF.fit_forest(vectors, "call_id", "num", trees, sample_size, seed, cat="cat", n_cat=n_cat)
+    nodes, forest, _ = IF.fit_forest(vectors, "call_id", "num", trees, sample_size, seed, cat="cat")
     raw = IF.with_raw_scores(vectors, forest, "num", cat="cat").select("call_id", "raw_score").checkpoint(eager=True)
     offset = IF.score_offset(raw, contamination)
     forest.offset = offset
@@ -125,29 +122,29 @@ def score_with_model(df: DataFrame, model: AnomalyModel) -> DataFrame:
     """Apply a frozen model to new scored rows (batch or stream): adds
     features, raw_score, anomaly_score and AnomalyFlag."""
     pre = model.preprocessor
-    with_vec = df.withColumn("_num", pre.numeric_vector()).withColumn("_cat", pre.tag_index())
+    with_vec = df.withColumn("_num", pre.numeric_vector()).withColumn("_cat", pre.indicator_tag())
     scored = IF.with_raw_scores(with_vec, model.forest, "_num", cat="_cat").drop("_num", "_cat")
     return IF.with_decision(scored, model.offset)
 
 
 def _features(spark, folder):
-    """Compact feature rows (call_id, num, cat) and the number of indicators."""
+    """Compact feature rows (call_id, num, cat)."""
     scored = _scored(spark, folder)
     feats = FE.select_features(scored)
     pre = FE.fit_preprocessor(feats)
-    rows = feats.select("call_id", pre.numeric_vector().alias("num"), pre.tag_index().alias("cat"))
-    return rows.checkpoint(eager=True), len(pre.indicator_values())
+    rows = feats.select("call_id", pre.numeric_vector().alias("num"), pre.indicator_tag().alias("cat"))
+    return rows.checkpoint(eager=True)
 
 
 def iforest_training_sample(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _ = _features(spark, folder)
+    rows = _features(spark, folder)
     return IF.training_sample(rows, "call_id")
 
 
 def iforest_fit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Fits the forest and stores its nodes as a table; returns the table."""
-    rows, n_cat = _features(spark, folder)
-    nodes, _, _ = IF.fit_forest(rows, "call_id", "num", cat="cat", n_cat=n_cat)
+    rows = _features(spark, folder)
+    nodes, _, _ = IF.fit_forest(rows, "call_id", "num", cat="cat")
     out = out or scratch_path(spark, "forest")
     write_table(nodes, out, mode="overwrite")
     return read_table(spark, out)
@@ -167,21 +164,22 @@ SWEEP = (0.005, 0.01, 0.02, 0.05)
 
 
 def contamination_sweep(spark: SparkSession, folder: str, levels=SWEEP) -> DataFrame:
-    """One fitted forest, several contamination levels.  One row per level:
-    the offset, how many calls are flagged, and how many of them are not
-    flagged at the next lower level (which calls the level adds)."""
-    flagged, _, _ = fit_detector(_scored(spark, folder))
-    raw = flagged.select("call_id", "raw_score")
-    levels = sorted(levels)
-    offsets = [IF.score_offset(raw, c) for c in levels]
-    counts = raw.agg(
-        *[F.count_if(F.col("raw_score") < F.lit(o)).alias(f"c{i}") for i, o in enumerate(offsets)]
-    ).first()
-    rows = []
-    for i, (c, o) in enumerate(zip(levels, offsets)):
-        prev = counts[f"c{i - 1}"] if i else 0
-        rows.append((float(c), float(o), int(counts[f"c{i}"]), int(counts[f"c{i}"] - prev)))
-    return spark.createDataFrame(rows, "contamination double, offset double, flagged bigint, added bigint")
+    """One fitted forest, several contamination levels: every call that any of
+    them flags, with the lowest level that does, that level's offset, and how
+    many calls the level flags in all (``flagged``)."""
+    scored, _, _ = fit_detector(_scored(spark, folder))
+    rows = IF.exact_quantiles(scored, [], "raw_score", sorted(levels)).collect()
+    cuts = sorted((float(r["prob"]), float(r["quantile"])) for r in rows)
+    if not cuts:
+        cuts = [(float(level), 0.0) for level in sorted(levels)]
+    counts = scored.agg(*[F.count_if(F.col("raw_score") < F.lit(cut)) for _, cut in cuts]).first()
+    flags = [
+        F.when(F.col("raw_score") < F.lit(cut), F.struct(F.lit(level).alias("contamination"), F.lit(cut).alias("offset"), F.lit(n).cast("long").alias("flagged")))
+        for (level, cut), n in zip(cuts, counts)
+    ]
+    return scored.select("call_id", "raw_score", F.coalesce(*flags).alias("lowest")).filter("lowest is not null").select(
+        "call_id", "raw_score", "lowest.*"
+    )
 
 
 INCIDENT_START = dt.datetime(2025, 5, 19, 10, 0)
@@ -225,9 +223,9 @@ def planted_incident_recall(spark: SparkSession, folder: str) -> DataFrame:
 def flag_anomalous_calls(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Whole anomaly job: score current calls, fit at 1% contamination, flag
     and score every call, write the flagged table and return it."""
-    scored = _scored(spark, folder, full=True)
-    flagged, _, _ = fit_detector(scored)
-    table = scored.join(flagged.select("call_id", "anomaly_score", "AnomalyFlag"), "call_id")
+    _, model, _ = fit_detector(_scored(spark, folder))
+    # The fit reads narrow columns; texts pass once, on their way to the table.
+    table = score_with_model(inputs.scored_current(spark, folder), model).drop("raw_score")
     out = out or scratch_path(spark, "flagged_calls")
     write_table(table, out, mode="overwrite")
     return read_table(spark, out)

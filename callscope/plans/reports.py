@@ -109,23 +109,26 @@ def masked_distress(spark: SparkSession, folder: str) -> DataFrame:
     return masked_distress_of(inputs.scored_current(spark, folder))
 
 
+def latest_flagged(df: DataFrame, k: int = 20, flag: str = "flag") -> DataFrame:
+    """The k latest flagged calls, ties to the smaller call_id."""
+    flagged = df.filter((F.col(flag) == 1) & F.col("call_ts").isNotNull())
+    return flagged.orderBy(F.col("call_ts").desc(), F.col("call_id").asc()).limit(k)
+
+
 def recent_of(df: DataFrame, k: int = 20, flag: str = "flag") -> DataFrame:
-    """The k latest flagged calls (ties to the smaller call_id), ranked from 1."""
-    top = (
-        df.filter((F.col(flag) == 1) & F.col("call_ts").isNotNull())
-        .orderBy(F.col("call_ts").desc(), F.col("call_id").asc())
-        .limit(k)
-    )
+    """The k latest flagged calls of scored rows, ranked from 1."""
     # At most k rows remain, so a single ordered window is cheap.
     w = Window.orderBy(F.col("call_ts").desc(), F.col("call_id").asc())
-    return top.select(
+    return latest_flagged(df, k, flag).select(
         F.row_number().over(w).alias("rank_no"),
         "call_id", "call_ts", "agent_id", "app_tag", "nps", "ncr", "average_score", "summary",
     )
 
 
 def recent_anomalies(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    return recent_of(inputs.scored_current(spark, folder).withColumn("flag", inputs.stand_in_flag()), k)
+    """The latest flagged calls with their scores; only those k are scored."""
+    top = latest_flagged(inputs.current(spark, folder).withColumn("flag", inputs.stand_in_flag()), k)
+    return recent_of(inputs.score_calls(top), k)
 
 
 def affected_of(df: DataFrame, id_col: str = "member_number", flag: str = "flag") -> DataFrame:
@@ -302,7 +305,7 @@ def member_status(col: str = "member_number") -> tuple[F.Column, F.Column]:
     """(cleaned number, status) of a typed member number."""
     raw = F.col(col)
     clean = F.regexp_replace(raw, WS, "")
-    valid = clean.rlike("^[0-9]{8}$")
+    valid = clean.rlike(r"^[0-9]{8}\z")
     status = (
         F.when(raw.isNull(), F.lit("missing"))
         .when(~valid, F.lit("invalid"))

@@ -33,6 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         # A core setting cannot change at run time; register the folder with
         # the context instead, which is what checkpoint() uses.
         root = tempfile.mkdtemp(prefix="callscope-ckpt-")

@@ -64,11 +64,20 @@ def scan_limit(df: DataFrame, n: int | None = 20) -> DataFrame:
     return df.limit(int(n))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+#: Hidden entries that only finished tables have: a batch write's marker, a stream's log, a transaction log.
+TABLE_MARKS = {"_SUCCESS", "_spark_metadata", "_delta_log"}
+
+
+def _entries(spark: SparkSession, path: str) -> set[str]:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return {status.getPath().getName() for status in fs.listStatus(jpath)} if fs.exists(jpath) else set()
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True if the folder holds data or a table's metadata, whoever wrote it."""
+    return any(name in TABLE_MARKS or not name.startswith(("_", ".")) for name in _entries(spark, path))
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -138,7 +147,7 @@ def _write(df: DataFrame, spark: SparkSession, path: str, mode: str, merge_schem
             if mode == "ignore":
                 return False
             raise ValueError(f"table already exists: {path}")
-        _save(df, path, "errorifexists", fmt, partition_by)
+        _save(df, path, "append", fmt, partition_by)  # there may be an empty folder
         return True
     if mode == "overwrite":
         if exists and not overwrite_schema:
@@ -156,6 +165,9 @@ def _write(df: DataFrame, spark: SparkSession, path: str, mode: str, merge_schem
         if not exists:
             _save(df, path, "overwrite", fmt, partition_by)
             return True
+        if "_spark_metadata" in _entries(spark, path):
+            # Readers of such a folder see only the files in the stream's log.
+            raise ValueError(f"{path} is the output of a stream; only that stream can append to it")
         current = read_table(spark, path, fmt).schema
         have = {f.name: f.dataType for f in df.schema}
         for f in current:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from callscope.plans import reports as R
-from conftest import table_folder
+from tables_and_rows import table_folder
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])

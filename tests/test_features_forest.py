@@ -10,7 +10,7 @@ import brute
 from callscope.operators import features as FE
 from callscope.operators import iforest as IF
 from callscope.plans import anomaly as A
-from conftest import assert_same_rows, table_folder
+from tables_and_rows import assert_same_rows, table_folder
 
 
 def _feats(spark, rows):
@@ -50,6 +50,7 @@ def test_frozen_statistics_round_trip(spark):
     pre = FE.fit_preprocessor(df)
     back = FE.Preprocessor.from_frame(pre.to_frame(spark))
     assert back == pre
+    assert back.vocabulary == pre.vocabulary == ["a", "b"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -134,10 +135,10 @@ def test_compact_features_score_like_dense_ones(spark):
     rows = [(i, [float(v) for v in rng.normal(size=3)], str(rng.choice(tags + ["zz"]))) for i in range(400)]
     df = spark.createDataFrame(rows, "call_id long, num array<double>, tag string")
     idx = F.coalesce(F.array_position(F.array(*[F.lit(t) for t in tags]), F.col("tag")), F.lit(0)) - 1
-    compact = df.select("call_id", "num", idx.cast("int").alias("cat"))
-    onehot = F.transform(F.sequence(F.lit(0), F.lit(len(tags) - 1)), lambda j: F.when(F.col("cat") == j, 1.0).otherwise(0.0))
-    dense = compact.select("call_id", F.concat("num", onehot).alias("features"))
-    _, f_compact, _ = IF.fit_forest(compact, "call_id", "num", trees=20, cat="cat", n_cat=len(tags))
+    compact = df.select("call_id", "num", F.when(idx >= 0, F.col("tag")).alias("cat"))
+    onehot = F.transform(F.sequence(F.lit(0), F.lit(len(tags) - 1)), lambda j: F.when(idx == j, 1.0).otherwise(0.0))
+    dense = df.select("call_id", F.concat("num", onehot).alias("features"))
+    _, f_compact, _ = IF.fit_forest(compact, "call_id", "num", trees=20, cat="cat")
     _, f_dense, _ = IF.fit_forest(dense, "call_id", "features", trees=20)
     a = {r.call_id: r.raw_score for r in IF.with_raw_scores(compact, f_compact, "num", cat="cat").collect()}
     b = {r.call_id: r.raw_score for r in IF.with_raw_scores(dense, f_dense).collect()}
@@ -165,3 +166,30 @@ def test_nan_scores_are_imputed_like_nulls(spark):
     assert imp[1] == pytest.approx(0.7)
     scaled = [r.average_score for r in pre.scale(pre.impute(df)).collect()]
     assert not any(np.isnan(v) for v in scaled)
+
+
+def test_many_tags_pass_through_the_detector(spark):
+    # Made-up calls, each with a tag of its own.
+    rows = spark.range(20_000).select(
+        F.col("id").alias("call_id"), F.concat(F.lit("tag "), F.col("id")).alias("app_tag"), (F.col("id") % 10).cast("int").alias("nps"),
+        (F.col("id") % 7).cast("int").alias("ncr"), *[(F.rand(i) / 2 + 0.5).alias(c) for i, c in enumerate(["average_score", "first_chunk_score", "last_chunk_score"])])
+    pre = FE.fit_preprocessor(rows)
+    assert len(pre.vocabulary) == 20_000
+    encoded = pre.encode(pre.impute(rows.filter("call_id < 50")))
+    assert "tag 7777" not in encoded._jdf.queryExecution().toString()
+    for r in encoded.collect():
+        assert r.tag_vector.index(1.0) == pre.vocabulary.index(f"tag {r.call_id}") and sum(r.tag_vector) == 1.0
+    flagged, model, nodes = A.fit_detector(rows)
+    assert flagged.filter("AnomalyFlag = 1").count() == pytest.approx(200, abs=5)
+    assert nodes.filter("tag is not null").count() > 0
+
+
+def test_flagged_table_and_sweep_agree_with_the_flags(spark):
+    folder = table_folder("sf0.01")
+    flags = {r.call_id: r.AnomalyFlag for r in A.anomaly_flag(spark, folder).collect()}
+    table = A.flag_anomalous_calls(spark, folder).select("call_id", "AnomalyFlag").collect()
+    assert len(table) == len(flags) and {r.call_id: r.AnomalyFlag for r in table} == flags
+    sweep = A.contamination_sweep(spark, folder).collect()
+    assert {r.call_id for r in sweep if r.contamination <= 0.01} == {c for c, flag in flags.items() if flag}
+    for level in {r.contamination for r in sweep}:
+        assert sum(r.contamination <= level for r in sweep) == next(r.flagged for r in sweep if r.contamination == level)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from callscope.plans import deliveries, reports, signals, tables
-from conftest import assert_same_rows, duck, table_folder
+from tables_and_rows import assert_same_rows, duck, table_folder
 
 CASES = {
     "table_scan": (tables.table_scan, tables.TABLE_SCAN_SQL),

@@ -11,7 +11,7 @@ import pytest
 import brute
 from callscope.functions.quantiles import box_statistics, exact_quantiles
 from callscope.plans import reports as R
-from conftest import assert_same_rows, table_folder
+from tables_and_rows import assert_same_rows, table_folder
 
 METRICS = ["nps", "ncr", "average_score", "first_chunk_score", "last_chunk_score"]
 

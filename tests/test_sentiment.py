@@ -11,7 +11,7 @@ import brute
 from callscope.operators import sentiment as S
 from callscope.plans import sentiment as P
 from callscope.plans import signals as SG
-from conftest import assert_same_rows, table_folder
+from tables_and_rows import assert_same_rows, table_folder
 
 SCALES = ["sf0.01", "odd"]
 

@@ -13,7 +13,7 @@ from callscope.plans import inputs, reports
 from callscope.session import checkpoint_root
 from callscope.sources.schemas import CALL_COLUMNS, MEMBER_CALLS
 from callscope.streaming import jobs
-from conftest import assert_same_rows, table_folder
+from tables_and_rows import assert_same_rows, table_folder
 
 UTC = dt.timezone.utc
 

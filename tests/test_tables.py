@@ -13,7 +13,7 @@ from callscope.plans import inputs
 from callscope.plans import sentiment as P
 from callscope.session import checkpoint_root
 from callscope.sources import tables as T
-from conftest import assert_same_rows, table_folder
+from tables_and_rows import assert_same_rows, table_folder
 
 
 def _target(spark):
@@ -210,3 +210,28 @@ def test_upsert_keeps_a_call_once_when_its_date_changes(spark):
     upsert_latest(spark.createDataFrame([(2, 10, t, dt.datetime(2025, 5, 5, 9), 3)], schema), path)
     got = sorted((r.call_id, r.delivery_id, r.nps) for r in read_keyed(spark, path).collect())
     assert got == [(1, 11, 8), (2, 11, 4), (3, 11, 5)]
+
+
+def test_tables_without_a_success_marker_are_kept(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.range(5).write.parquet(path)
+    (tmp_path / "t" / "_SUCCESS").unlink()
+    T.write_table(spark.range(5, 7), path, mode="append")
+    assert T.read_table(spark, path).count() == 7
+    T.write_table(spark.range(1), path, mode="ignore")
+    assert T.read_table(spark, path).count() == 7
+    with pytest.raises(ValueError):
+        T.write_table(spark.range(1), path, mode="error")
+    T.write_table(T.read_table(spark, path).filter("id > 2"), path, mode="overwrite")
+    assert T.read_table(spark, path).count() == 4
+
+
+def test_a_streams_folder_is_a_table_that_only_the_stream_extends(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "in"))
+    out = str(tmp_path / "out")
+    stream = spark.readStream.schema("id long").parquet(str(tmp_path / "in"))
+    stream.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "cp")).format("parquet").start(out).awaitTermination()
+    with pytest.raises(ValueError):
+        T.write_table(spark.range(9), out, mode="append")
+    T.write_table(spark.range(9), out, mode="ignore")
+    assert T.read_table(spark, out).count() == 3
