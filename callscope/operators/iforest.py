@@ -3,9 +3,11 @@
 * **Training sets.**  Tree t takes the min(256, n) rows with the smallest
   ``xxhash64(seed, t, key)``: a sample without replacement that depends only
   on the seed, the tree and the key, never on partitioning or row order.  A
-  hash threshold first keeps a few times more candidates than needed, then a
-  per-tree top-k (planned as partial and final ``WindowGroupLimit``) picks the
-  exact set; if a tree comes up short, the threshold is dropped.
+  large table is first reduced, by one hash a row, to a pool of about twice the
+  rows all trees need; every tree draws from the pool.  A second threshold
+  keeps a few times more candidates than needed, then a per-tree top-k (planned
+  as partial and final ``WindowGroupLimit``) picks the exact set; if a tree
+  comes up short, both thresholds are dropped.
 * **Growing.**  One group per tree in ``applyInPandas``; each tree sees at
   most 256 rows.  Node splits pick a random non-constant feature and a uniform
   threshold from a generator seeded by (seed, tree).
@@ -69,14 +71,21 @@ def training_sample(features: DataFrame, key: str = "call_id", trees: int = FORE
     if psi == 0:
         return features.sparkSession.createDataFrame([], f"tree_id int, {key} long")
 
+    pool_size = min(n, 2 * trees * psi)
+
+    def lowest(share: float) -> int:
+        """Hashes below this value are the lowest ``share`` of the 64-bit range."""
+        return int(-(2**63) + share * 2**64)
+
     def pick(threshold: float | None) -> DataFrame:
-        exploded = keys.select(key, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree_id")).withColumn(
+        pool = keys
+        if threshold is not None and pool_size < n:
+            pool = keys.filter(F.xxhash64(F.lit(seed), F.col(key)) < F.lit(lowest(pool_size / n)))
+        exploded = pool.select(key, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree_id")).withColumn(
             "h", F.xxhash64(F.lit(seed), F.col("tree_id"), F.col(key))
         )
         if threshold is not None:
-            # Keep hashes in the lowest `threshold` share of the 64-bit range.
-            cut = int(-(2**63) + threshold * 2**64)
-            exploded = exploded.filter(F.col("h") < F.lit(cut))
+            exploded = exploded.filter(F.col("h") < F.lit(lowest(threshold)))
         w = Window.partitionBy("tree_id").orderBy("h", key)
         return (
             exploded.withColumn("rn", F.row_number().over(w))
@@ -84,7 +93,7 @@ def training_sample(features: DataFrame, key: str = "call_id", trees: int = FORE
             .select(F.col("tree_id").cast("int"), key)
         )
 
-    share = oversample * psi / n
+    share = oversample * psi / pool_size
     if share >= 1.0:
         return pick(None)
     checkpoint_root(features.sparkSession)

@@ -154,6 +154,32 @@ def attach_scores(source: DataFrame, scores: DataFrame, key: str = "call_id",
     return joined.fillna(fills)
 
 
+# ---------------------------------------------------------------- turns
+def turn_sentiment(calls: DataFrame, speaker: str = "Member:", key: str = "call_id", text: str = "summary",
+                   transcript: str = "transcript", width: int = CHUNK_WIDTH, scorer=None) -> DataFrame:
+    """Sentiment of one speaker's own turns beside that of the call's summary.
+
+    A turn is a transcript line that starts with ``speaker``.  Returns per call
+    the number of turns with text, their mean signed score, that of the first
+    and of the last (null without turns), and the summary's.  The summary goes
+    along as turn -1, so each call is read, scored and grouped once.
+    """
+    lines = F.filter(F.split(transcript, "\n"), lambda line: line.startswith(speaker))
+    said = F.transform(lines, lambda line, i: F.struct(i.alias("turn"), F.trim(F.substr(line, F.lit(len(speaker) + 1))).alias("said")))
+    own = F.array(F.struct(F.lit(-1).alias("turn"), F.col(text).alias("said")))
+    turns = calls.select(key, F.inline(F.concat(own, F.coalesce(said, F.array()))))
+    scored = score_texts(turns, "said", width, scorer).select(key, "turn", "num_chunks", "signed_average_score")
+    score, counts = F.col("signed_average_score"), (F.col("turn") >= 0) & (F.col("num_chunks") > 0)
+    turn = F.when(counts, F.col("turn"))
+    return scored.groupBy(key).agg(
+        F.count_if(counts).alias("turns"),
+        F.avg(F.when(counts, score)).alias("mean_sentiment"),
+        F.min_by(score, turn).alias("opening_sentiment"),
+        F.max_by(score, turn).alias("closing_sentiment"),
+        F.max(F.when(F.col("turn") == -1, score)).alias("summary_sentiment"),
+    )
+
+
 # ---------------------------------------------------------------- trajectory
 def trajectory_columns(preds: Column) -> dict[str, Column]:
     """Per-chunk signed values, deltas and running means, as aligned arrays,
@@ -315,16 +341,17 @@ def latest_successful_signals(signals: DataFrame) -> DataFrame:
                           "call_id", ("scored_at", "signal_id"))
 
 
-def classify_whole_text(calls_scored: DataFrame, signals: DataFrame) -> DataFrame:
+def classify_whole_text(calls: DataFrame, signals: DataFrame, text: str = "summary", width: int = CHUNK_WIDTH,
+                        scorer: Callable[[Column], Column] | None = None) -> DataFrame:
     """Per call: the hosted model's latest successful whole-text verdict, or,
     when no request succeeded, the chunked ``average_score`` with a null label
-    and ``used_fallback`` true."""
+    and ``used_fallback`` true.  Only texts without a verdict are scored."""
     best = latest_successful_signals(signals).select(
         "call_id", F.col("label").alias("_label"), F.col("score").alias("_score"), "model_version"
     )
-    j = calls_scored.select("call_id", "average_score").join(best, "call_id", "left")
     found = F.col("_label").isNotNull()
-    return j.select(
+    j = calls.select("call_id", text).join(best, "call_id", "left").withColumn(text, F.when(~found, F.col(text)))
+    return score_texts(j, text, width, scorer, signed=False).select(
         "call_id",
         F.col("_label").alias("label"),
         F.when(found, F.col("_score")).otherwise(F.col("average_score")).alias("score"),
@@ -343,6 +370,7 @@ __all__ = [
     "summary_columns",
     "trajectory_calls",
     "trajectory_chunks",
+    "turn_sentiment",
     "with_chunks",
     "with_predictions",
 ]

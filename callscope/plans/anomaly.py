@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import CONTAMINATION, FOREST_SAMPLE, FOREST_SEED, FOREST_TREES
@@ -28,7 +28,7 @@ DETECTOR_COLUMNS = ["call_id", "call_ts", "app_tag", "nps", "ncr", "average_scor
                     "last_chunk_score", "num_chunks", "signed_average_score"]
 
 
-def _scored(spark: SparkSession, folder: str, extra: list[str] | None = None) -> DataFrame:
+def _scored(spark: SparkSession, folder: str, extra: list[Column] | None = None) -> DataFrame:
     """Scored current calls, materialised once in the checkpoint folder."""
     checkpoint_root(spark)
     scored = inputs.scored_current(spark, folder).select(*DETECTOR_COLUMNS, *(extra or []))
@@ -127,6 +127,38 @@ def score_with_model(df: DataFrame, model: AnomalyModel) -> DataFrame:
     return IF.with_decision(scored, model.offset)
 
 
+def save_detector(model: AnomalyModel, nodes: DataFrame, path: str) -> None:
+    """Store a fitted detector as three tables under ``path``: the preprocessor's
+    statistics, the forest's nodes, and its sample size, offset and contamination."""
+    spark = nodes.sparkSession
+    write_table(model.preprocessor.to_frame(spark), f"{path}/preprocessor")
+    write_table(nodes, f"{path}/nodes")
+    settings = [(model.forest.sample_size, float(model.offset), float(model.contamination))]
+    write_table(spark.createDataFrame(settings, "sample_size int, offset double, contamination double"), f"{path}/settings")
+
+
+def load_detector(spark: SparkSession, path: str) -> AnomalyModel:
+    """The detector stored at ``path``, with the scores it had when it was saved."""
+    settings = read_table(spark, f"{path}/settings").first()
+    forest = IF.collect_forest(read_table(spark, f"{path}/nodes"), settings["sample_size"])
+    forest.offset = settings["offset"]
+    statistics = FE.Preprocessor.from_frame(read_table(spark, f"{path}/preprocessor"))
+    return AnomalyModel(statistics, forest, settings["offset"], settings["contamination"])
+
+
+def flag_with_stored_detector(spark: SparkSession, folder: str, store: str | None = None,
+                              split: dt.datetime = SPLIT_TS) -> DataFrame:
+    """Fit on calls before ``split`` and store the detector at ``store``; then
+    load it from there and flag the calls from ``split`` on, without a refit."""
+    store = store or scratch_path(spark, "detector")
+    scored = inputs.scored_current(spark, folder).select(*DETECTOR_COLUMNS)
+    split_ts = F.lit(split).cast("timestamp_ntz")
+    _, model, nodes = fit_detector(scored.filter(F.col("call_ts") < split_ts).checkpoint(eager=True))
+    save_detector(model, nodes, store)
+    newer = scored.filter(F.col("call_ts") >= split_ts)
+    return score_with_model(newer, load_detector(spark, store)).select("call_id", "anomaly_score", "AnomalyFlag")
+
+
 def _features(spark, folder):
     """Compact feature rows (call_id, num, cat)."""
     scored = _scored(spark, folder)
@@ -191,8 +223,6 @@ def planted_incident_recall(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly forest flags concentrate in the incident: per segment
     (incident calls, other calls in the incident window, calls outside it),
     calls, flagged calls, flag rate and lift over the overall rate."""
-    scored = _scored(spark, folder, extra=["summary"])
-    flagged, _, _ = fit_detector(scored)
     text = normalized_text("summary")
     mentions = F.lit(False)
     for p in INCIDENT_PHRASES:
@@ -205,8 +235,10 @@ def planted_incident_recall(spark: SparkSession, folder: str) -> DataFrame:
         .when(in_window, F.lit("incident_window_other"))
         .otherwise(F.lit("outside"))
     )
-    j = scored.select("call_id", "call_ts", "summary").join(flagged.select("call_id", "AnomalyFlag"), "call_id")
-    per = j.groupBy(seg.alias("segment")).agg(
+    scored = _scored(spark, folder, extra=[seg.alias("segment")])
+    flagged, _, _ = fit_detector(scored)
+    j = scored.select("call_id", "segment").join(flagged.select("call_id", "AnomalyFlag"), "call_id")
+    per = j.groupBy("segment").agg(
         F.count(F.lit(1)).alias("calls"), F.sum("AnomalyFlag").cast("long").alias("flagged")
     )
     tot = j.agg(F.count(F.lit(1)).alias("n"), F.sum("AnomalyFlag").alias("f")).first()

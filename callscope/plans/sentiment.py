@@ -124,8 +124,30 @@ def sentiment_trajectory_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_whole_text(spark: SparkSession, folder: str) -> DataFrame:
     """Hosted-model verdict per current call, falling back to the chunked score."""
-    scored = S.score_texts(inputs.current(spark, folder).select("call_id", "summary"), signed=False)
-    return S.classify_whole_text(scored, inputs.signals(spark, folder))
+    return S.classify_whole_text(inputs.current(spark, folder), inputs.signals(spark, folder))
+
+
+def member_turn_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Sentiment of the member's own turns per current call: overall, opening
+    and closing, beside the summary's."""
+    return S.turn_sentiment(inputs.current(spark, folder), "Member:").withColumnsRenamed(
+        {"turns": "member_turns", "mean_sentiment": "member_sentiment"}
+    )
+
+
+def scored_chunk_negativity_by_agent_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of negative chunks per agent and hour of the day, for coaching rosters."""
+    known = inputs.current(spark, folder).filter(F.col("agent_id").isNotNull() & F.col("call_ts").isNotNull())
+    scored = S.with_predictions(S.with_chunks(known.select("agent_id", "call_ts", "summary")))
+    per_call = scored.select(
+        "agent_id", F.hour("call_ts").alias("hour_of_day"), F.size(S.PREDICTIONS).cast("long").alias("n"),
+        F.size(F.filter(S.PREDICTIONS, lambda p: p["label"] == F.lit(NEGATIVE))).cast("long").alias("negative"),
+    )
+    return (
+        per_call.filter("n > 0").groupBy("agent_id", "hour_of_day")
+        .agg(F.count(F.lit(1)).alias("calls"), F.sum("n").alias("chunks"), F.sum("negative").alias("negative_chunks"))
+        .withColumn("negative_share", F.col("negative_chunks") / F.col("chunks"))
+    )
 
 
 SCORED_TABLE_COLUMNS = [

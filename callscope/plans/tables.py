@@ -82,16 +82,13 @@ def text_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 
 def quarantine_invalid_calls(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Splits current calls into a clean table and a quarantine table with
-    reasons; returns the quarantine (call_id, reasons)."""
+    """Splits current calls into clean rows (``<out>/clean=true``) and a
+    quarantine with reasons (``<out>/clean=false``) in one write; returns the
+    quarantine (call_id, reasons)."""
     out = out or scratch_path(spark, "quarantine")
     marked = Q.with_rule_violations(inputs.current(spark, folder))
-    T.write_table(marked, out + "/all", mode="overwrite")
-    stored = T.read_table(spark, out + "/all")
-    clean, bad = stored.filter(F.col("reasons").isNull()).drop("reasons"), stored.filter(F.col("reasons").isNotNull())
-    T.write_table(clean, out + "/clean", mode="overwrite")
-    T.write_table(bad, out + "/quarantine", mode="overwrite")
-    return T.read_table(spark, out + "/quarantine").select("call_id", "reasons")
+    T.write_table(marked.withColumn("clean", F.col("reasons").isNull()), out, partition_by=["clean"])
+    return T.read_table(spark, out).filter(~F.col("clean")).select("call_id", "reasons")
 
 
 def merge_latest_calls(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

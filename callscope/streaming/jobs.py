@@ -93,7 +93,7 @@ STATE_SCHEMA = (
 
 def _version_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     rows = pd.concat(list(batches))
-    rows = rows.sort_values(["loaded_at", "delivery_id", "rowhash"], kind="stable")
+    rows = rows.sort_values(["loaded_at", "delivery_id"], kind="stable")
     newest = rows.iloc[-1]
     out = []
     if state.exists:
@@ -117,7 +117,6 @@ def current_version_deltas(rows: DataFrame, group: F.Column, flag: F.Column, sig
         "call_id",
         "loaded_at",
         "delivery_id",
-        F.xxhash64(*[F.col(c) for c in rows.columns]).alias("rowhash"),
         hour_of().alias("hour"),
         group.alias("grp"),
         flag.cast("int").alias("flag"),

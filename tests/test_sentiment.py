@@ -195,3 +195,36 @@ def test_lexicon_counts_whole_tokens_only(spark):
         label, score, failed = lexicon_predict_one(c)
         assert (got[i].label, got[i].failed) == (label, failed), c
         assert got[i].score == pytest.approx(score), c
+
+
+def _turns(text):
+    said = [line[len("Member:"):].strip(" ") for line in (text or "").split("\n") if line.startswith("Member:")]
+    scores = [brute.summary(s) for s in said]
+    return [s["signed_average_score"] for s in scores if s["num_chunks"]]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_member_turn_sentiment(spark, scale):
+    folder = table_folder(scale)
+    expected = []
+    for c in brute.current_calls(folder):
+        t = _turns(c["transcript"])
+        own = (sum(t) / len(t), t[0], t[-1]) if t else (None, None, None)
+        expected.append((c["call_id"], len(t), *own, brute.summary(c["summary"])["signed_average_score"]))
+    assert_same_rows([tuple(r) for r in P.member_turn_sentiment(spark, folder).collect()], expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_negative_chunks_by_agent_and_hour(spark, scale):
+    folder = table_folder(scale)
+    groups = {}
+    for c in brute.current_calls(folder):
+        preds = brute.summary(c["summary"])["preds"]
+        if c["agent_id"] is not None and c["call_ts"] is not None and preds:
+            groups.setdefault((c["agent_id"], c["call_ts"].hour), []).append(preds)
+    expected = []
+    for key, calls in groups.items():
+        labels = [p[0] for preds in calls for p in preds]
+        bad = labels.count("NEGATIVE")
+        expected.append((*key, len(calls), len(labels), bad, bad / len(labels)))
+    assert_same_rows([tuple(r) for r in P.scored_chunk_negativity_by_agent_hour(spark, folder).collect()], expected)
