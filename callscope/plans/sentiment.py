@@ -182,17 +182,60 @@ def score_to_table(source: DataFrame, out: str, text: str = "summary", key: str
 
 def score_table(spark: SparkSession, source: str, target: str, text: str = "summary", key: str = "call_id",
                 width: int = CHUNK_WIDTH, scorer=None) -> DataFrame:
-    """The scoring job between two tables: ``source`` is a catalog name
-    (optionally schema-qualified) or a folder, ``target`` the folder to
-    overwrite.  The source may be the target itself."""
-    from ..sources.tables import table_scan
+    """The scoring job between two tables, each a folder or a catalog name
+    (optionally schema-qualified).  The target is overwritten; it may be the
+    source itself."""
+    return score_to_table(read_table(spark, source), target, text=text, key=key, width=width, scorer=scorer)
 
-    if "/" in source or ":" in source:
-        frame = read_table(spark, source)
-    else:
-        schema, _, name = source.rpartition(".")
-        frame = table_scan(spark, name, schema or None)
-    return score_to_table(frame, target, text=text, key=key, width=width, scorer=scorer)
+
+class NullTexts(ValueError):
+    """A strict scoring run was given texts that are null."""
+
+    def __init__(self, nulls: int, what: str):
+        super().__init__(f"{what} has {nulls} null texts; nothing was written")
+        self.nulls = nulls
+
+
+def score_delivery(calls: DataFrame, delivery_id: int, out: str, text: str = "summary", scorer=None) -> None:
+    """Score one delivered file, all or nothing: raises :class:`NullTexts`
+    before the write if any text is null.  A repeated run replaces its rows."""
+    rows = calls.filter(F.col("delivery_id") == delivery_id)
+    nulls = rows.filter(F.col(text).isNull()).count()
+    if nulls:
+        raise NullTexts(nulls, f"delivery {delivery_id}")
+    _write_deliveries(rows, out, text, scorer)
+
+
+def _write_deliveries(rows: DataFrame, out: str, text: str, scorer) -> None:
+    scored = S.score_texts(rows, text, scorer=scorer, signed=False).select(
+        "call_id", "delivery_id", "loaded_at", "average_score", "first_chunk_score", "last_chunk_score", "num_chunks"
+    )
+    scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery_id").parquet(out)
+
+
+def strict_delivery_scoring(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Score every delivered file so that none is half scored.
+
+    Files without a null summary are scored in one write.  Each of the others
+    gets a run of its own, which fails; ``<out>/failed`` lists them with their
+    null summaries.  Returns the scored table, ``<out>/scored``.
+    """
+    out = out or scratch_path(spark, "strict_scores")
+    calls = inputs.calls(spark, folder).select("call_id", "delivery_id", "loaded_at", "summary")
+    bad = calls.filter(F.col("summary").isNull()).select("delivery_id").distinct()
+    _write_deliveries(calls.join(bad, "delivery_id", "left_anti"), f"{out}/scored", "summary", None)
+    failed = []
+    for row in bad.orderBy("delivery_id").toLocalIterator():  # one row per failing file
+        try:
+            score_delivery(calls, row["delivery_id"], f"{out}/scored")
+        except NullTexts as error:
+            log.warning("%s", error)
+            failed.append((row["delivery_id"], error.nulls))
+    write_table(spark.createDataFrame(failed, "delivery_id long, null_summaries long"), f"{out}/failed")
+    schema = "call_id long, loaded_at timestamp, average_score double, first_chunk_score double, last_chunk_score double, num_chunks long, delivery_id long"
+    return spark.read.schema(schema).parquet(f"{out}/scored").select(
+        "call_id", "delivery_id", "loaded_at", "average_score", "first_chunk_score", "last_chunk_score", "num_chunks"
+    )
 
 
 def score_calls_to_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -1,8 +1,9 @@
 """Table scans and writes.
 
-Tables are Parquet folders (a ``format`` parameter allows others).  Reads go
-through the catalog when given a name, so a schema-qualified name reads that
-schema's table, and through ``spark.read`` when given a folder.
+Tables are Parquet folders (a ``format`` parameter allows others) or catalog
+tables.  A target that holds a ``/`` or ``:`` is a folder; any other is a name
+in the catalog, ``table`` or ``schema.table``, and a name without a schema
+means the current one.
 """
 
 from __future__ import annotations
@@ -75,13 +76,23 @@ def _entries(spark: SparkSession, path: str) -> set[str]:
     return {status.getPath().getName() for status in fs.listStatus(jpath)} if fs.exists(jpath) else set()
 
 
+def is_name(target: str) -> bool:
+    """Whether a table's address is a catalog name, not a folder."""
+    return "/" not in target and ":" not in target
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True if the folder holds data or a table's metadata, whoever wrote it."""
+    """True if the catalog has a table of that name, or if the folder holds data
+    or a table's metadata, whoever wrote it."""
+    if is_name(path):
+        return spark.catalog.tableExists(path)
     return any(name in TABLE_MARKS or not name.startswith(("_", ".")) for name in _entries(spark, path))
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A written table, with the schemas of all its files merged by name."""
+    if is_name(path):
+        return table_scan(spark, path)
     return spark.read.format(fmt).option("mergeSchema", "true").load(path)
 
 
@@ -91,6 +102,8 @@ def _local(path: str) -> str:
 
 def _reads_path(df: DataFrame, path: str) -> bool:
     target = _local(path)
+    if is_name(path):
+        return bool(set(df.inputFiles()) & set(df.sparkSession.table(path).inputFiles()))
     return any(_local(f).startswith(target + "/") for f in df.inputFiles())
 
 
@@ -106,7 +119,8 @@ def write_table(
     null_text_column: str | None = None,
     spark: SparkSession | None = None,
 ) -> None:
-    """Write ``df`` (a Spark or pandas frame) as the table at ``path``.
+    """Write ``df`` (a Spark or pandas frame) as the table at ``path``, a folder or
+    a catalog name.
 
     Modes: ``overwrite`` replaces rows and, unless ``overwrite_schema`` is off,
     the schema; ``append`` adds rows, widening the table with new columns when
@@ -165,7 +179,7 @@ def _write(df: DataFrame, spark: SparkSession, path: str, mode: str, merge_schem
         if not exists:
             _save(df, path, "overwrite", fmt, partition_by)
             return True
-        if "_spark_metadata" in _entries(spark, path):
+        if not is_name(path) and "_spark_metadata" in _entries(spark, path):
             # Readers of such a folder see only the files in the stream's log.
             raise ValueError(f"{path} is the output of a stream; only that stream can append to it")
         current = read_table(spark, path, fmt).schema
@@ -180,6 +194,9 @@ def _write(df: DataFrame, spark: SparkSession, path: str, mode: str, merge_schem
             *[F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name) for f in current],
             *[F.col(c) for c in extra],
         )
+        if extra and is_name(path):
+            added = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name in extra)
+            spark.sql(f"ALTER TABLE {path} ADD COLUMNS ({added})")
         _save(aligned, path, "append", fmt, partition_by)
         return True
     raise ValueError(f"unknown mode {mode}")
@@ -195,4 +212,7 @@ def _save(df: DataFrame, path: str, mode: str, fmt: str, partition_by) -> None:
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    if is_name(path):
+        writer.saveAsTable(path)
+    else:
+        writer.save(path)

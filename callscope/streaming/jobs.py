@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..config import NEGATIVE
 from ..operators.sentiment import score_texts
 from ..plans.inputs import stand_in_flag
 from ..plans.reports import hour_of, normal_tag
@@ -261,6 +262,23 @@ def topic_sentiment_stream(spark: SparkSession, landing: str, out: str, checkpoi
 
 
 # ------------------------------------------------------------------ alerts
+def discrepancy_stream(calls: DataFrame, signals: DataFrame, out: str, checkpoint: str, min_nps: int = 9) -> DataFrame:
+    """Alert once per negative verdict of the hosted model on a call whose
+    member gave a good survey answer, as soon as both have arrived.
+
+    Both inputs are streams.  Either side may come first and any time apart, so
+    Spark's state keeps the ids of well-rated calls and the negative verdicts
+    without a time limit.  Returns the alert table at ``out``.
+    """
+    rated = calls.filter(F.col("nps") >= min_nps).select("call_id").dropDuplicates()
+    negative = signals.filter(F.col("error").isNull() & (F.col("label") == NEGATIVE)).select(
+        "signal_id", "call_id", "model_version", "score", "scored_at"
+    )
+    alerts = negative.join(rated, "call_id").select(*negative.columns)
+    run_available(alerts.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    return calls.sparkSession.read.parquet(out)
+
+
 def alert_stream(spark: SparkSession, landing: str, model, out: str, checkpoint: str,
                  files_per_trigger: int | None = None, scorer=None) -> DataFrame:
     """Score arriving calls with a frozen preprocessor, forest and offset and

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.schemas import MEMBER_CALLS
+from ..sources.schemas import MEMBER_CALLS, SENTIMENT_SIGNALS
 
 
 def delivered_calls(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -19,6 +19,11 @@ def delivered_calls(spark: SparkSession, landing: str, files_per_trigger: int |
     return reader.parquet(landing)
 
 
+def logged_signals(spark: SparkSession, landing: str) -> DataFrame:
+    """Stream of the hosted model's log rows from the Parquet files under ``landing``."""
+    return spark.readStream.schema(SENTIMENT_SIGNALS).option("recursiveFileLookup", "true").parquet(landing)
+
+
 def run_available(query_writer, checkpoint: str):
     """Start a writer with ``availableNow`` (process what has landed, then
     stop) and wait for it."""
