@@ -6,7 +6,7 @@ spaces and after hyphens inside words, a word longer than the width is split,
 and white space at a break is dropped.  Blank and null texts have no chunks.
 
 Most texts need none of the wrap's special rules: they hold no hyphen, no
-tab, no leading white space and no word longer than the width.  For those the
+tab, no Unicode or leading white space and no word longer than the width.  For those the
 greedy wrap is one native regular expression (longest run that starts and
 ends on a non-space, fits the width and is followed by spaces or the end), so
 they never leave the JVM.  The other texts go through ``textwrap`` in an
@@ -50,11 +50,14 @@ _UDFS: dict[int, object] = {}
 # carriage return and space.
 _WS = "\\t\\n\\x0B\\f\\r "
 
+# White space it does not break at, but drops where a line holds nothing else.
+_OTHER_WS = "\\x1C-\\x1F\\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000"
+
 
 def needs_full_wrap(text: Column, width: int) -> Column:
     """True where the native fast path may differ from the full wrap: a
-    hyphen, a tab, leading white space or a word longer than ``width``."""
-    return text.rlike(f"[-\\t]|^[{_WS}]|[^{_WS}]{{{width + 1}}}")
+    hyphen, a tab, Unicode or leading white space, or a word longer than ``width``."""
+    return text.rlike(f"[-\\t{_OTHER_WS}]|^[{_WS}]|[^{_WS}]{{{width + 1}}}")
 
 
 def native_chunks(text: Column, width: int) -> Column:

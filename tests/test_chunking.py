@@ -70,3 +70,10 @@ def test_native_path_agrees_with_full_wrap(spark, texts, width):
     rows = df.select("i", chunk_column("t", width).alias("fast"), chunk_column("t", width, native=False).alias("full")).collect()
     for r in rows:
         assert list(r["fast"]) == list(r["full"]) == textwrap.wrap(texts[r["i"]], width)
+
+
+def test_unicode_white_space_is_the_same_on_both_paths(spark):
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    texts = [t for s in spaces for t in (s, f"a{s}", f"{s}b c", f"abc {s} defg hij")]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", chunk_column("t", 4).alias("c"))
+    assert {r.t: r.c for r in df.collect()} == {t: textwrap.wrap(t, 4) for t in texts}
