@@ -189,6 +189,14 @@ def test_personal_data_keeps_to_its_patterns(spark):
     assert row[1].sanitized == ""
 
 
+def test_addresses_with_a_zero_part_are_found(spark):
+    # Made-up addresses.
+    text = "10.0.0.1 0.0.0.0, 8.8.00.0 and 192.168.0.5; not 10.0.0.256"
+    row = private.find_private(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [s.value for s in row.ip] == ["10.0.0.1", "0.0.0.0", "8.8.00.0", "192.168.0.5"]
+    assert row.sanitized == "<ip> <ip>, <ip> and <ip>; not 10.0.0.256"
+
+
 def test_terms_that_stand_for_an_entity_are_found(spark):
     # A made-up person whose name always comes with the same address.
     rows = [(i, f"{prose(i, 12, 'klmnop')} Quibbleton {prose(i + 99, 3, 'rstuv')} q@mail.example {prose(i + 500, 12, 'klmnop')}") for i in range(8)]
