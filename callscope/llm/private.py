@@ -26,7 +26,6 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_NEAR = 80
 _SPAN = "struct<start:long,end:long,value:string>"
 
 
@@ -70,52 +69,34 @@ def entity_spans(text: Column) -> dict[str, Column]:
 
 
 def _terms(text: Column) -> Column:
-    """The distinct lower-case words of at least four letters."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{4,}+"), F.lit(0)))
-
-
-def _term_sites(spans: DataFrame) -> DataFrame:
-    """Every term near an entity, with a checksum of the words beside it."""
-    before = F.substring("_text", F.greatest(F.lit(1), F.col("span.start").cast("int") + 1 - _NEAR), F.least(F.lit(_NEAR), F.col("span.start").cast("int")))
-    after = F.substring("_text", F.col("span.end").cast("int") + 1, F.lit(_NEAR))
-    sides = spans.select("_row", F.xxhash64("span.value").alias("entity"), F.explode(F.array(before, after)).alias("side"))
-    words = F.regexp_extract_all(F.lower("side"), F.lit(r"\p{L}++"), F.lit(0))
-    # The first and the last word of a side may be cut, and have no neighbour.
-    places = F.when(F.size("words") > 2, F.sequence(F.lit(2), F.size("words") - 1)).otherwise(F.array().cast("array<int>"))
-    return (
-        sides.select("_row", "entity", words.alias("words"))
-        .select("_row", "entity", "words", F.explode(places).alias("at"))
-        .select(
-            "_row", "entity", F.element_at("words", F.col("at")).alias("term"), F.xxhash64(F.element_at("words", F.col("at") - 1), F.element_at("words", F.col("at") + 1)).alias("beside")
-        )
-        .where(F.length("term") >= 4)
-    )
+    """The distinct lower-case words outside e-mail addresses; the other entities have no letters."""
+    outside = F.when(text.contains("@"), F.regexp_replace(text, EMAIL, " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(F.lower(outside), F.lit(r"\p{L}++"), F.lit(0)))
 
 
 def disclosing_terms(rows: DataFrame, threshold: float, support: int) -> DataFrame:
     """Which terms reveal an entity, and the texts that hold them: ``_row`` and ``term``.
 
     ``rows`` has ``_row``, ``_text`` and the spans of all entities.  A term is
-    evidence if it stands near an entity in at least ``support`` different
-    surroundings.  If surroundings mostly repeat, the texts are copies of each
-    other and say nothing about the term.
+    evidence if at least ``support`` texts hold both it and the entity, wherever
+    in the text they stand.
     """
-    sites = stored(_term_sites(rows.select("_row", "_text", F.explode("entities").alias("span"))))
-    met = (
-        sites.groupBy("entity", "term", "beside").agg(F.count("*").alias("n"))
-        .groupBy("entity", "term").agg(F.count("*").alias("ways"), F.sum("n").alias("together"))
-        .where((F.col("ways") >= support) & (F.col("ways") * 2 >= F.col("together")))
+    texts = F.count("*")
+    total = rows.count()
+    holding = rows.where(F.size("entities") > 0).select(F.array_distinct(F.transform("entities", lambda x: F.xxhash64(x["value"]))).alias("held"), "_text")
+    owners = stored(holding.select(F.explode("held").alias("entity")).groupBy("entity").agg(texts.alias("with_entity")).where(F.col("with_entity") >= support))
+    pairs = holding.select("held", _terms(F.col("_text")).alias("terms")).select(F.explode("held").alias("entity"), "terms").join(small_if_counted(owners), "entity")
+    met = stored(
+        pairs.select("entity", "with_entity", F.explode("terms").alias("term"))
+        .groupBy("entity", "with_entity", "term").agg(texts.alias("together")).where(F.col("together") >= support)
     )
-    met = stored(met)
-    known = small_if_counted(stored(met.select("term").distinct()))
-    holders = stored(rows.select("_row", F.explode(_terms(F.col("_text"))).alias("term")).join(known, "term"))
-    total = max(rows.count(), 2)
-    owners = sites.select("_row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    common = holders.groupBy("term").agg(F.count("*").alias("with_term"))
-    both = F.least("together", "with_entity", "with_term")
-    information = F.log(both * total / (F.col("with_entity") * F.col("with_term"))) / F.log(F.lit(total) / F.col("with_entity"))
-    telling = met.join(owners, "entity").join(common, "term").where(information >= threshold).select("term").distinct()
-    return holders.join(telling, "term")
+    words = rows.select("_row", F.explode(_terms(F.col("_text"))).alias("term"))
+    common = words.groupBy("term").agg(texts.alias("with_term"))
+    # An entity that every text holds has no information to give away.
+    content = F.log(F.lit(total) / F.col("with_entity"))
+    shared = F.log(F.col("together") * F.lit(total) / (F.col("with_entity") * F.col("with_term")))
+    telling = stored(met.join(common, "term").where((content > 0) & (shared >= threshold * content)).select("term").distinct())
+    return words.join(small_if_counted(telling), "term")
 
 
 def find_private(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", threshold: float = 0.8, support: int = 5) -> DataFrame:

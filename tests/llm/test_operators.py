@@ -206,6 +206,14 @@ def test_terms_that_stand_for_an_entity_are_found(spark):
     assert all("uibbleton" not in r.sanitized and "@" not in r.sanitized for r in found)
 
 
+def test_terms_far_from_an_entity_and_short_names_are_found(spark):
+    # A made-up person named in the greeting, with the address in the signature.
+    rows = [(i, f"{prose(i, 2, 'klmnop')} Li {prose(i + 500, 60, 'klmnop')} regards q@mail.example") for i in range(8)]
+    rows += [(100 + i, prose(1000 + i, 60, "klmnop") + " regards") for i in range(200)]
+    found = private.find_private(spark.createDataFrame(rows, "doc_id long, text string")).where("size(term) > 0").collect()
+    assert {r.doc_id: [s.value for s in r.term] for r in found} == {i: ["Li"] for i in range(8)}
+
+
 def test_repetition_measures(docs, none):
     for r in repetition.repetition_quality(docs).collect():
         text = next(t or "" for i, t, *_ in ROWS if i == r.doc_id)
