@@ -122,6 +122,8 @@ def find_private(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", th
     spans = named.select(
         "_id", "_text", *(column.alias(kind) for kind, column in found.items()), F.when(F.col("_terms").isNull(), none).otherwise(matches(F.col("_text"), F.col("_terms"))).alias("term")
     )
+    # A name that is part of an address goes with the address.
+    spans = spans.withColumn("term", F.filter("term", lambda x: ~F.exists("email", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))))
     return spans.select(F.col("_id").alias(doc_id), *KINDS, "term", _sanitized().alias("sanitized"))
 
 

@@ -214,6 +214,16 @@ def test_terms_far_from_an_entity_and_short_names_are_found(spark):
     assert {r.doc_id: [s.value for s in r.term] for r in found} == {i: ["Li"] for i in range(8)}
 
 
+def test_names_right_beside_their_address_are_found(spark):
+    # Made-up people whose names stand directly before and after their addresses, and in one of them.
+    rows = [(i, f"{prose(i, 12, 'klmnop')} Quibbleton <quibbleton@mail.example> {prose(i + 500, 12, 'klmnop')}") for i in range(8)]
+    rows += [(10 + i, f"z@mail.example Zanderby {prose(i + 700, 12, 'klmnop')}") for i in range(8)]
+    rows += [(100 + i, prose(1000 + i, 40, "klmnop")) for i in range(200)]
+    found = private.find_private(spark.createDataFrame(rows, "doc_id long, text string")).where("size(term) > 0").collect()
+    assert {r.doc_id: [s.value for s in r.term] for r in found} == {i: ["Quibbleton" if i < 10 else "Zanderby"] for i in (*range(8), *range(10, 18))}
+    assert all("<email>" in r.sanitized and "@" not in r.sanitized for r in found)
+
+
 def test_repetition_measures(docs, none):
     for r in repetition.repetition_quality(docs).collect():
         text = next(t or "" for i, t, *_ in ROWS if i == r.doc_id)
