@@ -74,29 +74,42 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(outside), F.lit(r"\p{L}++"), F.lit(0)))
 
 
+def _shared_by_copies(rows: DataFrame) -> DataFrame:
+    """The rows with their ``share`` of their text: one over the number of its copies.
+
+    Shares add up to the number of different texts, so no text has to be moved
+    to count it once.
+    """
+    keyed = rows.withColumn("_key", F.struct(F.xxhash64("_text").alias("a"), F.hash("_text").alias("b")))
+    copied = stored(keyed.groupBy("_key").agg(F.count("*").alias("copies")).where("copies > 1"))
+    return keyed.join(small_if_counted(copied), "_key", "left").withColumn("share", 1 / F.coalesce("copies", F.lit(1))).drop("_key", "copies")
+
+
 def disclosing_terms(rows: DataFrame, threshold: float, support: int) -> DataFrame:
     """Which terms reveal an entity, and the texts that hold them: ``_row`` and ``term``.
 
     ``rows`` has ``_row``, ``_text`` and the spans of all entities.  A term is
     evidence if at least ``support`` texts hold both it and the entity, wherever
-    in the text they stand.
+    in the text they stand.  Copies of a text count once; texts that differ
+    anywhere are different texts.
     """
-    texts = F.count("*")
-    total = rows.count()
-    holding = rows.where(F.size("entities") > 0).select(F.array_distinct(F.transform("entities", lambda x: F.xxhash64(x["value"]))).alias("held"), "_text")
-    owners = stored(holding.select(F.explode("held").alias("entity")).groupBy("entity").agg(texts.alias("with_entity")).where(F.col("with_entity") >= support))
-    pairs = holding.select("held", _terms(F.col("_text")).alias("terms")).select(F.explode("held").alias("entity"), "terms").join(small_if_counted(owners), "entity")
+    rows = _shared_by_copies(rows)
+    texts = F.round(F.sum("share"))
+    total = rows.agg(texts).first()[0] or 0.0
+    holding = rows.where(F.size("entities") > 0).select(F.array_distinct(F.transform("entities", lambda x: F.xxhash64(x["value"]))).alias("held"), "_text", "share")
+    owners = stored(holding.select(F.explode("held").alias("entity"), "share").groupBy("entity").agg(texts.alias("with_entity")).where(F.col("with_entity") >= support))
+    pairs = holding.select("held", "share", _terms(F.col("_text")).alias("terms")).select(F.explode("held").alias("entity"), "share", "terms").join(small_if_counted(owners), "entity")
     met = stored(
-        pairs.select("entity", "with_entity", F.explode("terms").alias("term"))
+        pairs.select("entity", "with_entity", "share", F.explode("terms").alias("term"))
         .groupBy("entity", "with_entity", "term").agg(texts.alias("together")).where(F.col("together") >= support)
     )
-    words = rows.select("_row", F.explode(_terms(F.col("_text"))).alias("term"))
+    words = rows.select("_row", "share", F.explode(_terms(F.col("_text"))).alias("term"))
     common = words.groupBy("term").agg(texts.alias("with_term"))
     # An entity that every text holds has no information to give away.
     content = F.log(F.lit(total) / F.col("with_entity"))
     shared = F.log(F.col("together") * F.lit(total) / (F.col("with_entity") * F.col("with_term")))
     telling = stored(met.join(common, "term").where((content > 0) & (shared >= threshold * content)).select("term").distinct())
-    return words.join(small_if_counted(telling), "term")
+    return words.join(small_if_counted(telling), "term").select("_row", "term")
 
 
 def find_private(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", threshold: float = 0.8, support: int = 5) -> DataFrame:

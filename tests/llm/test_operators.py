@@ -224,6 +224,15 @@ def test_names_right_beside_their_address_are_found(spark):
     assert all("<email>" in r.sanitized and "@" not in r.sanitized for r in found)
 
 
+def test_copies_neither_hide_nor_make_disclosing_terms(spark):
+    # A made-up person in ten texts, one of them copied, and a made-up name whose text exists only in copies.
+    rows = [(i, f"{prose(i, 12, 'klmnop')} Quibbleton {prose(i + 99, 3, 'rstuv')} q@mail.example") for i in range(10)]
+    rows += [(20 + i, rows[0][1]) for i in range(20)] + [(50 + i, "Zanderby z@mail.example") for i in range(20)]
+    rows += [(100 + i, prose(1000 + i, 40, "klmnoprstuv")) for i in range(200)]
+    found = private.find_private(spark.createDataFrame(rows, "doc_id long, text string")).where("size(term) > 0").collect()
+    assert {r.doc_id: [s.value for s in r.term] for r in found} == {i: ["Quibbleton"] for i in (*range(10), *range(20, 40))}
+
+
 def test_repetition_measures(docs, none):
     for r in repetition.repetition_quality(docs).collect():
         text = next(t or "" for i, t, *_ in ROWS if i == r.doc_id)
