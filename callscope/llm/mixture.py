@@ -13,6 +13,8 @@ source is ever sorted in one task, however large it is.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -58,6 +60,34 @@ def _same_source():
     return F.col("d.source").eqNullSafe(F.col("s.source"))
 
 
+def _walk(ranked: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The place in each source's order where the words still wanted run out.
+
+    Only documents from ``start`` on with at most ``cap`` words count.  Returns
+    ``gaps`` with that place as ``slice``, the words ``wanted`` before and those
+    still ``left`` there.
+    """
+    edge = gaps.withColumns({"wanted": F.col("left"), "slice": F.lit(0).cast("long")})
+    for level in range(1, _LEVELS + 1):
+        shift = (_LEVELS - level) * _SLICE_BITS
+        inside = F.shiftright("order", shift + _SLICE_BITS) == F.col("s.slice")
+        words = (
+            ranked.where("order is not null").alias("d")
+            .join(edge.alias("s"), _same_source() & inside & (F.col("order") >= F.col("start")) & (F.col("size") <= F.col("cap")))
+            .groupBy("d.source", "start", "cap", "wanted", "left", F.shiftright("order", shift).alias("slice"))
+            .agg(F.sum("size").alias("words"))
+        )
+        # At most 4,096 slices of one source meet in this window.
+        run = Window.partitionBy("source").orderBy("slice")
+        sums = words.withColumn("before", F.sum("words").over(run) - F.col("words"))
+        edge = stored(
+            sums.where("before < left").groupBy("source", "start", "cap", "wanted").agg(
+                F.max("slice").alias("slice"), F.max_by(F.col("left") - F.col("before"), "slice").alias("left")
+            )
+        )
+    return edge
+
+
 def mix_sources(
     docs: DataFrame,
     text: str = "text",
@@ -71,10 +101,11 @@ def mix_sources(
 
     Returns one row per input row: the id column, ``source``, ``size`` (words
     of the text), ``source_size``, ``target`` (words wanted of its source),
-    ``copies`` and ``taken`` (``copies`` times ``size``).  The document that
-    would overshoot a source's target gives way to the later one that fits the
-    remaining gap best, so a source misses its target by less than one document
-    (one set of equal rows, which are taken together).
+    ``copies`` and ``taken`` (``copies`` times ``size``).  A document that
+    would overshoot a source's target is passed over for later ones that fit,
+    and the one that fits the last gap best closes it.  So a source misses its
+    target by less than one typical document, as long as enough of them are left
+    (equal rows are taken together).
 
     The same rows and seed give the same mix.  Null and empty texts have size
     0; a null source is a source of its own.  Null ids are allowed.  Other
@@ -99,37 +130,30 @@ def mix_sources(
         .select("_id", "d.source", "size", "source_size", "target", whole.alias("whole"), F.when(chance > 0, order).alias("order"))
     )
 
-    # Walk down to the place in the order where the words still wanted run out.
-    edge = targets.select("source", (F.col("target") - whole * F.col("source_size")).alias("left"), F.lit(0).cast("long").alias("slice"))
-    for level in range(1, _LEVELS + 1):
-        shift = (_LEVELS - level) * _SLICE_BITS
-        part = F.shiftright("order", shift).alias("slice")
-        inside = F.shiftright("order", shift + _SLICE_BITS) == F.col("s.slice")
-        words = (
-            ranked.where("order is not null").alias("d")
-            .join(edge.alias("s"), _same_source() & inside)
-            .groupBy("d.source", part)
-            .agg(F.sum("size").alias("words"), F.first("left").alias("left"))
-        )
-        # At most 4,096 slices of one source meet in this window.
-        run = Window.partitionBy("source").orderBy("slice")
-        sums = words.withColumn("before", F.sum("words").over(run) - F.col("words"))
-        edge = stored(
-            sums.where("before < left").groupBy("source").agg(
-                F.max("slice").alias("slice"), F.max_by(F.col("left") - F.col("before"), "slice").alias("left")
-            )
-        )
+    # Take documents down the order until one does not fit. Pass over it, and go
+    # on with those that fit until the gap is smaller than a typical document.
+    typical = stored(sized.groupBy("source").agg(F.avg("size").alias("typical"))).alias("s")
+    gaps = targets.select("source", (F.col("target") - whole * F.col("source_size")).alias("left"), F.lit(0).cast("long").alias("start"), F.lit((1 << 63) - 1).alias("cap"))
+    passes = []
+    while not passes or not gaps.isEmpty():
+        passes.append(_walk(ranked, gaps))
+        open_gaps = passes[-1].alias("d").join(typical, _same_source()).where((F.col("left") > F.col("typical")) & ((F.col("start") == 0) | (F.col("left") < F.col("wanted"))))
+        gaps = stored(open_gaps.select("d.source", "left", F.col("slice").alias("start"), F.floor("left").alias("cap")))
+    walked = reduce(DataFrame.unionAll, passes).groupBy("source").agg(
+        F.collect_list(F.struct("start", "slice", "cap")).alias("passes"), F.min("slice").alias("first"), F.min("left").alias("left")
+    )
+    walked = stored(walked).alias("s")
+    fits = F.exists("passes", lambda x: (F.col("order") >= x["start"]) & (F.col("order") < x["slice"]) & (F.col("size") <= x["cap"]))
 
-    # Everything before the last slice is in. Of what comes after, the set of
-    # equal places whose words fit the remaining gap best closes it.
-    after = ranked.where("size > 0").alias("d").join(edge.alias("s"), _same_source() & (F.col("order") >= F.col("slice")))
-    sets = after.groupBy("d.source", "order").agg(F.sum("size").alias("words"), F.first("left").alias("left"), F.first("slice").alias("slice"))
+    # Of what was passed over or comes after, the set of equal places whose
+    # words fit the remaining gap best closes it.
+    after = ranked.where("size > 0").alias("d").join(walked, _same_source() & (F.col("order") >= F.col("first"))).where(~fits)
+    sets = after.groupBy("d.source", "order").agg(F.sum("size").alias("words"), F.first("left").alias("left"))
     miss = F.abs(F.col("left") - F.col("words"))
-    closed = sets.groupBy("source").agg(F.min(F.struct(miss.alias("miss"), "order", "left", "slice")).alias("best"))
-    last = closed.select(
-        "source", F.col("best.slice").alias("slice"), F.when(F.col("best.miss") < F.col("best.left"), F.col("best.order")).alias("closing")
-    ).alias("s")
-    extra = F.coalesce((F.col("order") < F.col("slice")) | (F.col("order") == F.col("closing")), F.lit(False)).cast("long")
+    closed = sets.groupBy("source").agg(F.min(F.struct(miss.alias("miss"), "order", "left")).alias("best"))
+    closing = closed.select("source", F.when(F.col("best.miss") < F.col("best.left"), F.col("best.order")).alias("closing")).alias("d")
+    last = walked.join(closing, _same_source(), "left").select("s.source", "passes", "closing").alias("s")
+    extra = F.coalesce(fits | F.coalesce(F.col("order") == F.col("closing"), F.lit(False)), F.lit(False)).cast("long")
     return (
         ranked.alias("d")
         .join(last, _same_source(), "left")

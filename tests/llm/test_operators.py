@@ -145,6 +145,13 @@ def test_mixture_meets_its_targets(spark, none):
     assert mixture.mix_sources(none).count() == 0
 
 
+def test_long_documents_do_not_keep_a_source_from_its_target(spark):
+    rows = [(i, "w " * (3000 if i % 400 == 7 else 10), "a") for i in range(2000)] + [(5000 + i, "w " * 10, "b") for i in range(2000)]
+    mixed = mixture.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), seed=2)
+    for r in mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect():
+        assert abs(r.taken - r.target) <= 10
+
+
 def test_packing_gives_back_every_token(docs, none):
     path = packing.default_tokenizer()
     encode = packing.WordEncoder(path).tokenizer.encode
