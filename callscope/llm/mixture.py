@@ -1,8 +1,8 @@
-"""Mixing document sources to target weights by Pareto order sampling.
+"""Mixing document sources to target weights by order sampling.
 
 Each source has a target in words.  Against its size that is a number of whole
 copies of every document plus a fraction, the inclusion probability of one more
-copy.  Documents are ranked by their random odds divided by their inclusion
+copy.  It is the same for all documents of a source, so none is favoured.  Documents are ranked by their random odds divided by their inclusion
 odds, and the first in that order are taken until the words of the extra copies
 meet the target, which makes the sample's size fixed and not random.
 
