@@ -86,7 +86,8 @@ def _listed(spans: Column) -> Column:
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the number of secrets by kind, a digest of the three basic kinds, and all spans."""
     basic = [r.kind for r in (ASSIGNED, ACCESS_KEY, HEX_KEY)]
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in basic]
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in basic]
     base = F.filter("secrets", lambda s: s["kind"].isin(basic))
     return find_secrets(documents(spark, folder)).select(
         "doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans")
