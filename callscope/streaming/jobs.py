@@ -1,29 +1,26 @@
 """Streaming jobs: raw ingest, row scoring, first-arrival dedup, alerts, and
 hourly views kept current under re-deliveries.
 
-Jobs where a newer row of a call replaces the older one keep, per call_id,
-the current version in Spark's state store (``applyInPandasWithState``).
-When a call's version changes, the state function emits a retraction of the
-old version's contribution and an insertion of the new one.  Each micro-batch
-of these deltas is written under its batch id (rewriting the same batch id on
-replay), and the view is the sum of all deltas, so late rows are counted
-whenever they arrive and a restart never double counts.
+Jobs where a newer row of a call replaces the older one keep what each call's
+current version adds to the counts in a table keyed by call_id.  Each micro-batch
+is reduced to one row per call, joined with that table, and written as changes:
+what the new versions add less what the versions they replace had added.  The
+view is the sum of all changes, so late rows are counted whenever they arrive.
+Every batch is written under its own number, so a restart never double counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..config import NEGATIVE
+from ..operators.current import latest_per_key
 from ..operators.sentiment import score_texts
 from ..plans.inputs import stand_in_flag
 from ..plans.reports import hour_of, normal_tag
 from ..sources.schemas import CALL_COLUMNS
+from .batches import BatchTable, with_keys_of
 from .sources import delivered_calls, run_available
 
 
@@ -59,62 +56,60 @@ DEDUP_COLUMNS = ["call_id", "delivery_id", "loaded_at", "call_ts", "agent_id", "
 DEDUP_SCHEMA = "call_id long, delivery_id long, loaded_at timestamp, call_ts timestamp_ntz, agent_id string, nps int, ncr int"
 
 
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches))
-    first = rows.sort_values(["loaded_at", "delivery_id"], kind="stable").head(1)
-    state.update((True,))
-    yield first[DEDUP_COLUMNS]
+def first_arrivals(spark: SparkSession, out: str) -> BatchTable:
+    """The table of calls passed on so far."""
+    return BatchTable(spark, out, DEDUP_SCHEMA, lambda rows: rows, order="call_id")
 
 
 def dedup_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                  files_per_trigger: int | None = None) -> DataFrame:
     """Pass each call on once, at its first arrival (earliest loaded_at in
-    its first batch, ties to the smaller delivery_id).  The set of seen
-    call ids lives in the state store, so it survives restarts."""
+    its first batch, ties to the smaller delivery_id).
+
+    The calls already passed on are those in the output, so nothing else needs
+    to survive a restart.
+    """
+    table = first_arrivals(spark, out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen = with_keys_of(table.rows(before=batch_id), batch, "call_id").select("call_id")
+        table.write(latest_per_key(batch, "call_id", earliest=True).join(seen, "call_id", "left_anti").select(*DEDUP_COLUMNS), batch_id)
+
     rows = delivered_calls(spark, landing, files_per_trigger).select(*DEDUP_COLUMNS)
-    firsts = rows.groupBy("call_id").applyInPandasWithState(
-        _first_arrival, DEDUP_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    run_available(firsts.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
-    return spark.read.parquet(out)
+    run_available(rows.writeStream.foreachBatch(write), checkpoint)
+    table.compact()
+    return table.rows()
 
 
 # ------------------------------------------------------------------ current-version deltas
-DELTA_SCHEMA = (
-    "hour timestamp_ntz, grp string, flag int, calls long, scored long, signed double"
-)
-STATE_SCHEMA = (
-    "loaded_at timestamp, delivery_id long, hour timestamp_ntz, grp string, flag int, scored long, signed double"
+CONTRIBUTION = ["hour", "grp", "flag", "scored", "signed"]
+DELTA_SCHEMA = "hour timestamp_ntz, grp string, flag int, calls long, scored long, signed double"
+VERSION_SCHEMA = (
+    "call_id long, loaded_at timestamp, delivery_id long, hour timestamp_ntz, grp string, flag int, scored long, "
+    "signed double, replaced struct<hour:timestamp_ntz,grp:string,flag:int,scored:long,signed:double>"
 )
 
 
-def _version_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches))
-    rows = rows.sort_values(["loaded_at", "delivery_id"], kind="stable")
-    newest = rows.iloc[-1]
-    out = []
-    if state.exists:
-        (loaded_at, delivery_id, hour, grp, flag, scored, signed) = state.get
-        if (pd.Timestamp(newest["loaded_at"]), int(newest["delivery_id"])) <= (pd.Timestamp(loaded_at), int(delivery_id)):
-            return
-        out.append((hour, grp, flag, -1, -scored, -signed))
-    hour = None if pd.isna(newest["hour"]) else pd.Timestamp(newest["hour"]).to_pydatetime()
-    grp = None if pd.isna(newest["grp"]) else str(newest["grp"])
-    new = (hour, grp, int(newest["flag"]), int(newest["scored"]), float(newest["signed"]))
-    out.append((new[0], new[1], new[2], 1, new[3], new[4]))
-    state.update((pd.Timestamp(newest["loaded_at"]).to_pydatetime(), int(newest["delivery_id"]), *new))
-    yield pd.DataFrame(out, columns=["hour", "grp", "flag", "calls", "scored", "signed"])
-
-
-def current_version_deltas(rows: DataFrame, group: F.Column, flag: F.Column, signed: F.Column,
-                           scored: F.Column) -> DataFrame:
-    """Per call, retract/insert deltas of (hour, group, flag) contributions as
-    the call's current version changes."""
-    prepared = rows.select(
+def _sum(d: DataFrame) -> DataFrame:
+    return d.groupBy("hour", "grp", "flag").agg(
+        F.sum("calls").alias("calls"), F.sum("scored").alias("scored"), F.sum("signed").alias("signed")
+    )
+
+
+def delta_table(spark: SparkSession, out: str) -> BatchTable:
+    """What each batch changed in the counts per hour, group and flag."""
+    return BatchTable(spark, out, DELTA_SCHEMA, _sum)
+
+
+def version_table(spark: SparkSession, out: str) -> BatchTable:
+    """What each call's current version adds to the counts, and what the version that it
+    replaced had added."""
+    return BatchTable(spark, f"{out}/_versions", VERSION_SCHEMA, latest_per_key, order="call_id")
+
+
+def contributions(rows: DataFrame, group: F.Column, flag: F.Column, signed: F.Column, scored: F.Column) -> DataFrame:
+    """What each row of a call would add to the counts."""
+    return rows.select(
         "call_id",
         "loaded_at",
         "delivery_id",
@@ -124,89 +119,53 @@ def current_version_deltas(rows: DataFrame, group: F.Column, flag: F.Column, sig
         scored.cast("long").alias("scored"),
         signed.cast("double").alias("signed"),
     )
-    return prepared.groupBy("call_id").applyInPandasWithState(
-        _version_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _write_deltas(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Rewriting the same batch id on replay keeps the sink exactly-once.
-        _sum(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    return write
-
-
-def run_deltas(deltas: DataFrame, out: str, checkpoint: str, compact: bool = True) -> None:
-    run_available(deltas.writeStream.foreachBatch(_write_deltas(out)), checkpoint)
-    if compact:
-        compact_deltas(deltas.sparkSession, out)
-
-
-DELTA_COLUMNS = ["hour", "grp", "flag", "calls", "scored", "signed"]
-SUMMED_SCHEMA = "hour timestamp_ntz, grp string, flag int, calls long, scored long, signed double"
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+def merge_versions(spark: SparkSession, out: str, batch: DataFrame, batch_id: int) -> None:
+    """Take one micro-batch of :func:`contributions` into the counts at ``out``.
 
-
-def _sum(d: DataFrame) -> DataFrame:
-    return d.groupBy("hour", "grp", "flag").agg(
-        F.sum("calls").alias("calls"), F.sum("scored").alias("scored"), F.sum("signed").alias("signed")
+    The newest row of each call is compared with the version that counts so
+    far.  A newer one is added to the table of versions together with what it
+    replaces; the counts change by the difference.  Both tables leave out
+    this batch's own earlier attempt, so running it again changes nothing.
+    """
+    versions = version_table(spark, out)
+    known = latest_per_key(with_keys_of(versions.rows(before=batch_id), batch, "call_id"))
+    old = known.select(
+        "call_id", F.struct("loaded_at", "delivery_id").alias("_known"), F.struct(*CONTRIBUTION).alias("replaced")
     )
+    newest = latest_per_key(batch).join(old, "call_id", "left")
+    newer = F.col("_known").isNull() | (F.struct("loaded_at", "delivery_id") > F.col("_known"))
+    versions.write(newest.filter(newer).drop("_known"), batch_id)
 
+    def change(sign: int, of: str = "") -> F.Column:
+        return F.struct(
+            *[F.col(of + c).alias(c) for c in ("hour", "grp", "flag")], F.lit(sign).cast("long").alias("calls"),
+            *[(F.col(of + c) * sign).alias(c) for c in ("scored", "signed")],
+        )
 
-def _numbered(names: list[str], prefix: str) -> dict[int, str]:
-    """Folders named ``prefix`` followed by an integer, by that integer."""
-    return {int(n[len(prefix):]): n for n in names if n.startswith(prefix) and n[len(prefix):].isdigit()}
+    both = F.array(change(1), F.when(F.col("replaced").isNotNull(), change(-1, "replaced.")))
+    changes = versions.batch(batch_id).select(F.inline(F.filter(both, lambda x: x.isNotNull())))
+    delta_table(spark, out).write(_sum(changes), batch_id)
 
 
-def _latest_snapshot(spark: SparkSession, out: str) -> int | None:
-    snaps = _numbered(_children(spark, f"{out}/_compacted"), "upto=")
-    done = [k for k, n in snaps.items() if "_SUCCESS" in _children(spark, f"{out}/_compacted/{n}")]
-    return max(done) if done else None
+def run_merges(rows: DataFrame, out: str, checkpoint: str, compact: bool = True) -> None:
+    """Merge a stream of :func:`contributions` into the counts at ``out``."""
+    spark = rows.sparkSession
+    run_available(rows.writeStream.foreachBatch(lambda batch, batch_id: merge_versions(spark, out, batch, batch_id)), checkpoint)
+    if compact:
+        compact_deltas(spark, out)
 
 
 def accumulated_deltas(spark: SparkSession, out: str) -> DataFrame:
-    """All deltas written under ``out`` so far, summed by (hour, group, flag):
-    the latest compacted snapshot plus the batches written after it."""
-    upto = _latest_snapshot(spark, out)
-    has_batches = bool(_numbered(_children(spark, out), "batch_id="))
-    parts = []
-    if upto is not None:
-        parts.append(spark.read.parquet(f"{out}/_compacted/upto={upto}").select(*DELTA_COLUMNS))
-    if has_batches:
-        d = spark.read.parquet(out)
-        if upto is not None:
-            d = d.filter(F.col("batch_id") > upto)
-        parts.append(d.select(*DELTA_COLUMNS))
-    if not parts:
-        return spark.createDataFrame([], SUMMED_SCHEMA)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return _sum(rows)
+    """All changes written under ``out`` so far, summed by (hour, group, flag)."""
+    return delta_table(spark, out).current()
 
 
 def compact_deltas(spark: SparkSession, out: str) -> None:
-    """Fold the written delta batches into one snapshot, so views read one
-    small table and only the batches after it, however long the stream runs.
-
-    The snapshot for batches up to N is the previous snapshot plus batches
-    after it; it is written under ``_compacted/upto=N`` (which readers of the
-    batches skip).  A batch replayed after a restart rewrites the same
-    content, so snapshots stay exact.  No files are removed.
-    """
-    ids = _numbered(_children(spark, out), "batch_id=")
-    if not ids:
-        return
-    top = max(ids)
-    if _latest_snapshot(spark, out) == top:
-        return
-    summed = accumulated_deltas(spark, out)
-    summed.write.mode("overwrite").parquet(f"{out}/_compacted/upto={top}")
+    """Fold the batches of changes and of versions into one snapshot each."""
+    delta_table(spark, out).compact()
+    version_table(spark, out).compact()
 
 
 def hourly_share_view(spark: SparkSession, deltas_path: str) -> DataFrame:
@@ -230,8 +189,7 @@ def hourly_share_stream(spark: SparkSession, landing: str, out: str, checkpoint:
                         files_per_trigger: int | None = None) -> DataFrame:
     """Keep the hourly anomaly share (stand-in flag) current as rows arrive."""
     rows = delivered_calls(spark, landing, files_per_trigger)
-    deltas = current_version_deltas(rows, F.lit(None).cast("string"), stand_in_flag(), F.lit(0.0), F.lit(0))
-    run_deltas(deltas, out, checkpoint)
+    run_merges(contributions(rows, F.lit(None).cast("string"), stand_in_flag(), F.lit(0.0), F.lit(0)), out, checkpoint)
     return hourly_share_view(spark, out)
 
 
@@ -253,11 +211,8 @@ def topic_sentiment_stream(spark: SparkSession, landing: str, out: str, checkpoi
     each arriving call."""
     rows = score_texts(delivered_calls(spark, landing, files_per_trigger), scorer=scorer, signed=True)
     has = F.col("num_chunks") > 0
-    deltas = current_version_deltas(
-        rows.drop("chunks", "predictions"), normal_tag(), F.lit(0), F.when(has, F.col("signed_average_score")).otherwise(0.0),
-        has.cast("long"),
-    )
-    run_deltas(deltas, out, checkpoint)
+    signed = F.when(has, F.col("signed_average_score")).otherwise(0.0)
+    run_merges(contributions(rows, normal_tag(), F.lit(0), signed, has.cast("long")), out, checkpoint)
     return topic_sentiment_view(spark, out)
 
 

@@ -13,6 +13,7 @@ from callscope.plans import inputs, reports
 from callscope.session import checkpoint_root
 from callscope.sources.schemas import CALL_COLUMNS, MEMBER_CALLS
 from callscope.streaming import jobs
+from callscope.streaming.batches import BatchTable, children, numbered
 from tables_and_rows import assert_same_rows, table_folder
 
 UTC = dt.timezone.utc
@@ -110,11 +111,11 @@ def test_real_tables_replay_once(spark, paths):
 
 def test_compacted_deltas_equal_the_batches(spark, paths):
     out, batch = _run_twice(spark, paths, lambda: jobs.hourly_share_stream(spark, paths["landing"], paths["out"], paths["ckpt"]))
-    snapshots = jobs._children(spark, paths["out"] + "/_compacted")
+    snapshots = children(spark, paths["out"] + "/_compacted")
     assert len(snapshots) == 2
     # A batch id written again (a replay after a restart) is already in the
     # latest snapshot and must not be counted twice.
-    last = max(jobs._numbered(jobs._children(spark, paths["out"]), "batch_id="))
+    last = max(numbered(children(spark, paths["out"]), "batch_id="))
     copy = paths["ckpt"] + "-replayed-batch"
     spark.read.parquet(f"{paths['out']}/batch_id={last}").write.parquet(copy)
     spark.read.parquet(copy).write.mode("overwrite").parquet(f"{paths['out']}/batch_id={last}")
@@ -122,3 +123,37 @@ def test_compacted_deltas_equal_the_batches(spark, paths):
     exp = reports.hourly_share_of(current_calls(batch).withColumn("flag", inputs.stand_in_flag()))
     assert_same_rows([tuple(r) for r in jobs.hourly_share_view(spark, paths["out"]).collect()],
                      [tuple(r) for r in exp.collect()])
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark, paths):
+    rows = spark.createDataFrame(_rows(), MEMBER_CALLS)
+    parts = [rows.filter("delivery_id = 100"), rows.filter("delivery_id = 200"), rows.filter("delivery_id = 100")]
+    none = F.lit(None).cast("string")
+    for number, part in [(0, parts[0]), (1, parts[1]), (1, parts[1]), (2, parts[2]), (2, parts[2])]:
+        batch = jobs.contributions(part, none, inputs.stand_in_flag(), F.lit(0.0), F.lit(0))
+        jobs.merge_versions(spark, paths["out"], batch, number)
+        if number == 1:
+            jobs.version_table(spark, paths["out"]).compact(before=1)  # as a long-running stream does
+    exp = reports.hourly_share_of(current_calls(rows).withColumn("flag", inputs.stand_in_flag()))
+    assert_same_rows([tuple(r) for r in jobs.hourly_share_view(spark, paths["out"]).collect()],
+                     [tuple(r) for r in exp.collect()])
+
+
+def test_no_python_runs_for_a_call(spark, paths):
+    rows = jobs.contributions(spark.createDataFrame(_rows(), MEMBER_CALLS), F.lit(None).cast("string"), inputs.stand_in_flag(), F.lit(0.0), F.lit(0))
+    stored = f"{paths['landing']}/rows"
+    rows.write.parquet(stored)
+    jobs.merge_versions(spark, paths["out"], spark.read.parquet(stored), 0)
+    seen = []
+
+    class Watched(BatchTable):
+        def write(self, rows, batch_id):
+            seen.append(rows._jdf.queryExecution().executedPlan().toString())
+            super().write(rows, batch_id)
+
+    original, jobs.BatchTable = jobs.BatchTable, Watched
+    try:
+        jobs.merge_versions(spark, paths["out"], spark.read.parquet(stored), 1)
+    finally:
+        jobs.BatchTable = original
+    assert len(seen) == 2 and not any("Python" in plan or "Pandas" in plan or "Arrow" in plan for plan in seen)
