@@ -38,15 +38,16 @@ FAILURE_PATTERN = "[a-zA-Z]{101}"
 _HITS = "(?<![a-z])(" + "|".join(POSITIVE_WORDS + NEGATIVE_WORDS + STRONG_NEGATIVE_WORDS) + ")(?![a-z])"
 
 
-def lexicon_totals(chunk: Column) -> Column:
+def lexicon_totals(chunk: Column, once: bool = False) -> Column:
     """``struct<p int, n int>``: weighted positive and negative totals of a chunk.
+    With ``once``, a word counts once however often it occurs.
 
     One native regular-expression scan extracts the lexicon words the chunk
     holds; only those few hits are weighed, not every token.
     """
     hits = F.regexp_extract_all(F.lower(chunk), F.lit(_HITS), 1)
     return F.aggregate(
-        hits,
+        F.array_distinct(hits) if once else hits,
         F.struct(F.lit(0).alias("p"), F.lit(0).alias("n")),
         lambda acc, w: F.struct(
             (acc["p"] + F.when(w.isin(POSITIVE_WORDS), 1).otherwise(0)).alias("p"),
@@ -75,13 +76,13 @@ def lexicon_prediction(chunk: Column, inject_failures: bool = True) -> Column:
     return prediction_from_totals(chunk, lexicon_totals(chunk), inject_failures)
 
 
-def lexicon_scorer(inject_failures: bool = True):
+def lexicon_scorer(inject_failures: bool = True, once: bool = False):
     """A scorer: maps an ``array<string>`` chunk column to an array of
     predictions.  Each chunk's totals are counted once, then turned into a
     label and a confidence."""
 
     def score(chunks: Column) -> Column:
-        totals = F.transform(chunks, lambda c: F.struct(c.alias("c"), lexicon_totals(c).alias("t")))
+        totals = F.transform(chunks, lambda c: F.struct(c.alias("c"), lexicon_totals(c, once).alias("t")))
         return F.transform(totals, lambda x: prediction_from_totals(x["c"], x["t"], inject_failures))
 
     return score

@@ -20,6 +20,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -193,6 +194,7 @@ class Forest:
     sample_size: int
     max_depth: int
     tags: list[str]  # those that nodes split on; feature d + j is the j-th of them
+    mean_path: np.ndarray  # of the training rows that passed each node
     offset: float | None = None
 
     @classmethod
@@ -205,6 +207,11 @@ class Forest:
         leaf_path = nodes["depth"].to_numpy(float) + average_path_length(nodes["size"].to_numpy())
         roots = np.flatnonzero(nodes["node_id"].to_numpy() == 0)
         tags = sorted(nodes["tag"].dropna().unique())
+        mean_path, size, depth = leaf_path.copy(), nodes["size"].to_numpy(float), nodes["depth"].to_numpy()
+        for level in range(int(depth.max()) - 1 if len(nodes) else -1, -1, -1):  # children before their parents
+            at = np.flatnonzero((depth == level) & (left >= 0))
+            a, b = left[at].astype(np.int64), right[at].astype(np.int64)
+            mean_path[at] = (size[a] * mean_path[a] + size[b] * mean_path[b]) / size[at]
         return cls(
             feature=nodes["feature"].to_numpy(np.int64) + nodes["tag"].map({t: j for j, t in enumerate(tags)}).fillna(0).to_numpy(np.int64),
             threshold=nodes["threshold"].to_numpy(float),
@@ -215,6 +222,7 @@ class Forest:
             sample_size=sample_size,
             max_depth=int(nodes["depth"].max()) if len(nodes) else 0,
             tags=tags,
+            mean_path=mean_path,
         )
 
     def raw_scores(self, x: np.ndarray, cats: np.ndarray | None = None) -> np.ndarray:
@@ -226,9 +234,17 @@ class Forest:
         m = x.shape[0]
         if m == 0 or self.roots.size == 0:
             return np.zeros(m)
-        d = x.shape[1]
         node = np.tile(self.roots, (m, 1))
-        rows = np.arange(m)[:, None]
+        for node, _ in self._walk(x, cats):
+            pass
+        return self._score(self.leaf_path[node].mean(axis=1))
+
+    def _walk(self, x: np.ndarray, cats: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The nodes that the rows reach in all trees, one step further each time, and the
+        features split on to get there (-1 where a row had already reached a leaf)."""
+        d = x.shape[1]
+        node = np.tile(self.roots, (x.shape[0], 1))
+        rows = np.arange(x.shape[0])[:, None]
         for _ in range(self.max_depth + 1):
             f = self.feature[node]
             inner = f >= 0
@@ -240,12 +256,44 @@ class Forest:
                 val = np.where(numeric, val, (cats[:, None] == (f - d)).astype(float))
             nxt = np.where(val <= self.threshold[node], self.left[node], self.right[node])
             node = np.where(inner, nxt, node)
-        mean_path = self.leaf_path[node].mean(axis=1)
+            yield node, f
+
+    def _score(self, mean_path: np.ndarray) -> np.ndarray:
         c = float(average_path_length([self.sample_size])[0])
         if c == 0.0:
-            return np.full(m, -1.0)
+            return np.full(len(mean_path), -1.0)
         return -np.power(2.0, -mean_path / c)
 
+    def shares(self, x: np.ndarray, cats: np.ndarray | None = None) -> tuple[float, np.ndarray]:
+        """How each row's raw score comes about: a baseline, and what each numeric feature and
+        (in the last column) the tag add to it.
+
+        A split moves a row from a node to one of its children.  The change in the
+        mean path of the training rows there is credited to the feature split on.
+        Credits add up to the row's path length less that of all rows, and are
+        scaled so that they also add up in the score.
+        """
+        m, d = x.shape
+        credit = np.zeros((m, d + 1))
+        if m == 0 or self.roots.size == 0:
+            return 0.0, credit
+        before = np.tile(self.roots, (m, 1))
+        for node, f in self._walk(x, cats):
+            row, tree = np.nonzero(f >= 0)
+            moved = self.mean_path[node] - self.mean_path[before]
+            np.add.at(credit, (row, np.minimum(f[row, tree], d)), moved[row, tree] / self.roots.size)
+            before = node
+        start = float(self.mean_path[self.roots].mean())
+        total = credit.sum(axis=1)
+        baseline = float(self._score(np.array([start]))[0])
+        c = float(average_path_length([self.sample_size])[0])
+        if c == 0.0:
+            return baseline, np.zeros_like(credit)
+        # The score's mean slope between the baseline's path length and the row's own.
+        flat = np.abs(total) < 1e-9
+        slope = np.where(flat, -baseline * np.log(2) / c, (self._score(start + total) - baseline) / np.where(flat, 1.0, total))
+        return baseline, credit * slope[:, None]
+
 
 def collect_forest(nodes: DataFrame, sample_size: int) -> Forest:
     """Bring the node table to the driver; its size is bounded by
@@ -282,6 +330,23 @@ def with_raw_scores(df: DataFrame, forest: Forest, vector: str = "features", out
     return df.withColumn(out, compact(F.col(vector), F.col(cat)))
 
 
+def with_score_shares(df: DataFrame, forest: Forest, vector: str, cat: str, out: str = "shares") -> DataFrame:
+    """Adds what each numeric feature and, last, the tag add to a row's raw score, see
+    :meth:`Forest.shares`.  Features are in compact form."""
+    bc = df.sparkSession.sparkContext.broadcast(dict(vars(forest)))
+
+    @F.pandas_udf("array<double>")
+    def shares(vectors: pd.Series, cats: pd.Series) -> pd.Series:
+        f = Forest(**bc.value)
+        if len(vectors) == 0:
+            return pd.Series([], dtype=object)
+        x = np.stack([np.asarray(v, dtype=float) for v in vectors])
+        codes = cats.map({t: j for j, t in enumerate(f.tags)}).fillna(-1).to_numpy(np.int64)
+        return pd.Series(list(f.shares(x, codes)[1]))
+
+    return df.withColumn(out, shares(F.col(vector), F.col(cat)))
+
+
 def score_offset(scored: DataFrame, contamination: float = CONTAMINATION, raw: str = "raw_score") -> float:
     """Exact linearly interpolated ``contamination`` quantile of the raw scores."""
     rows = exact_quantiles(scored, [], raw, [contamination]).collect()

@@ -10,10 +10,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import CONTAMINATION, FOREST_SAMPLE, FOREST_SEED, FOREST_TREES
+from ..config import CONTAMINATION, FOREST_SAMPLE, FOREST_SEED, FOREST_TREES, NUMERIC_FEATURES
 from ..operators import features as FE
 from ..operators import iforest as IF
 from ..session import checkpoint_root, scratch_path
@@ -252,17 +253,60 @@ def planted_incident_recall(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def flag_anomalous_calls(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def flag_all(scored: DataFrame) -> tuple[DataFrame, AnomalyModel]:
+    """Fit a detector at 1% contamination on scored calls and flag each of them.
+
+    The calls are written once with their scores, so each text is scored once;
+    the fit reads the narrow columns of that table.
+    """
+    spark = scored.sparkSession
+    place = scratch_path(spark, "scored_calls")
+    write_table(scored, place)
+    table = read_table(spark, place)
+    _, model, _ = fit_detector(table.select(*DETECTOR_COLUMNS))
+    return score_with_model(table, model).drop("raw_score"), model
+
+
+def flag_anomalous_calls(spark: SparkSession, folder: str, out: str | None = None, scorer=None) -> DataFrame:
     """Whole anomaly job: score current calls, fit at 1% contamination, flag
     and score every call, write the flagged table and return it."""
-    _, model, _ = fit_detector(_scored(spark, folder))
-    # The fit reads narrow columns; texts pass once, on their way to the table.
-    table = score_with_model(inputs.scored_current(spark, folder), model).drop("raw_score")
+    table, _ = flag_all(inputs.scored_current(spark, folder, scorer))
     out = out or scratch_path(spark, "flagged_calls")
     write_table(table, out, mode="overwrite")
     return read_table(spark, out)
 
 
+#: Detector inputs in the order that breaks ties of equal shares.
+DETECTOR_INPUTS = ["app_tag", *NUMERIC_FEATURES]
+
+
+def explain_scores(scored: DataFrame, model: AnomalyModel) -> DataFrame:
+    """How much each detector input adds to a call's ``anomaly_score``.
+
+    One row per call and input: ``share`` (negative makes the call more
+    anomalous), ``rank_no`` from the most anomalous input on, the ``baseline``
+    that all calls share, and the ``anomaly_score``, which is the baseline plus
+    all shares.
+    """
+    pre, forest = model.preprocessor, model.forest
+    rows = scored.select("call_id", "anomaly_score", pre.numeric_vector().alias("_num"), pre.indicator_tag().alias("_cat"))
+    baseline = forest.shares(np.zeros((1, len(pre.numeric))), np.array([-1]))[0] - model.offset
+    place = {name: i for i, name in enumerate(pre.numeric)} | {"app_tag": len(pre.numeric)}
+    credits = F.array(
+        *[F.struct(F.col("shares")[place[c]].alias("share"), F.lit(i).alias("i"), F.lit(c).alias("input")) for i, c in enumerate(DETECTOR_INPUTS)]
+    )
+    ranked = IF.with_score_shares(rows, forest, "_num", "_cat").select("call_id", "anomaly_score", F.posexplode(F.array_sort(credits)).alias("at", "x"))
+    return ranked.select(
+        "call_id", "x.input", "x.share", (F.col("at") + 1).alias("rank_no"), F.lit(float(baseline)).alias("baseline"), "anomaly_score"
+    )
+
+
+def explain_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Say why each flagged call is anomalous: the share of every detector input in its score."""
+    flagged, model = flag_all(inputs.scored_current(spark, folder))
+    return explain_scores(flagged.filter("AnomalyFlag = 1"), model)
+
+
 def _forest_flagged(spark: SparkSession, folder: str) -> DataFrame:
     scored = _scored(spark, folder)
     flagged, _, _ = fit_detector(scored)

@@ -10,7 +10,7 @@ from ..operators.sentiment import latest_successful_signals
 from ..session import scratch_path
 from ..sources.tables import read_table, write_table
 from . import inputs
-from .anomaly import DETECTOR_COLUMNS, fit_detector, score_with_model
+from .anomaly import flag_all
 from .reports import member_status, normal_tag
 
 MART_COLUMNS = [
@@ -20,7 +20,7 @@ MART_COLUMNS = [
 ]
 
 
-def publish_call_mart(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+def publish_call_mart(spark: SparkSession, folder: str, table: str | None = None, scorer=None) -> DataFrame:
     """Join current calls with the roster, the hosted model's verdicts, sentiment
     and anomaly flags, and publish them as the catalog table ``table``
     (``schema.table``), replacing its rows and columns.
@@ -33,14 +33,12 @@ def publish_call_mart(spark: SparkSession, folder: str, table: str | None = None
         schema = place.rsplit("/", 1)[1].replace("-", "_")
         spark.sql(f"CREATE SCHEMA {schema} LOCATION '{place}'")
         table = f"{schema}.call_mart"
-    scored = inputs.scored_current(spark, folder)
-    _, model, _ = fit_detector(scored.select(*DETECTOR_COLUMNS).checkpoint(eager=True))
+    flagged, _ = flag_all(inputs.scored_current(spark, folder, scorer))
     clean, status = member_status()
     verdicts = latest_successful_signals(inputs.signals(spark, folder)).select("call_id", F.col("label").alias("endpoint_label"))
     roster = latest_per_key(inputs.agents(spark, folder), "agent_id", ("start_date",))
     wide = (
-        score_with_model(scored, model)
-        .withColumns({"member_clean": clean, "member_status": status, "tag": normal_tag()})
+        flagged.withColumns({"member_clean": clean, "member_status": status, "tag": normal_tag()})
         .join(verdicts, "call_id", "left")
         .join(roster.select("agent_id", "agent_name", "team", "site"), "agent_id", "left")
         .select(*MART_COLUMNS)
