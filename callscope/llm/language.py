@@ -6,8 +6,8 @@ it looks like, learned transitions how likely the language changes between two
 words, and forward-backward gives each word's probabilities (Lafferty et al.
 2001).  A text's language is the one that most of its words have.
 
-Words are labelled in chains of at most 64, all chains of a batch at once; what
-lies further away has no say in a word's language.
+Long texts are labelled in stretches, all stretches of a batch at once.  Each
+begins and ends some words early and late, so that every word has its context.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from callscope.llm import arrays
 from callscope.llm.tables import documents, held_out, labelled_sample
 
-SAMPLE_ROWS = 4000
+SAMPLE_ROWS, SAMPLE_CHARS = 4000, 4_000_000
 CHAIN = 64
+CORE, EDGE = 192, 32  # words that a stretch labels, and the words of context on both sides
 UNKNOWN = "und"
 
 _BUCKET_BITS = 16
@@ -88,34 +89,43 @@ class LanguageModel:
         owner, buckets = word_features(data, starts[first], ends[first])
         scores = np.stack([np.bincount(owner, w[buckets], len(first)) for w in self.weights], axis=1).astype(np.float32)
         size = np.diff(texts)
-        chains = -(-size // CHAIN)
-        place = np.arange(len(starts)) - np.repeat(texts[:-1], size)
-        at = place % CHAIN, np.repeat(np.cumsum(chains) - chains, size) + place // CHAIN
-        emissions = np.zeros((CHAIN, int(chains.sum()), len(self.languages)), np.float32)
+        stretches = -(-size // CORE)
+        text = np.repeat(np.arange(len(size)), stretches)
+        first_of = np.cumsum(stretches) - stretches
+        core = (np.arange(len(text)) - first_of[text]) * CORE
+        low, high = np.maximum(core - EDGE, 0), np.minimum(core + CORE + EDGE, size[text])
+
+        length = high - low
+        chain = np.repeat(np.arange(len(text)), length)
+        at = np.arange(len(chain)) - np.repeat(np.cumsum(length) - length, length)
+        emissions = np.zeros((int(length.max(initial=1)), len(text), len(self.languages)), np.float32)
         real = np.zeros(emissions.shape[:2], bool)
-        emissions[at] = scores[word]
-        real[at] = True
-        return forward_backward(emissions, real, self.transitions)[at], texts
+        emissions[at, chain] = scores[word[(texts[:-1][text] + low)[chain] + at]]
+        real[at, chain] = True
+        place = np.arange(len(starts)) - np.repeat(texts[:-1], size)
+        own = np.repeat(first_of, size) + place // CORE
+        return forward_backward(emissions, real, self.transitions)[place - low[own], own], texts
 
 
-def fit_chains(excerpts: list[str], languages: list[str], passes: int = 4, seed: int = 42) -> LanguageModel:
-    """Learn from excerpts in one language each, joined into chains that switch between them."""
+def fit_chains(whole: list[str], languages: list[str], passes: int = 4, seed: int = 42) -> LanguageModel:
+    """Learn from texts in one language each, cut up and joined into chains that switch between them."""
     known = sorted(set(languages))
     order = {name: k for k, name in enumerate(known)}
     weights, transitions = np.zeros((len(known), 1 << _BUCKET_BITS)), np.zeros((len(known), len(known)))
-    data, _, starts, ends, texts = arrays.letter_runs(pa.array(excerpts, pa.string()))
+    data, _, starts, ends, texts = arrays.letter_runs(pa.array(whole, pa.string()))
     if len(known) < 2 or not len(starts):
         return LanguageModel(known, weights, transitions)
-    owner, buckets = word_features(data, starts, ends)
+    _, first, word = np.unique(arrays.word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    owner, buckets = word_features(data, starts[first], ends[first])
     by_word = np.argsort(owner, kind="stable")
     owner, buckets = owner[by_word], buckets[by_word]
-    bounds = np.searchsorted(owner, np.arange(len(starts) + 1))
+    bounds = np.searchsorted(owner, np.arange(len(first) + 1))
     label = np.repeat([order[x] for x in languages], np.diff(texts))
 
     rng = np.random.default_rng(seed)
     squares, move_squares = np.full(weights.shape, 1e-6), np.full(transitions.shape, 1e-6)
     for _ in range(passes):
-        # Runs of 4 to 40 words from all excerpts, in random order: the text switches where they meet.
+        # Runs of 4 to 40 words from all texts, in random order: the text switches where they meet.
         cuts = np.unique(np.concatenate([texts[:-1], np.cumsum(rng.integers(4, 41, len(starts) // 4))]))
         cuts = cuts[cuts < len(starts)]
         pieces = np.split(np.arange(len(starts)), cuts[1:])
@@ -124,9 +134,10 @@ def fit_chains(excerpts: list[str], languages: list[str], passes: int = 4, seed:
         for at in range(0, len(chains), 64):
             part = chains[at : at + 64].T
             flat = part.ravel()
-            count = bounds[flat + 1] - bounds[flat]
+            kind = word[flat]
+            count = bounds[kind + 1] - bounds[kind]
             place = np.repeat(np.arange(len(flat)), count)
-            used = buckets[np.repeat(bounds[flat] - np.cumsum(count) + count, count) + np.arange(len(place))]
+            used = buckets[np.repeat(bounds[kind] - np.cumsum(count) + count, count) + np.arange(len(place))]
             scores = np.stack([np.bincount(place, w[used], len(flat)) for w in weights], axis=1).reshape(*part.shape, -1)
             moves = np.zeros_like(transitions)
             chances = forward_backward(scores, np.ones(part.shape, bool), transitions, moves)
@@ -145,25 +156,12 @@ def fit_chains(excerpts: list[str], languages: list[str], passes: int = 4, seed:
     return LanguageModel(known, weights.astype(np.float32), transitions)
 
 
-def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two stretches of words of each text, from places that its length decides."""
-    for part in arrays.text_slices(batches, "_text"):
-        data, _, starts, ends, texts = arrays.letter_runs(part["_text"])
-        raw, rows, found = data.tobytes(), [], []
-        for row, (low, high) in enumerate(zip(texts[:-1].tolist(), texts[1:].tolist(), strict=True)):
-            for first in {low, low + max(0, high - low - CHAIN) * 2 // 3} if high > low else ():
-                rows.append(row)
-                found.append(raw[starts[first] : ends[min(first + CHAIN, high) - 1]])
-        row = pa.array(rows, pa.int64())
-        yield pa.RecordBatch.from_arrays([part["_id"].take(row), part["_label"].take(row), pa.array(found, pa.binary()).cast(pa.string())], names=["_id", "_label", "excerpt"])
-
-
-def fit_language(docs: DataFrame, free, text: str = "text", doc_id: str = "doc_id", lang: str = "lang", rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Learn from excerpts of at most ``rows`` texts with a known language."""
-    sample = labelled_sample(docs, docs, text, doc_id, lang, rows, free)
-    id_type = docs.schema[doc_id].dataType.simpleString()
-    found = sample.mapInArrow(_excerpts, f"_id {id_type}, _label string, excerpt string").toArrow().sort_by([("_id", "ascending"), ("excerpt", "ascending")])
-    return fit_chains(found["excerpt"].to_pylist(), found["_label"].to_pylist())
+def fit_language(docs: DataFrame, free, text: str = "text", doc_id: str = "doc_id", lang: str = "lang", rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> LanguageModel:
+    """Learn from a bounded sample of whole texts with a known language, see :func:`labelled_sample`.
+    Every language is in it, however rare."""
+    sample = labelled_sample(docs, docs, text, doc_id, lang, rows, free, chars=chars).where("_text is not null")
+    found = sample.select("_id", "_text", "_label").toArrow().sort_by([("_id", "ascending"), ("_text", "ascending")])
+    return fit_chains(found["_text"].to_pylist(), found["_label"].to_pylist())
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -175,10 +173,10 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     shares, as is every text if nothing could be learned.  Repeated rows
     agree.  Ids may be null; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))  # plain arrays, so workers need not have this package
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = LanguageModel(**shared.value)
         for part in arrays.text_slices(batches, "_text"):
             chances, texts = model.word_probabilities(part["_text"])
             sums = np.diff(np.concatenate([np.zeros((1, len(model.languages))), np.cumsum(chances, axis=0)])[texts], axis=0)

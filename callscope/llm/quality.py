@@ -68,7 +68,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in arrays.text_slices(batches, "_text"):
         buckets, bounds = text_features(part["_text"])
         lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(buckets.astype(np.int32)))
-        yield pa.RecordBatch.from_arrays([part["_id"], part["_label"], lists], names=["_id", "_label", "buckets"])
+        yield pa.RecordBatch.from_arrays([part["_id"], part["_label"], part["_weight"], lists], names=["_id", "_label", "_weight", "buckets"])
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,7 @@ class LinearModel:
         return logistic(self.slope * sums / np.sqrt(np.maximum(sizes, 1)) + self.shift)
 
 
-def fit_linear(texts: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, passes: int = 12, seed: int = 42) -> LinearModel:
+def fit_linear(texts: list[np.ndarray], labels: np.ndarray, weight: np.ndarray, cost: float = 1.0, passes: int = 12, seed: int = 42) -> LinearModel:
     """Fit on bucket lists and 0/1 labels; with one class only, every score is that class's share."""
     size = 1 << BUCKET_BITS
     total = len(labels)
@@ -113,16 +113,16 @@ def fit_linear(texts: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, p
                 weights[texts[i]] += (moved - dual[i]) * signs[i] * values[i]
                 dual[i] = moved
     margins = np.array([v @ weights[t] for v, t in zip(values, texts, strict=True)])
-    return LinearModel((weights * ratios).astype(np.float32), *logistic_curve(margins, labels))
+    return LinearModel((weights * ratios).astype(np.float32), *logistic_curve(margins, labels, weight))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, free, text: str = "text", doc_id: str = "doc_id", label: str = "quality", rows: int = SAMPLE_ROWS) -> LinearModel:
-    """Learn from at most ``rows`` labelled texts, whose features (not texts) reach the driver."""
+    """Learn from a bounded sample of whole texts, see :func:`labelled_sample`; their features reach the driver."""
     sample = labelled_sample(docs, labels, text, doc_id, label, rows, free)
     kinds = {f.name: f.dataType.simpleString() for f in sample.schema}
-    found = sample.mapInArrow(_features, f"_id {kinds['_id']}, _label {kinds['_label']}, buckets array<int>").toArrow().sort_by("_id")
+    found = sample.mapInArrow(_features, f"_id {kinds['_id']}, _label {kinds['_label']}, _weight double, buckets array<int>").toArrow().sort_by("_id")
     texts = [row.values.to_numpy().astype(np.int64) for row in found["buckets"]]
-    return fit_linear(texts, found["_label"].to_numpy().astype(np.int64))
+    return fit_linear(texts, found["_label"].to_numpy().astype(np.int64), found["_weight"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: LinearModel, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -132,11 +132,12 @@ def score_quality(docs: DataFrame, model: LinearModel, text: str = "text", doc_i
     that nothing is known about.  Rows are scored one by one, so repeated rows
     agree.  Ids may be null; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))  # plain arrays, so workers need not have this package
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = LinearModel(**shared.value)
         for part in arrays.text_slices(batches, "_text"):
-            scores = shared.value.scores(*text_features(part["_text"]))
+            scores = model.scores(*text_features(part["_text"]))
             yield pa.RecordBatch.from_arrays([part["_id"], pa.array(scores)], names=["_id", "score"])
 
     id_type = docs.schema[doc_id].dataType.simpleString()
