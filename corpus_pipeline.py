@@ -23,13 +23,17 @@ from callscope.session import scratch_path
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """The documents with a unique id per row, in the order of ``doc_id``, and the name of that column.
 
-    The id holds the row's place in its file, so it is the same at every read.
+    Rows with one ``doc_id`` come in the order of a hash of their contents.  Only
+    equal rows, of which any may stay, are told apart by their place in the files, so
+    what a stage keeps does not depend on where the files lie.
     """
     name = "_row"
     while name in docs.columns:
         name += "_"
     place = docs.metadataColumn("_metadata")
-    return docs.withColumn(name, F.struct("doc_id", F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("place"))), name
+    contents = F.xxhash64("text", "lang", "source")
+    number = F.struct("doc_id", contents.alias("contents"), F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("place"))
+    return docs.withColumn(name, number), name
 
 
 def _without(docs: DataFrame, row: str, gone: DataFrame) -> DataFrame:
@@ -60,9 +64,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until every source has its share; a document comes once per copy taken."""
     rows, row = _numbered(docs)
-    taken = mix_sources(rows, doc_id=row).where("copies > 0").select(F.col(row).alias("_taken"), F.sequence(F.lit(1).cast("long"), "copies").alias("_copies"))
-    mixed = rows.join(taken, F.struct(*(rows[row][k] for k in ("file", "place"))) == F.struct(taken["_taken.file"], taken["_taken.place"]))
-    return mixed.select(*(rows[c] for c in docs.columns), F.explode("_copies").alias(row)).drop(row)
+    taken = mix_sources(rows, doc_id=row, draw_by=("doc_id", "text")).where("copies > 0").select(F.col(row).alias("taken"), "copies")
+    same = F.struct(*(rows[row][k] for k in ("file", "place"))) == F.struct(*(taken["taken"][k] for k in ("file", "place")))
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), taken["copies"])).alias(row)
+    return rows.join(taken, same).select(*(rows[c] for c in docs.columns), copies).drop(row)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
