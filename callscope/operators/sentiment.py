@@ -155,20 +155,26 @@ def attach_scores(source: DataFrame, scores: DataFrame, key: str = "call_id",
 
 
 # ---------------------------------------------------------------- turns
+def scored_turns(calls: DataFrame, speaker: str = "Member:", key: str = "call_id", text: str = "summary",
+                 transcript: str = "transcript", width: int = CHUNK_WIDTH, scorer=None) -> DataFrame:
+    """The signed score of each of one speaker's turns (transcript lines that start with
+    ``speaker``), numbered from 0, and of the call's summary as turn -1."""
+    lines = F.filter(F.split(transcript, "\n"), lambda line: line.startswith(speaker))
+    said = F.transform(lines, lambda line, i: F.struct(i.alias("turn"), F.trim(F.substr(line, F.lit(len(speaker) + 1))).alias("said")))
+    own = F.array(F.struct(F.lit(-1).alias("turn"), F.col(text).alias("said")))
+    turns = calls.select(key, F.inline(F.concat(own, F.coalesce(said, F.array()))))
+    return score_texts(turns, "said", width, scorer).select(key, "turn", "num_chunks", "signed_average_score")
+
+
 def turn_sentiment(calls: DataFrame, speaker: str = "Member:", key: str = "call_id", text: str = "summary",
                    transcript: str = "transcript", width: int = CHUNK_WIDTH, scorer=None) -> DataFrame:
     """Sentiment of one speaker's own turns beside that of the call's summary.
 
-    A turn is a transcript line that starts with ``speaker``.  Returns per call
-    the number of turns with text, their mean signed score, that of the first
-    and of the last (null without turns), and the summary's.  The summary goes
-    along as turn -1, so each call is read, scored and grouped once.
+    Returns per call the number of turns with text, their mean signed score, that
+    of the first and of the last (null without turns), and the summary's.  The
+    summary goes along as turn -1, so each call is read, scored and grouped once.
     """
-    lines = F.filter(F.split(transcript, "\n"), lambda line: line.startswith(speaker))
-    said = F.transform(lines, lambda line, i: F.struct(i.alias("turn"), F.trim(F.substr(line, F.lit(len(speaker) + 1))).alias("said")))
-    own = F.array(F.struct(F.lit(-1).alias("turn"), F.col(text).alias("said")))
-    turns = calls.select(key, F.inline(F.concat(own, F.coalesce(said, F.array()))))
-    scored = score_texts(turns, "said", width, scorer).select(key, "turn", "num_chunks", "signed_average_score")
+    scored = scored_turns(calls, speaker, key, text, transcript, width, scorer)
     score, counts = F.col("signed_average_score"), (F.col("turn") >= 0) & (F.col("num_chunks") > 0)
     turn = F.when(counts, F.col("turn"))
     return scored.groupBy(key).agg(

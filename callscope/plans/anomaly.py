@@ -18,7 +18,7 @@ from ..config import CONTAMINATION, FOREST_SAMPLE, FOREST_SEED, FOREST_TREES, NU
 from ..operators import features as FE
 from ..operators import iforest as IF
 from ..session import checkpoint_root, scratch_path
-from ..sources.tables import read_table, write_table
+from ..sources.tables import read_table, table_exists, write_table
 from . import inputs
 from .reports import normalized_text
 
@@ -147,6 +147,28 @@ def load_detector(spark: SparkSession, path: str) -> AnomalyModel:
     return AnomalyModel(statistics, forest, settings["offset"], settings["contamination"])
 
 
+def version_path(store: str, version: int) -> str:
+    """Where a store keeps one version of the detector."""
+    return f"{store}/version_{version}"
+
+
+def publish_detector(model: AnomalyModel, nodes: DataFrame, store: str, version: int, since: dt.datetime) -> None:
+    """Add a version to a store of detectors, in force for calls loaded from ``since`` on.
+
+    The version is listed last, so readers never see half of one.  Earlier versions stay.
+    """
+    save_detector(model, nodes, version_path(store, version))
+    write_table(nodes.sparkSession.createDataFrame([(version, since)], "version int, since timestamp"), f"{store}/versions/{version}")
+
+
+def detector_versions(spark: SparkSession, store: str) -> list[tuple[int, dt.datetime]]:
+    """All published versions with the time from which each is in force, in that order."""
+    if not table_exists(spark, f"{store}/versions"):
+        return []
+    found = spark.read.schema("version int, since timestamp").option("recursiveFileLookup", "true").parquet(f"{store}/versions")
+    return [tuple(r) for r in found.orderBy("since", "version").collect()]
+
+
 def flag_with_stored_detector(spark: SparkSession, folder: str, store: str | None = None,
                               split: dt.datetime = SPLIT_TS) -> DataFrame:
     """Fit on calls before ``split`` and store the detector at ``store``; then

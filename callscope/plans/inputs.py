@@ -36,6 +36,13 @@ def current(spark: SparkSession, folder: str) -> DataFrame:
     return current_calls(calls(spark, folder))
 
 
+def halves(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the earlier half of all deliveries, and those of the others, as two runs would see them."""
+    cut = calls.agg(F.percentile_approx("delivery_id", 0.5)).first()[0]
+    early = F.col("delivery_id") <= (cut if cut is not None else 0)
+    return calls.filter(early), calls.filter(~early)
+
+
 def score_calls(df: DataFrame, width: int = CHUNK_WIDTH, scorer=None, text: str = "summary") -> DataFrame:
     """Input columns plus the five summary columns and ``signed_average_score``."""
     scored = score_texts(df, text=text, width=width, scorer=scorer, signed=True)

@@ -292,5 +292,7 @@ def incremental_rescore(spark: SparkSession, folder: str, out: str | None = None
     from ..operators.current import read_keyed
 
     out = out or scratch_path(spark, "scored_incremental")
-    rescore_changed(inputs.calls(spark, folder), out)
+    early, late = inputs.halves(inputs.calls(spark, folder))
+    for delivered in (early, early.unionByName(late)):
+        rescore_changed(delivered, out)
     return read_keyed(spark, out).select(*INCREMENTAL_COLUMNS)

@@ -82,19 +82,22 @@ def text_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 
 def quarantine_invalid_calls(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Splits current calls into clean rows (``<out>/clean=true``) and a
-    quarantine with reasons (``<out>/clean=false``) in one write; returns the
-    quarantine (call_id, reasons)."""
+    """Splits current calls into two tables: ``<out>/clean``, unchanged, and
+    ``<out>/quarantine``, those that break a rule, with the reasons.  Returns
+    the quarantine (call_id, reasons)."""
     out = out or scratch_path(spark, "quarantine")
     marked = Q.with_rule_violations(inputs.current(spark, folder))
-    T.write_table(marked.withColumn("clean", F.col("reasons").isNull()), out, partition_by=["clean"])
-    return T.read_table(spark, out).filter(~F.col("clean")).select("call_id", "reasons")
+    T.write_table(marked.filter("reasons is null").drop("reasons"), f"{out}/clean")
+    T.write_table(marked.filter("reasons is not null"), f"{out}/quarantine")
+    return T.read_table(spark, f"{out}/quarantine").select("call_id", "reasons")
 
 
 def merge_latest_calls(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Upserts all delivered rows into the keyed current-calls table."""
+    """Upserts all delivered rows into the keyed current-calls table: the earlier
+    half of the deliveries first, then the others into what is there."""
     out = out or scratch_path(spark, "current_calls")
-    upsert_latest(inputs.calls(spark, folder), out)
+    for part in inputs.halves(inputs.calls(spark, folder)):
+        upsert_latest(part, out)
     return read_keyed(spark, out).select(*CALL_COLUMNS)
 
 

@@ -36,12 +36,13 @@ class BatchTable:
 
     ``fold`` reduces the rows of several batches to what readers need of them:
     one row per key, or sums.  Folding folded rows again must change nothing.
+    Without it the table only grows, and there is nothing to compact.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    fold: Callable[[DataFrame], DataFrame]
+    fold: Callable[[DataFrame], DataFrame] | None = None
     order: str | None = None  # a column that snapshots are sorted by, so that readers skip files
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
@@ -70,13 +71,18 @@ class BatchTable:
 
     def current(self, before: int | None = None) -> DataFrame:
         """The folded rows of all batches so far, or of those before one."""
-        return self.fold(self.rows(before))
+        rows = self.rows(before)
+        return self.fold(rows) if self.fold else rows
 
-    def compact(self, before: int | None = None) -> None:
+    def compact(self, before: int | None = None, pending: int = 1) -> None:
         """Fold all batches (or those before one) into a snapshot, so that readers see one
-        table and the few batches after it, however long the stream runs."""
+        table and the few batches after it, however long the stream runs.  Fewer
+        than ``pending`` new batches are left as they are."""
+        if not self.fold:
+            return
+        upto = self._snapshot(before)
         ids = [k for k in numbered(children(self.spark, self.path), "batch_id=") if before is None or k < before]
-        if not ids or self._snapshot(before) == max(ids):
+        if sum(upto is None or k > upto for k in ids) < pending:
             return
         folded = self.current(before)
         if self.order:

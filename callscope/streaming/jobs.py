@@ -11,6 +11,8 @@ Every batch is written under its own number, so a restart never double counts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ DEDUP_SCHEMA = "call_id long, delivery_id long, loaded_at timestamp, call_ts tim
 
 def first_arrivals(spark: SparkSession, out: str) -> BatchTable:
     """The table of calls passed on so far."""
-    return BatchTable(spark, out, DEDUP_SCHEMA, lambda rows: rows, order="call_id")
+    return BatchTable(spark, out, DEDUP_SCHEMA)
 
 
 def dedup_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
@@ -77,7 +79,6 @@ def dedup_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
 
     rows = delivered_calls(spark, landing, files_per_trigger).select(*DEDUP_COLUMNS)
     run_available(rows.writeStream.foreachBatch(write), checkpoint)
-    table.compact()
     return table.rows()
 
 
@@ -163,9 +164,9 @@ def accumulated_deltas(spark: SparkSession, out: str) -> DataFrame:
 
 
 def compact_deltas(spark: SparkSession, out: str) -> None:
-    """Fold the batches of changes and of versions into one snapshot each."""
+    """Fold the batches of changes into one snapshot, and those of versions when there are many."""
     delta_table(spark, out).compact()
-    version_table(spark, out).compact()
+    version_table(spark, out).compact(pending=20)
 
 
 def hourly_share_view(spark: SparkSession, deltas_path: str) -> DataFrame:
@@ -247,3 +248,49 @@ def alert_stream(spark: SparkSession, landing: str, model, out: str, checkpoint:
     )
     run_available(flagged.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
     return spark.read.parquet(out)
+
+
+VERDICT_SCHEMA = "call_id long, delivery_id long, loaded_at timestamp, detector_version int, anomaly_score double, AnomalyFlag int"
+
+
+def newest_detector_stream(spark: SparkSession, landing: str, store: str, out: str, checkpoint: str,
+                           files_per_trigger: int | None = None, scorer=None) -> DataFrame:
+    """Score arriving calls, each by the newest detector version in force when it was loaded.
+
+    Versions are looked up in the store at every micro-batch, so a new one takes
+    over while the stream runs.  Every row gives one verdict, which names its
+    version (null before the first).  Flagged rows also go to the alert
+    table at ``<out>_alerts``.  Returns the verdicts.
+    """
+    from ..plans.anomaly import detector_versions, load_detector, score_with_model, version_path
+
+    verdicts, alerts = BatchTable(spark, out, VERDICT_SCHEMA), BatchTable(spark, f"{out}_alerts", VERDICT_SCHEMA)
+    models = {}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first, last = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        versions = detector_versions(spark, store)
+        parts = []
+        for (version, since), (_, until) in zip([(None, None), *versions], [*versions, (None, None)]):
+            if first is None or (since is not None and since > last) or (until is not None and until <= first):
+                continue
+            rows = batch
+            if since is not None:
+                rows = rows.filter(F.col("loaded_at") >= F.lit(since))
+            if until is not None:
+                rows = rows.filter(F.col("loaded_at") < F.lit(until))
+            if version is None:
+                rows = rows.withColumns({"anomaly_score": F.lit(None).cast("double"), "AnomalyFlag": F.lit(None).cast("int")})
+            else:
+                if version not in models:
+                    models[version] = load_detector(spark, version_path(store, version))
+                rows = score_with_model(rows, models[version])
+            named = rows.withColumn("detector_version", F.lit(version).cast("int"))
+            parts.append(named.select("call_id", "delivery_id", "loaded_at", "detector_version", "anomaly_score", "AnomalyFlag"))
+        if parts:
+            verdicts.write(reduce(DataFrame.unionByName, parts), batch_id)
+            alerts.write(verdicts.batch(batch_id).filter("AnomalyFlag = 1"), batch_id)
+
+    rows = score_texts(delivered_calls(spark, landing, files_per_trigger), scorer=scorer, signed=False)
+    run_available(rows.writeStream.foreachBatch(write), checkpoint)
+    return verdicts.rows()
