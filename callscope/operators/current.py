@@ -79,6 +79,8 @@ def upsert_latest(updates: DataFrame, path: str, key: str = "call_id", order: Se
         .checkpoint(eager=True)
     )
     touched = [r[0] for r in placed.select(HOME).distinct().collect()]
+    if not touched:  # no updates
+        return
     in_touched = F.col(HOME).isin([d for d in touched if d is not None])
     if None in touched:
         in_touched = in_touched | F.col(HOME).isNull()

@@ -11,7 +11,7 @@ from callscope.operators.current import current_calls, read_keyed, upsert_latest
 from callscope.operators.quality import require_columns
 from callscope.plans import inputs
 from callscope.plans import sentiment as P
-from callscope.session import checkpoint_root
+from callscope.session import checkpoint_root, scratch_path
 from callscope.sources import tables as T
 from tables_and_rows import assert_same_rows, table_folder
 
@@ -235,3 +235,12 @@ def test_a_streams_folder_is_a_table_that_only_the_stream_extends(spark, tmp_pat
         T.write_table(spark.range(9), out, mode="append")
     T.write_table(spark.range(9), out, mode="ignore")
     assert T.read_table(spark, out).count() == 3
+
+
+def test_a_merge_of_no_rows_changes_nothing(spark):
+    calls = inputs.current(spark, table_folder("sf0.001"))
+    for first in (calls, calls.limit(0)):
+        path = scratch_path(spark, "keyed")
+        for updates in (first, calls.limit(0), calls):
+            upsert_latest(updates, path)
+        assert_same_rows([tuple(r) for r in read_keyed(spark, path).select(*calls.columns).collect()], [tuple(r) for r in calls.collect()])
