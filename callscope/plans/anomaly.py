@@ -101,8 +101,8 @@ def fit_detector(scored: DataFrame, contamination: float = CONTAMINATION, trees:
     """Fit preprocessor and forest on scored calls and score them.
 
     Returns (rows with raw_score, anomaly_score and AnomalyFlag; model; nodes).
-    The reference behaviour is kept: the forest is fitted on and applied to the
-    same rows, and the offset is the contamination quantile of their scores.
+    The forest is fitted on and applied to the same rows, and the offset is the
+    contamination quantile of their scores.
     """
     feats = FE.select_features(scored)
     pre = FE.fit_preprocessor(feats)
