@@ -112,9 +112,9 @@ def test_longer_documents_are_likelier_to_be_taken(spark):
         assert abs(extra - r.chance) < 5 * np.sqrt(r.chance * (1 - r.chance) / r.n)
 
 
-def test_equal_rows_without_ids_still_meet_the_targets(spark, docs_like_columns=("order", "left", "s", "d")):
+def test_equal_rows_without_ids_still_meet_the_targets(spark):
     docs = spark.range(30_000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("a b c").alias("text"), F.when(F.col("id") < 9000, "a").otherwise("b").alias("source"))
-    docs = docs.withColumns({c: F.lit("x") for c in docs_like_columns})
+    docs = docs.withColumns({c: F.lit("x") for c in ("order", "left", "s", "d")})
     for r in mixture.mix_sources(docs).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect():
         assert abs(r.taken - r.target) < 0.001 * r.target
 
