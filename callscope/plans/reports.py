@@ -3,8 +3,8 @@ the dashboard breakdowns and the investigation lists.
 
 Unless a flag column is passed in, reports use the rule-based stand-in flag
 (both survey answers at most 2), so they can be read apart from the forest.
-Every report aggregates with map-side partial aggregation; small lookup
-tables (the agent roster) are broadcast.
+Every report aggregates with map-side partial aggregation; Spark broadcasts
+lookup tables (the agent roster) when their size is small.
 """
 
 from __future__ import annotations
@@ -198,8 +198,7 @@ def agent_scorecard_of(scored: DataFrame, agents: DataFrame, flag: str = "flag")
             F.sum(F.col(flag)).cast("long").alias("flagged"),
         )
     )
-    # The roster is a fixed, small table.
-    roster = F.broadcast(agents.select("agent_id", "agent_name", "team", "site"))
+    roster = agents.select("agent_id", "agent_name", "team", "site")
     return per_agent.join(roster, "agent_id", "left").select(
         "agent_id", "agent_name", "team", "site", "calls", "surveyed", "mean_nps", "mean_ncr", "fcr_rate",
         "mean_signed", "flagged",
@@ -213,7 +212,7 @@ def agent_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_team_of(calls: DataFrame, agents: DataFrame, flag: str = "flag") -> DataFrame:
     """Calls, mean NPS and flagged calls per site and team, per site, and in total."""
-    roster = F.broadcast(agents.select("agent_id", "site", "team"))
+    roster = agents.select("agent_id", "site", "team")
     j = calls.filter(F.col("agent_id").isNotNull()).join(roster, "agent_id", "inner")
     g = j.groupingSets([[F.col("site"), F.col("team")], [F.col("site")], []], "site", "team").agg(
         F.count(F.lit(1)).alias("calls"),
