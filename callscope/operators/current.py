@@ -7,7 +7,7 @@ highest ``delivery_id``; rows still tied are exact copies.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,24 +57,33 @@ def upsert_latest(updates: DataFrame, path: str, key: str = "call_id", order: Se
     dates, not the table.  Merging the same rows again, or deliveries out of
     order, leaves the same rows.
     """
-    spark = updates.sparkSession
     home_col = home if home is not None else F.to_date(F.col("call_ts"))
-    winners = latest_per_key(updates, key, order)
+    winners = latest_per_key(updates, key, order).withColumn(HOME, home_col)
+
+    def merge(existing: DataFrame, placed: DataFrame) -> DataFrame:
+        return latest_per_key(existing.unionByName(placed, allowMissingColumns=True), key, order)
+
+    merge_by_home(winners, path, key, merge)
+
+
+def merge_by_home(updates: DataFrame, path: str, key: str, merge: Callable[[DataFrame, DataFrame], DataFrame],
+                  start: Callable[[DataFrame], DataFrame] = lambda rows: rows, one_row: str = "true") -> None:
+    """Merge ``updates`` into a table partitioned by the home date of each key.
+
+    ``updates`` name each key's home, should it be new, in the column ``_home_date``.
+    ``start`` makes the table's first rows from them, and ``merge`` its rows from those of the
+    touched partitions and the updates.  If a key has several rows, ``one_row`` is a condition that one of them meets.
+    """
+    spark = updates.sparkSession
     if not _has_data(spark, path):
-        (
-            winners.withColumn(HOME, home_col)
-            .hint("rebalance", HOME)
-            .write.mode("overwrite")
-            .partitionBy(HOME)
-            .parquet(path)
-        )
+        start(updates).hint("rebalance", HOME).write.mode("overwrite").partitionBy(HOME).parquet(path)
         return
     checkpoint_root(spark)
     table = read_table(spark, path)
-    homes = table.select(key, F.col(HOME).alias("_old_home"), F.lit(True).alias("_found"))
+    homes = table.filter(one_row).select(key, F.col(HOME).alias("_old_home"), F.lit(True).alias("_found"))
     placed = (
-        winners.join(homes, key, "left")
-        .withColumn(HOME, F.when(F.col("_found"), F.col("_old_home")).otherwise(home_col))
+        updates.join(homes, key, "left")
+        .withColumn(HOME, F.when(F.col("_found"), F.col("_old_home")).otherwise(F.col(HOME)))
         .drop("_old_home", "_found")
         .checkpoint(eager=True)
     )
@@ -84,8 +93,7 @@ def upsert_latest(updates: DataFrame, path: str, key: str = "call_id", order: Se
     in_touched = F.col(HOME).isin([d for d in touched if d is not None])
     if None in touched:
         in_touched = in_touched | F.col(HOME).isNull()
-    existing = table.filter(in_touched)
-    merged = latest_per_key(existing.unionByName(placed, allowMissingColumns=True), key, order)
+    merged = merge(table.filter(in_touched), placed)
     # The merge reads the partitions it rewrites, so stage it first.
     staged = scratch_path(spark, "upsert")
     merged.hint("rebalance", HOME).write.mode("overwrite").partitionBy(HOME).parquet(staged)

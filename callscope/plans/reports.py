@@ -98,11 +98,14 @@ def hourly_anomaly_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ lists
+def hides_distress(min_nps: int = 9, below: float = 0.0) -> F.Column:
+    """Whether a scored call has a good survey answer though its text reads negative."""
+    return (F.col("nps") >= min_nps) & (F.col("num_chunks") > 0) & (F.col("signed_average_score") < below)
+
+
 def masked_distress_of(scored: DataFrame, min_nps: int = 9, below: float = 0.0) -> DataFrame:
     """Calls with a good survey answer whose text reads negative."""
-    return scored.filter(
-        (F.col("nps") >= min_nps) & (F.col("num_chunks") > 0) & (F.col("signed_average_score") < below)
-    ).select("call_id", "call_ts", "agent_id", "app_tag", "nps", "ncr", "signed_average_score")
+    return scored.filter(hides_distress(min_nps, below)).select("call_id", "call_ts", "agent_id", "app_tag", "nps", "ncr", "signed_average_score")
 
 
 def masked_distress(spark: SparkSession, folder: str) -> DataFrame:
