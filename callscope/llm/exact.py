@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm.tables import documents, stored
+from callscope.llm.tables import documents, small_if_counted, stored
 
 #: A chunk ends after the first of these letter and space pairs past its least length, or at its greatest length.
 CHUNKS = r"(?s).{1024,16384}?[dkmpuz] |.{1,16384}"
@@ -66,10 +66,14 @@ def exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     """
     texts = docs.select(F.col(doc_id).alias("_id"), normalized(F.col(text)).alias("_text"))
     texts = texts.select("_id", "_text", F.unhex(F.sha2("_text", 256)).alias("_sha"))
-    rows = recipes(texts, ["_id", "_sha"], "_text")
-    groups = rows.groupBy("recipe").agg(F.min("_id").alias("keep_id"), F.sum("copies").alias("group_size"))
-    each = rows.join(groups, "recipe").select(
-        "_id", "_sha", "keep_id", "group_size", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy")
+    rows = stored(recipes(texts, ["_id", "_sha"], "_text"))
+    # Most texts have no copy and meet no group.  The groups are stored, so Spark can split the rows of a frequent text.
+    groups = rows.groupBy("recipe").agg(F.min("_id").alias("_keep"), F.sum("copies").alias("_size"), F.count("*").alias("_rows"))
+    shared = small_if_counted(stored(groups.where("_rows > 1").drop("_rows")), F.size("recipe"))
+    alone = F.col("_size").isNull()
+    keep_id, group_size = F.when(alone, F.col("_id")).otherwise(F.col("_keep")), F.coalesce("_size", "copies")
+    each = rows.join(shared, "recipe", "left").select(
+        "_id", "_sha", keep_id.alias("keep_id"), group_size.alias("group_size"), F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy")
     )
     return each.select(
         F.col("_id").alias(doc_id),

@@ -62,6 +62,13 @@ def labelled_sample(
 SMALL_ROWS = 100_000
 
 
-def small_if_counted(frame: DataFrame) -> DataFrame:
-    """Mark a stored frame for broadcast if a count shows that it is small; else leave the join to Spark."""
-    return F.broadcast(frame) if frame.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS else frame
+def small_if_counted(frame: DataFrame, parts: Column | None = None) -> DataFrame:
+    """Mark a stored frame for broadcast if a count shows that it is small; else leave the join to Spark.
+
+    For rows of any length, ``parts`` is how many short rows one of them is worth.
+    """
+    if parts is None:
+        size = frame.limit(SMALL_ROWS + 1).count()
+    else:
+        size = frame.agg(F.sum(parts)).first()[0] or 0
+    return F.broadcast(frame) if size <= SMALL_ROWS else frame
