@@ -26,6 +26,8 @@ from callscope.llm.tables import documents
 
 LENGTH = 2048
 GROUP = 1024
+#: Very long documents are dealt to more groups, so that one has about so many bytes of text at most.
+GROUP_BYTES = 1 << 26
 END_ID = 1
 
 _ENDING = "</w>"
@@ -182,8 +184,9 @@ def pack_documents(
     """
     id_type = docs.schema[doc_id].dataType.simpleString()
     schema = f"_id {id_type}, start long, length long, doc_tokens long, ids binary"
-    groups = max(1, round(docs.count() / group))
     rows = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
+    number, size = rows.agg(F.count("*"), F.sum(F.octet_length("_text"))).first()
+    groups = max(1, round(number / group), (size or 0) // GROUP_BYTES)
     pieces = rows.mapInArrow(_pieces(tokenizer, length, end_id), schema)
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.lit(seed), "_id", "start", F.crc32("ids")), F.lit(groups)))
     return dealt.groupBy("_group").applyInArrow(_pack(length), f"{schema}, sequence_id long, offset long").withColumnRenamed("_id", doc_id)

@@ -174,6 +174,16 @@ def test_packing_gives_back_every_token(docs, none):
     assert packing.pack_documents(none, path).count() == 0
 
 
+def test_long_documents_are_packed_in_more_groups(docs, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_BYTES", 100)
+    pieces = packing.pack_documents(docs, packing.default_tokenizer(), length=256).collect()
+    assert len({p.sequence_id >> 32 for p in pieces}) > 1
+    used = defaultdict(int)
+    for p in pieces:
+        used[p.sequence_id] += p.length
+    assert max(used.values()) <= 256
+
+
 @pytest.mark.parametrize("text", ["İstanbul, ΣΑΣ. xΣ", "don't 's a<|endoftext|>b", "é caf́e 12a, 3.", "\x1c a\x1cb ., 한국어, ñ.", "²x ŉa ﬁ"])
 def test_word_by_word_tokens_are_those_of_the_whole_text(text):
     encoder = packing.WordEncoder(packing.default_tokenizer())
