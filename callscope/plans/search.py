@@ -30,6 +30,21 @@ def words_of(text: F.Column) -> F.Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0))
 
 
+def counted_words(rows: DataFrame, text: str) -> DataFrame:
+    """One row for each word of each text, with ``times``, how often it occurs there.
+
+    Words are counted inside their own row, so a task holds one text's words at a time.
+    """
+    kept = [c for c in rows.columns if c != text]
+    listed = rows.select(*kept, F.sort_array(words_of(F.col(text))).alias("_words"))
+    # Equal words lie side by side: where each begins, and how far it is to the next.
+    begins = F.transform("_words", lambda word, i: F.when(~word.eqNullSafe(F.get("_words", i - 1)), i))
+    begun = listed.withColumn("_begins", F.array_compact(begins))
+    runs = F.transform("_begins", lambda at, k: F.struct(
+        F.get("_words", at).alias("word"), (F.coalesce(F.get("_begins", k + 1), F.size("_words")) - at).cast("long").alias("times")))
+    return begun.select(*kept, F.inline(runs))
+
+
 def extend_index(calls: DataFrame, index: str, text: str = "transcript") -> None:
     """Take delivered calls into the index; those it has already, or has newer, are left out.
 
@@ -43,9 +58,10 @@ def extend_index(calls: DataFrame, index: str, text: str = "transcript") -> None
     known = texts.current().select("call_id", F.struct("loaded_at", "delivery_id").alias("_known"))
     newer = F.col("_known").isNull() | (F.struct("loaded_at", "delivery_id") > F.col("_known"))
     new = latest_per_key(calls).join(known, "call_id", "left").filter(newer)
-    found = new.select(*VERSION, F.explode(words_of(F.col(text))).alias("word")).groupBy("word", *VERSION).agg(F.count(F.lit(1)).alias("times"))
-    # In order of the words, so that a search skips all files and row groups without its own.
-    words.write(found.repartitionByRange("word").sortWithinPartitions("word"), batch_id)
+    found = counted_words(new.select(*VERSION, text), text).select("word", *VERSION, "times")
+    # In order of the words, so that a search skips all files and row groups without its own;
+    # the calls of a frequent word are spread over several files.
+    words.write(found.repartitionByRange("word", "call_id").sortWithinPartitions("word", "call_id"), batch_id)
     texts.write(new.select(*VERSION, "call_ts", "agent_id", F.when(F.col(text).isNotNull(), F.size(words_of(F.col(text)))).cast("long").alias("length")), batch_id)
 
 

@@ -54,6 +54,13 @@ def test_search_over_a_growing_index_matches_scoring_every_text(spark):
     assert search.search(spark, index, "absent 12").count() == 0
 
 
+def test_words_are_counted_inside_their_text(spark):
+    rows = spark.createDataFrame([(1, "gap Gap, the gap"), (2, ""), (3, None), (4, "12"), (5, "über"), (5, "the über")], "call_id long, text string")
+    found = search.counted_words(rows, "text")
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "gap", 3), (1, "the", 1), (5, "the", 1), (5, "über", 1), (5, "über", 1)]
+    assert "Aggregate" not in found._jdf.queryExecution().toString()  # no table of all words of a task
+
+
 def test_a_search_run_that_failed_halfway_is_repeated(spark, monkeypatch):
     rows = [(i, dt.datetime(2025, 5, 1, tzinfo=UTC), 1, None, None, "gap " * i) for i in range(1, 9)]
     calls = spark.createDataFrame(rows, "call_id long, loaded_at timestamp, delivery_id long, call_ts timestamp_ntz, agent_id string, transcript string")
