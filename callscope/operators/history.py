@@ -13,35 +13,37 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .current import HOME, merge_by_home
+from .current import HOME, SHARE, merge_by_home
 
 ROW = ["call_id", "loaded_at", "delivery_id"]
 
 
-def _versions(rows: DataFrame) -> DataFrame:
+def _versions(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Number the versions among stored rows (``version_no`` null for sightings) and
-    delivered ones (``_new``), and list what changed."""
-    values = [c for c in rows.columns if c not in (*ROW, "version_no", "valid_to", "changed_columns", "_new", HOME)]
-    by_call = Window.partitionBy("call_id")
+    delivered ones (``_new``), and list what changed.  ``keys`` are the columns that a call's rows share."""
+    places = [c for c in (HOME, SHARE) if c in rows.columns]
+    values = [c for c in rows.columns if c not in (*ROW, "version_no", "valid_to", "changed_columns", "_new", *places)]
+    rows = rows.withColumn("_new", F.coalesce("_new", F.lit(False)))
+    by_call = Window.partitionBy(*keys)
     # Of rows loaded at one time the last one here counts; a stored row stands above its own repetition.
     loaded = by_call.orderBy("loaded_at", "delivery_id", F.desc("_new"), F.when(F.col("_new"), F.xxhash64(*values)))
     version = F.struct(*values)
     stored = F.last(F.when(F.col("version_no").isNotNull(), version), ignorenulls=True).over(loaded.rowsBetween(Window.unboundedPreceding, 0))
     counted = rows.select(
-        *ROW, HOME, F.when(F.col("_new"), version).otherwise(stored).alias("version"), F.lead("loaded_at").over(loaded).alias("_next")
+        *ROW, *places, F.when(F.col("_new"), version).otherwise(stored).alias("version"), F.lead("loaded_at").over(loaded).alias("_next")
     ).filter(~F.col("_next").eqNullSafe(F.col("loaded_at")))
     in_time = by_call.orderBy("loaded_at")
     before = F.lag("version").over(in_time)
     changed = F.filter(F.array(*(F.when(~F.col(f"version.{c}").eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in values)), lambda c: c.isNotNull())
     compared = counted.withColumn("_before", before).select(
-        *ROW, HOME, "version", F.when(F.col("_before").isNotNull(), changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+        *ROW, *places, "version", F.when(F.col("_before").isNotNull(), changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
         (F.col("_before").isNull() | (F.size(changed) > 0)).alias("_starts"),
     )
     number = F.sum(F.col("_starts").cast("int")).over(in_time.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
-    until = F.expr("lead(if(_starts, loaded_at, null)) ignore nulls over (partition by call_id order by loaded_at)")
+    until = F.expr(f"lead(if(_starts, loaded_at, null)) ignore nulls over (partition by {', '.join(keys)} order by loaded_at)")
     kept = {"version_no": "_number", "valid_to": "_until", "changed_columns": "changed_columns"} | {c: f"version.{c}" for c in values}
     return compared.withColumns({"_number": number, "_until": until}).select(
-        *ROW, *(F.when(F.col("_starts"), F.col(c)).alias(name) for name, c in kept.items()), HOME
+        *ROW, *(F.when(F.col("_starts"), F.col(c)).alias(name) for name, c in kept.items()), *places
     )
 
 
@@ -50,15 +52,12 @@ def extend_history(calls: DataFrame, path: str) -> None:
 
     Of rows of one call with the same ``loaded_at`` the one with the highest ``delivery_id`` counts.
     """
-    home = F.to_date(F.min("call_ts").over(Window.partitionBy("call_id")))
+    first = F.min(HOME).over(Window.partitionBy("call_id"))
 
     def marked(rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"_new": F.lit(True), "version_no": F.lit(None).cast("int")})
+        return rows.withColumns({HOME: first, "_new": F.lit(True), "version_no": F.lit(None).cast("int")})
 
-    def merge(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        return _versions(stored.withColumn("_new", F.lit(False)).unionByName(marked(delivered), allowMissingColumns=True))
-
-    merge_by_home(calls.withColumn(HOME, home), path, "call_id", merge, lambda rows: _versions(marked(rows)), one_row="version_no = 1")
+    merge_by_home(calls, path, "call_id", F.to_date("call_ts"), marked, _versions, one_row="version_no = 1")
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

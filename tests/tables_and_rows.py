@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import os
+from pathlib import Path
 
 import duckdb
 
@@ -53,3 +54,9 @@ def assert_same_rows(actual, expected, tol=1e-6):
                 assert abs(x - y) <= tol * max(1.0, abs(y)), (ra, re_)
             else:
                 assert x == y, (ra, re_)
+
+
+def scratch_files(root, apart_from):
+    """All data files under the folder for passing results, but for those of one table."""
+    found = {str(f) for f in Path(root.removeprefix("file:")).rglob("*") if f.is_file()}
+    return {f for f in found if not f.startswith(apart_from.removeprefix("file:"))}

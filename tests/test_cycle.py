@@ -12,8 +12,8 @@ import brute
 from callscope.operators.current import current_calls
 from callscope.operators.history import extend_history, read_history
 from callscope.plans import cycle, inputs
-from callscope.session import scratch_path
-from tables_and_rows import assert_same_rows, duck, table_folder
+from callscope.session import checkpoint_root, scratch_path
+from tables_and_rows import assert_same_rows, duck, scratch_files, table_folder
 
 START = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
 
@@ -61,6 +61,14 @@ def test_history_of_no_calls(spark):
     assert read_history(spark, out).count() == 1
 
 
+def test_history_is_extended_in_place(spark):
+    calls, out = revised_calls(spark).checkpoint(), scratch_path(spark, "history")
+    before = scratch_files(checkpoint_root(spark), out)
+    for rest in (0, 1):
+        extend_history(calls.filter(F.col("delivery_id") % 2 == rest), out)
+    assert scratch_files(checkpoint_root(spark), out) <= before  # no second copy of the texts
+
+
 def runs_by_hand(calls, windows):
     """Replay the windows one by one over all rows taken in so far; ``windows`` maps deliveries to theirs."""
     order = sorted(set(windows.values()))
