@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 import pytest
@@ -13,7 +14,7 @@ from callscope.plans import inputs
 from callscope.plans import sentiment as P
 from callscope.session import checkpoint_root, scratch_path
 from callscope.sources import tables as T
-from tables_and_rows import assert_same_rows, table_folder
+from tables_and_rows import assert_same_rows, scratch_files, table_folder
 
 
 def _target(spark):
@@ -129,8 +130,6 @@ def test_score_calls_to_table_empty_input_keeps_schema(spark):
 
 
 def test_partitioned_export_replaces_only_written_dates(spark):
-    import datetime as dt
-
     from callscope.plans.tables import export_by_date
 
     out = _target(spark)
@@ -244,3 +243,21 @@ def test_a_merge_of_no_rows_changes_nothing(spark):
         for updates in (first, calls.limit(0), calls):
             upsert_latest(updates, path)
         assert_same_rows([tuple(r) for r in read_keyed(spark, path).select(*calls.columns).collect()], [tuple(r) for r in calls.collect()])
+
+
+@pytest.mark.parametrize("take_in", [upsert_latest])
+def test_merges_write_their_table_only(spark, take_in):
+    calls, path = inputs.calls(spark, table_folder("sf0.001")), scratch_path(spark, "keyed")
+    before = scratch_files(checkpoint_root(spark), path)
+    for part in inputs.halves(calls):
+        take_in(part, path)
+    assert scratch_files(checkpoint_root(spark), path) <= before
+    assert read_keyed(spark, path).count() == calls.select("call_id").distinct().count()
+
+
+def test_calls_without_an_id_are_one_call(spark):
+    path, day = scratch_path(spark, "keyed"), dt.datetime(2025, 5, 5)
+    for delivery in (1, 2):
+        rows = [(None, delivery, day, day + dt.timedelta(days=delivery)), (7, delivery, day, day)]
+        upsert_latest(spark.createDataFrame(rows, "call_id long, delivery_id long, loaded_at timestamp, call_ts timestamp_ntz"), path)
+    assert sorted(r.delivery_id for r in read_keyed(spark, path).collect()) == [2, 2]
