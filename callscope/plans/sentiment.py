@@ -268,11 +268,9 @@ def rescore_changed(calls: DataFrame, scored_path: str, width: int = CHUNK_WIDTH
     table.  Returns the number of calls scored.
     """
     from ..operators.current import current_calls, read_keyed, upsert_latest
-    from ..session import checkpoint_root
     from ..sources.tables import table_exists
 
     spark = calls.sparkSession
-    checkpoint_root(spark)
     cur = current_calls(calls)
     if table_exists(spark, scored_path):
         stored = read_keyed(spark, scored_path).select("call_id", F.col("loaded_at").alias("_stored_at"))
@@ -281,10 +279,9 @@ def rescore_changed(calls: DataFrame, scored_path: str, width: int = CHUNK_WIDTH
         ).drop("_stored_at")
     else:
         todo = cur
-    scored = inputs.score_calls(todo, width=width, scorer=scorer).checkpoint(eager=True)
-    n = scored.count()
+    n = todo.count()  # reads ids and load times only
     if n:
-        upsert_latest(scored, scored_path)
+        upsert_latest(todo, scored_path, complete=lambda rows: inputs.score_calls(rows, width=width, scorer=scorer))
     return n
 
 

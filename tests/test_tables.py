@@ -245,7 +245,7 @@ def test_a_merge_of_no_rows_changes_nothing(spark):
         assert_same_rows([tuple(r) for r in read_keyed(spark, path).select(*calls.columns).collect()], [tuple(r) for r in calls.collect()])
 
 
-@pytest.mark.parametrize("take_in", [upsert_latest])
+@pytest.mark.parametrize("take_in", [upsert_latest, P.rescore_changed])
 def test_merges_write_their_table_only(spark, take_in):
     calls, path = inputs.calls(spark, table_folder("sf0.001")), scratch_path(spark, "keyed")
     before = scratch_files(checkpoint_root(spark), path)
