@@ -181,6 +181,14 @@ def grow_forest(features: DataFrame, sample: DataFrame, key: str = "call_id", ve
 
 
 # ------------------------------------------------------------------ scoring
+#: Rows that walk the trees together.  Each takes several numbers per tree, so this bounds a worker's memory.
+SCORED_TOGETHER = 500
+
+
+def _slices(m: int) -> Iterator[slice]:
+    return (slice(at, at + SCORED_TOGETHER) for at in range(0, m, SCORED_TOGETHER))
+
+
 @dataclass
 class Forest:
     """Flat node arrays of all trees, small enough to broadcast."""
@@ -234,6 +242,8 @@ class Forest:
         m = x.shape[0]
         if m == 0 or self.roots.size == 0:
             return np.zeros(m)
+        if m > SCORED_TOGETHER:
+            return np.concatenate([self.raw_scores(x[at], None if cats is None else cats[at]) for at in _slices(m)])
         node = np.tile(self.roots, (m, 1))
         for node, _ in self._walk(x, cats):
             pass
@@ -277,6 +287,9 @@ class Forest:
         credit = np.zeros((m, d + 1))
         if m == 0 or self.roots.size == 0:
             return 0.0, credit
+        if m > SCORED_TOGETHER:
+            parts = [self.shares(x[at], None if cats is None else cats[at]) for at in _slices(m)]
+            return parts[0][0], np.concatenate([credits for _, credits in parts])
         before = np.tile(self.roots, (m, 1))
         for node, f in self._walk(x, cats):
             row, tree = np.nonzero(f >= 0)

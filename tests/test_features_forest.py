@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,3 +196,17 @@ def test_flagged_table_and_sweep_agree_with_the_flags(spark):
     assert {r.call_id for r in sweep if r.contamination <= 0.01} == {c for c, flag in flags.items() if flag}
     for level in {r.contamination for r in sweep}:
         assert sum(r.contamination <= level for r in sweep) == next(r.flagged for r in sweep if r.contamination == level)
+
+
+def test_scoring_many_rows_takes_little_memory():
+    tree = pd.DataFrame({"node_id": [0, 1, 2], "feature": [0, -1, -1], "threshold": [0.5, 0.0, 0.0], "left": [1, -1, -1], "right": [2, -1, -1],
+                         "depth": [0, 1, 1], "size": [9, 3, 6], "tag": [None] * 3})
+    forest = IF.Forest.from_nodes(pd.concat([tree.assign(tree_id=i) for i in range(100)]), 9)
+    x = np.random.default_rng(1).random((10_000, 5))
+    tracemalloc.start()
+    scores, (_, credit) = forest.raw_scores(x), forest.shares(x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6
+    assert len(set(scores[x[:, 0] <= 0.5])) == len(set(scores[x[:, 0] > 0.5])) == 1 and len(set(scores)) == 2
+    assert credit.shape == (10_000, 6) and not credit[:, 1:].any()
