@@ -53,11 +53,8 @@ def extend_history(calls: DataFrame, path: str) -> None:
     Of rows of one call with the same ``loaded_at`` the one with the highest ``delivery_id`` counts.
     """
     first = F.min(HOME).over(Window.partitionBy("call_id"))
-
-    def marked(rows: DataFrame) -> DataFrame:
-        return rows.withColumns({HOME: first, "_new": F.lit(True), "version_no": F.lit(None).cast("int")})
-
-    merge_by_home(calls, path, "call_id", F.to_date("call_ts"), marked, _versions, one_row="version_no = 1")
+    delivered = calls.withColumns({"_new": F.lit(True), "version_no": F.lit(None).cast("int")})
+    merge_by_home(delivered, path, "call_id", F.to_date("call_ts"), lambda rows: rows.withColumn(HOME, first), _versions, one_row="version_no = 1")
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

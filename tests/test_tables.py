@@ -8,6 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from callscope.operators import current
 from callscope.operators.current import current_calls, read_keyed, upsert_latest
 from callscope.operators.quality import require_columns
 from callscope.plans import inputs
@@ -261,3 +262,28 @@ def test_calls_without_an_id_are_one_call(spark):
         rows = [(None, delivery, day, day + dt.timedelta(days=delivery)), (7, delivery, day, day)]
         upsert_latest(spark.createDataFrame(rows, "call_id long, delivery_id long, loaded_at timestamp, call_ts timestamp_ntz"), path)
     assert sorted(r.delivery_id for r in read_keyed(spark, path).collect()) == [2, 2]
+
+
+def test_only_calls_that_come_again_are_compared_with_stored_ones(spark, monkeypatch):
+    compared, latest = [], current.latest_per_key
+
+    def spy(rows, *args):
+        compared.append({r.call_id for r in rows.select("call_id").collect()})
+        return latest(rows, *args)
+
+    path, day = scratch_path(spark, "keyed"), dt.datetime(2025, 5, 5)
+    monkeypatch.setattr(current, "latest_per_key", spy)
+    for delivery, ids in ((1, [1, 2, 3]), (2, [2, 4, 4, 5])):
+        rows = [(i, delivery, day, day) for i in ids]
+        upsert_latest(spark.createDataFrame(rows, "call_id long, delivery_id long, loaded_at timestamp, call_ts timestamp_ntz"), path)
+    # Of each merge: the ids whose rows are narrowed down first, and those that meet stored rows.
+    assert compared == [set(), {1, 2, 3}, {2, 4}, {2, 4, 5}]
+    assert sorted((r.call_id, r.delivery_id) for r in read_keyed(spark, path).collect()) == [(1, 1), (2, 2), (3, 1), (4, 2), (5, 2)]
+
+
+def test_merges_of_many_repeated_calls_leave_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr(current, "FEW_KEYS", 0)
+    calls, path = inputs.calls(spark, table_folder("odd")), scratch_path(spark, "keyed")
+    for part in (*inputs.halves(calls), calls):
+        upsert_latest(part, path)
+    assert_same_rows([tuple(r) for r in read_keyed(spark, path).select(*calls.columns).collect()], [tuple(r) for r in current_calls(calls).collect()])
