@@ -11,7 +11,7 @@ one task.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from unicodedata import is_normalized
 
 import numpy as np
@@ -31,17 +31,52 @@ GROUP_BYTES = 1 << 26
 END_ID = 1
 
 _ENDING = "</w>"
-_MARKS = b".,;:!?)*#$%&|-"
-_SIGMA = "\u03a3".encode()
-_CACHED_WORDS = 500_000
+#: Letters with marks behind them.
+_SIMPLE = r"^(?P<letters>\p{L}+)(?P<marks>[.,;:!?)*#$%&|\-]*)$"
+#: Capitals with more than one lower case, of which tokenizers and Arrow choose different ones.
+_AMBIGUOUS = "[\u03a3\u0130]"
+_KEPT_WORDS = 500_000
+_SLICE_BYTES = 1 << 22
+
+
+def _strings(words: pa.Array) -> list[str]:
+    return words.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
+
+
+def _binary(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Token ids end to end as one binary value for each word, given where each word ends."""
+    bounds = np.concatenate([[0], 4 * ends]).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u4"))])
+
+
+class _Store:
+    """The ids of the words seen so far.  It starts again when it is full, so memory is bounded."""
+
+    def __init__(self, encode: Callable[[list[str]], pa.Array]):
+        self.encode = encode
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        different = words.dictionary_encode()
+        if len(self.words) > _KEPT_WORDS:
+            self.words, self.ids = self.words[:0], self.ids[:0]
+        places = pc.index_in(different.dictionary, self.words)
+        missing = places.is_null()
+        new = different.dictionary.filter(missing)
+        places = places.fill_null(0).to_numpy().copy()
+        places[missing.to_numpy(zero_copy_only=False)] = np.arange(len(self.words), len(self.words) + len(new))
+        if len(new):
+            self.words = pa.concat_arrays([self.words, new])
+            self.ids = pa.concat_arrays([self.ids, self.encode(_strings(new))])
+        return self.ids.take(pa.array(places).take(different.indices))
 
 
 class WordEncoder:
     """Token ids of texts, for tokenizers that treat words apart and drop white space.
 
-    Words repeat, so their ids are kept.  New plain words are encoded many at
-    a time: each ends with a token marked as word end.  The store of known
-    words starts again when it is full, so memory is bounded.
+    Words repeat, so each different one is looked at once per call, and the ids of its
+    letters and of its marks are kept for later calls.  New plain words are encoded
+    many at a time: each ends with a token marked as word end.
     """
 
     def __init__(self, path: str):
@@ -52,54 +87,37 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(_ENDING)]] = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[bytes, bytes] = {}
-        self.stems: dict[str, bytes] = {}
-        self.marks: dict[bytes, bytes] = {}
+        self.letters, self.others = _Store(self._encode_plain), _Store(self._encode_each)
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _encode_each(self, words: list[str]) -> pa.Array:
+        ids = [self.tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+        return _binary(np.array([i for word in ids for i in word], "<u4"), np.cumsum([len(word) for word in ids]))
 
-    def _learn_stems(self, new: list[str]) -> None:
-        for at in range(0, len(new), 1000):
-            part = new[at : at + 1000]
+    def _encode_plain(self, words: list[str]) -> pa.Array:
+        parts = []
+        for at in range(0, len(words), 1000):
+            part = words[at : at + 1000]
             ids = np.array(self.plain.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
-            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-            raw = ids.tobytes()
-            if len(ends) == len(part):
-                self.stems.update(zip(part, map(raw.__getitem__, map(slice, [0, *ends], ends)), strict=True))
-            else:
-                self.stems.update((stem, self._encode(stem)) for stem in part)
-
-    def _learn(self, new: list[bytes]) -> None:
-        plain, stems, tails = [], [], []
-        for word in new:
-            raw = word.rstrip(_MARKS)
-            stem = raw.decode().lower()
-            # A capital sigma has two lower cases, which tokenizers and Python choose differently.
-            if stem.isalpha() and is_normalized("NFC", stem) and _SIGMA not in raw:
-                plain.append(word)
-                stems.append(stem)
-                tails.append(word[len(raw) :])
-            else:
-                self.known[word] = self._encode(word.decode())
-        self._learn_stems([stem for stem in dict.fromkeys(stems) if stem not in self.stems])
-        self.marks.update((tail, self._encode(tail.decode())) for tail in set(tails) if tail not in self.marks)
-        for word, stem, tail in zip(plain, stems, tails, strict=True):
-            self.known[word] = self.stems[stem] + self.marks[tail]
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            parts.append(_binary(ids, ends) if len(ends) == len(part) and "" not in part else self._encode_each(part))
+        return pa.concat_arrays(parts)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text as little-endian unsigned 32-bit numbers."""
-        split = [text.split() for text in texts]
-        words = set().union(*split)
-        new = [word for word in words if word not in self.known]
-        if len(self.known) + len(new) > _CACHED_WORDS:
-            self._forget()
-            new = list(words)
-        self._learn(new)
-        return [b"".join(map(self.known.__getitem__, tokens)) for tokens in split]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).cast(pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary
+        simple = pc.extract_regex(different, _SIMPLE)
+        normal = pa.array([is_normalized("NFC", word) for word in _strings(different)], pa.bool_())
+        whole = pc.or_(pc.or_(simple.is_null(), pc.match_substring_regex(different, _AMBIGUOUS)), pc.invert(normal))
+        # A word is its letters in lower case and the marks behind them, or no letters and the word as it is.
+        letters = pc.if_else(whole, "", pc.utf8_lower(pc.struct_field(simple, "letters")))
+        others = pc.if_else(whole, different, pc.struct_field(simple, "marks"))
+        ids = pc.binary_join_element_wise(self.letters(letters), self.others(others), pa.scalar(b"", pa.large_binary())).take(words.indices)
+        # The ids of all words lie end to end.
+        bounds = np.frombuffer(ids.buffers()[1], np.int64)[split.offsets.to_numpy()].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[start:end]) for start, end in zip(bounds, bounds[1:])]
 
 
 def _pieces(path: str, length: int, end_id: int):
@@ -107,7 +125,7 @@ def _pieces(path: str, length: int, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = WordEncoder(path)
         end = np.array([end_id], "<u4").tobytes()
-        for part in arrays.text_slices(batches, "_text"):
+        for part in arrays.text_slices(batches, "_text", _SLICE_BYTES):
             rows, starts, totals, pieces = [], [], [], []
             for row, ids in enumerate(encoder.encode(pc.fill_null(part["_text"], "").cast(pa.binary()).to_pylist())):
                 ids += end

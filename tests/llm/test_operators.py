@@ -191,6 +191,16 @@ def test_word_by_word_tokens_are_those_of_the_whole_text(text):
     assert np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist() == expected
 
 
+def test_spellings_of_a_word_are_encoded_once_until_the_store_is_full(monkeypatch):
+    encoder = packing.WordEncoder(packing.default_tokenizer())
+    texts = ["Zebra zebra, ZEBRA!! été", "zebra. Été; okapi", "Okapi? 12 zebra"]
+    expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    for limit, kept in ((100, ["", "okapi", "zebra", "été"]), (0, ["", "okapi", "zebra"])):
+        monkeypatch.setattr(packing, "_KEPT_WORDS", limit)
+        assert [np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist() for text in texts] == expected
+        assert sorted(encoder.letters.words.to_pylist()) == kept
+
+
 def test_personal_data_keeps_to_its_patterns(spark):
     # Made-up addresses and numbers.
     text = "😀 a@b.c_d@e.f x@y@z.com 1.2.3.4.5.6.7.8 256.1.1.1 0255.1.1.1 4111 1111 1111 1111 4111111111111112 +1 (234) 555-0100 +1234567 no. 4111-1111-1111-1111."
